@@ -50,14 +50,20 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                   bucket: str, value: str, name: str) -> DataFrame:
-    """Add ``name`` = ``value`` of the preceding row of the same key; null for the first."""
+                   bucket: str, value: str, name: str, monotone: bool = True) -> DataFrame:
+    """Add ``name`` = ``value`` of the preceding row of the same key; null for the first.
+
+    With ``monotone`` (``value`` never decreases along ``order``, as a time
+    does), a bucket's last value is its maximum, a hash aggregate; otherwise
+    it is taken by ``max_by`` over the order.
+    """
     keys = list(keys)
     order = _cols(order)
     local = Window.partitionBy(*keys, bucket).orderBy(*order)
     lagged = (df.withColumn("_local_prev", F.lag(value).over(local))
                 .withColumn("_first_in_bucket", F.row_number().over(local) == 1))
-    last = df.groupBy(*keys, bucket).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    last_of = F.max(value) if monotone else F.max_by(value, F.struct(*order))
+    last = df.groupBy(*keys, bucket).agg(last_of.alias("_last"))
     before = Window.partitionBy(*keys).orderBy(bucket)
     carry = last.select(*keys, bucket, F.lag("_last").over(before).alias("_carry"))
     return (lagged.join(carry, [*keys, bucket])
@@ -72,22 +78,36 @@ def session_starts(df: DataFrame, keys: Sequence[str], time_ms: str, gap_ms: int
     """Add ``name`` = start time of each row's session within its key.
 
     A session is a maximal run of rows whose consecutive times differ by at
-    most ``gap_ms``; a larger difference starts a new session.
+    most ``gap_ms``; a larger difference starts a new session. ``time_ms``
+    must never decrease along ``order``.
+
+    Each bucket is scanned once for the starts inside it. A per-bucket summary
+    (first and last time, last inner start) then decides whether the bucket's
+    first row starts a session and which start carries in from earlier
+    buckets; it is one row per (key, bucket) and is joined back once.
     """
     keys = list(keys)
     order = _cols(order or [time_ms])
-    with_prev = previous_value(df, keys, order, bucket, time_ms, "_prev_t")
-    flagged = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_t").isNull() | (F.col(time_ms) - F.col("_prev_t") > gap_ms),
-                         F.col(time_ms)))
-    so_far = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_local_start", F.max("_start").over(so_far))
-    starts = flagged.groupBy(*keys, bucket).agg(F.max("_start").alias("_bucket_start"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = starts.select(*keys, bucket, F.max("_bucket_start").over(earlier).alias("_carry"))
-    return (flagged.join(carry, [*keys, bucket])
-            .withColumn(name, F.coalesce(F.col("_local_start"), F.col("_carry")))
-            .drop("_prev_t", "_start", "_local_start", "_carry"))
+    t = F.col(time_ms)
+    local = Window.partitionBy(*keys, bucket).orderBy(*order)
+    so_far = local.rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.lag(time_ms).over(local)
+    scanned = (df.withColumn("_inner", F.when(prev.isNotNull() & (t - prev > gap_ms), t))
+                 .withColumn("_local_start", F.max("_inner").over(so_far)))
+    summary = scanned.groupBy(*keys, bucket).agg(
+        F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"), F.max("_inner").alias("_inner_last"))
+    along = Window.partitionBy(*keys).orderBy(bucket)
+    prev_last = F.lag("_last").over(along)
+    summary = summary.withColumn(
+        "_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > gap_ms))
+    summary = summary.withColumn(
+        "_bucket_start", F.coalesce(F.col("_inner_last"), F.when(F.col("_first_starts"), F.col("_first"))))
+    carry = summary.select(
+        *keys, bucket, "_first", "_first_starts",
+        F.max("_bucket_start").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    start = F.coalesce(F.col("_local_start"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
+    return (scanned.join(carry, [*keys, bucket]).withColumn(name, start)
+            .drop("_inner", "_local_start", "_first", "_first_starts", "_carry"))
 
 
 def sessions(df: DataFrame, keys: Sequence[str], time_ms: str, gap_ms: int,
