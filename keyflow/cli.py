@@ -1,4 +1,10 @@
-"""Run a feed job as a stream: ``python -m keyflow.cli JOB --source S --sink T --checkpoint C``.
+"""Run the jobs from the command line.
+
+``python -m keyflow stream JOB --source S --sink T --checkpoint C`` runs a
+feed job as a stream; ``python -m keyflow batch JOB --data D --out O`` runs a
+batch job over the landed tables in ``D`` and writes its result to ``O``.
+
+Stream jobs:
 
 The source is a folder of landing files (parquet with ``line_id, feed,
 received_at, line``) or, with ``--format text``, of plain text files read
@@ -20,7 +26,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import ingest
+from keyflow.plans import calls as call_jobs
 from keyflow.plans import feeds as feed_jobs
+from keyflow.plans import logins as login_jobs
+from keyflow.plans import people as people_jobs
 from keyflow.session import build_session, use_utc
 from keyflow.sources.lines import read_feed
 from keyflow.sources.tables import ADDRESSES
@@ -109,21 +118,75 @@ def _latest_totals(totals_path: str):
     return write
 
 
+@dataclass(frozen=True)
+class TableJob:
+    build: Callable[[SparkSession, str], DataFrame]
+    partition_by: tuple[str, ...] = ()
+    text_column: str | None = None
+
+
+def _table_jobs() -> dict[str, TableJob]:
+    jobs_by_name: dict[str, TableJob] = {}
+    for module in (call_jobs, people_jobs, login_jobs, feed_jobs):
+        for name, fn in vars(module).items():
+            code = getattr(fn, "__code__", None)
+            if (callable(fn) and not name.startswith("_") and code is not None
+                    and code.co_varnames[:2] == ("spark", "data_dir")):
+                jobs_by_name[name] = TableJob(fn)
+    # Jobs whose result is written as one folder per label, or as text lines.
+    jobs_by_name["route_people"] = TableJob(people_jobs.route_people, partition_by=("route",))
+    jobs_by_name["route_descriptions"] = TableJob(people_jobs.route_descriptions, partition_by=("route",))
+    jobs_by_name["duration_parity_split"] = TableJob(call_jobs.duration_parity_split, partition_by=("parity",))
+    jobs_by_name["export_call_lines"] = TableJob(call_jobs.export_call_lines, text_column="line")
+    return jobs_by_name
+
+
+TABLE_JOBS = _table_jobs()
+
+
+def run_table_job(spark: SparkSession, name: str, data_dir: str, out: str, fmt: str = "parquet",
+                  mode: str = "overwrite") -> None:
+    """Run batch job ``name`` over ``data_dir`` and write it to ``out`` in one pass."""
+    job = TABLE_JOBS[name]
+    result = job.build(spark, data_dir)
+    if fmt == "text":
+        if not job.text_column:
+            raise ValueError(f"{name} has no text form")
+        result.select(job.text_column).write.mode(mode).text(out)
+        return
+    writer = result.write.mode(mode)
+    if job.partition_by:
+        writer = writer.partitionBy(*job.partition_by)
+    writer.format(fmt).save(out)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(LINE_JOBS))
-    parser.add_argument("--source", required=True)
-    parser.add_argument("--sink", required=True)
-    parser.add_argument("--checkpoint", required=True)
-    parser.add_argument("--format", default="landing", choices=["landing", "text"])
-    parser.add_argument("--quarantine")
-    parser.add_argument("--addresses", help="address table folder (parquet id, address)")
-    parser.add_argument("--trigger", default="available-now")
-    parser.add_argument("--max-files-per-trigger", type=int)
-    parser.add_argument("--sink-format", default="parquet", choices=["parquet", "json", "text"])
-    parser.add_argument("--master")
+    commands = parser.add_subparsers(dest="command", required=True)
+    stream = commands.add_parser("stream", help="run a feed job as a stream")
+    stream.add_argument("job", choices=sorted(LINE_JOBS))
+    stream.add_argument("--source", required=True)
+    stream.add_argument("--sink", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--format", default="landing", choices=["landing", "text"])
+    stream.add_argument("--quarantine")
+    stream.add_argument("--addresses", help="address table folder (parquet id, address)")
+    stream.add_argument("--trigger", default="available-now")
+    stream.add_argument("--max-files-per-trigger", type=int)
+    stream.add_argument("--sink-format", default="parquet", choices=["parquet", "json", "text"])
+    stream.add_argument("--master")
+    batch = commands.add_parser("batch", help="run a batch job over landed tables")
+    batch.add_argument("job", choices=sorted(TABLE_JOBS))
+    batch.add_argument("--data", required=True, help="folder of the landed tables")
+    batch.add_argument("--out", required=True)
+    batch.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "text"])
+    batch.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"keyflow-{args.job}")
+    if args.command == "batch":
+        use_utc(spark)
+        run_table_job(spark, args.job, args.data, args.out, args.format)
+        return
     queries = start_line_job(spark, args.job, args.source, args.sink, args.checkpoint, args.format,
                              args.quarantine, args.addresses, args.trigger,
                              args.max_files_per_trigger, args.sink_format)

@@ -70,3 +70,15 @@ def test_text_source_and_text_sink(spark, tmp_path):
 
 def test_every_job_has_a_feed():
     assert all(job.feed for job in LINE_JOBS.values())
+
+
+def test_batch_runner_writes_labelled_folders_and_text(spark, tmp_path):
+    import os
+    from keyflow.cli import TABLE_JOBS, run_table_job
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    run_table_job(spark, "duration_parity_split", data, str(tmp_path / "parity"))
+    folders = sorted(p.name for p in (tmp_path / "parity").iterdir() if p.name.startswith("parity="))
+    assert folders == ["parity=偶数", "parity=奇数"]
+    run_table_job(spark, "export_call_lines", data, str(tmp_path / "lines"), fmt="text")
+    assert spark.read.text(str(tmp_path / "lines")).count() == spark.read.parquet(f"{data}/station_calls.parquet").count()
+    assert "longest_call_window" in TABLE_JOBS and "ingest_people" in TABLE_JOBS
