@@ -45,6 +45,7 @@ class LineJob:
     needs_addresses: bool = False
     totals_key: str | None = None     # upsert per-key totals through foreachBatch
     text_column: str | None = None    # column written by a text sink
+    trigger: str = "available-now"     # default trigger when none is given
 
 
 LINE_JOBS: dict[str, LineJob] = {
@@ -55,7 +56,8 @@ LINE_JOBS: dict[str, LineJob] = {
     "tumbling_word_count": LineJob("words", jobs.tumbling_word_count),
     "sliding_word_count": LineJob("words", jobs.sliding_word_count),
     "session_word_count": LineJob("words", jobs.session_word_count),
-    "checkpointed_key_count": LineJob("keyed", jobs.keyed_running_count, totals_key="key"),
+    "checkpointed_key_count": LineJob("keyed", jobs.keyed_running_count, totals_key="key",
+                                      trigger="5 seconds"),
     "login_violation_alert": LineJob("logins", jobs.login_violation_alert),
     "elapsed_since_first_lines": LineJob("arrivals", jobs.elapsed_since_first_lines),
     "cancellable_alert_lines": LineJob("people", jobs.cancellable_alert_lines),
@@ -80,11 +82,12 @@ def _trigger(text: str) -> dict:
 
 def start_line_job(spark: SparkSession, name: str, source: str, sink: str, checkpoint: str,
                    fmt: str = "landing", quarantine: str | None = None,
-                   addresses: str | None = None, trigger: str = "available-now",
+                   addresses: str | None = None, trigger: str | None = None,
                    max_files_per_trigger: int | None = None, sink_format: str = "parquet"):
     """Start job ``name`` (and its quarantine query); returns the started queries."""
     use_utc(spark)
     job = LINE_JOBS[name]
+    trigger = trigger or job.trigger
     lines = read_feed(spark, source, job.feed, fmt, streaming=True,
                       max_files_per_trigger=max_files_per_trigger)
     if job.needs_addresses:
@@ -144,9 +147,22 @@ def _table_jobs() -> dict[str, TableJob]:
 TABLE_JOBS = _table_jobs()
 
 
+INGEST_FEEDS = {"ingest_calls_space": "calls", "ingest_calls_comma": "calls_csv",
+                "ingest_people": "people", "ingest_birthdays": "birthdays", "ingest_logins": "logins",
+                "ingest_arrivals": "arrivals", "ingest_keyed_lines": "keyed"}
+
+
 def run_table_job(spark: SparkSession, name: str, data_dir: str, out: str, fmt: str = "parquet",
-                  mode: str = "overwrite") -> None:
-    """Run batch job ``name`` over ``data_dir`` and write it to ``out`` in one pass."""
+                  mode: str = "overwrite", quarantine: str | None = None) -> None:
+    """Run batch job ``name`` over ``data_dir`` and write it to ``out`` in one pass.
+
+    Ingest jobs given a ``quarantine`` folder write the typed rows and the
+    rejected lines from one checked pass over the feed.
+    """
+    if quarantine and name in INGEST_FEEDS:
+        from keyflow.sources.tables import read_raw_lines
+        ingest.write_ingest(read_raw_lines(spark, data_dir), INGEST_FEEDS[name], out, quarantine, mode)
+        return
     job = TABLE_JOBS[name]
     result = job.build(spark, data_dir)
     if fmt == "text":
@@ -171,7 +187,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--format", default="landing", choices=["landing", "text"])
     stream.add_argument("--quarantine")
     stream.add_argument("--addresses", help="address table folder (parquet id, address)")
-    stream.add_argument("--trigger", default="available-now")
+    stream.add_argument("--trigger", help="'available-now' or an interval such as '5 seconds'")
     stream.add_argument("--max-files-per-trigger", type=int)
     stream.add_argument("--sink-format", default="parquet", choices=["parquet", "json", "text"])
     stream.add_argument("--master")
@@ -180,12 +196,13 @@ def main(argv: list[str] | None = None) -> None:
     batch.add_argument("--data", required=True, help="folder of the landed tables")
     batch.add_argument("--out", required=True)
     batch.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "text"])
+    batch.add_argument("--quarantine", help="ingest jobs: folder for rejected lines")
     batch.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"keyflow-{args.job}")
     if args.command == "batch":
         use_utc(spark)
-        run_table_job(spark, args.job, args.data, args.out, args.format)
+        run_table_job(spark, args.job, args.data, args.out, args.format, quarantine=args.quarantine)
         return
     queries = start_line_job(spark, args.job, args.source, args.sink, args.checkpoint, args.format,
                              args.quarantine, args.addresses, args.trigger,

@@ -96,6 +96,19 @@ def cancellable_alert_live(people: DataFrame, seq: str = "event_id", delay_ms: i
     return timers.with_alert_message(fired, "id")
 
 
+def delayed_notifications(calls: DataFrame, delay_ms: int = 5_000, lateness: str = "0 seconds") -> DataFrame:
+    """One notification per station and time, ``delay_ms`` after each 'ok' call arrives.
+
+    The notification time is the event time of a grouped count in append mode,
+    so each distinct ``(sid, fire_ms)`` is emitted once, after the watermark
+    (the latest arrival) has passed it.
+    """
+    ok = calls.where(F.col("call_type") == "ok").select(
+        "sid", (epoch_ms("received_at") + F.lit(delay_ms)).alias("fire_ms"))
+    timed = ok.withColumn("fire_ts", ms_timestamp("fire_ms")).withWatermark("fire_ts", lateness)
+    return timed.groupBy("sid", "fire_ts", "fire_ms").agg(F.count(F.lit(1)).alias("_n")).select("sid", "fire_ms")
+
+
 def longest_call_window(calls: DataFrame, delay: str = CALL_WATERMARK) -> DataFrame:
     """Longest call per station and 10 s / 5 s window; late calls of closed windows are dropped."""
     return call_jobs.longest_call_window_from(_watermarked(calls, "call_time", delay))

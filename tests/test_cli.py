@@ -19,6 +19,7 @@ def lines(feed, texts, start):
 
 
 def run(spark, name, src, sink, cp, **kw):
+    kw.setdefault("trigger", "available-now")
     for query in start_line_job(spark, name, src, sink, cp, **kw):
         jobs.run_to_end(query, 180)
 

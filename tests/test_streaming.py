@@ -133,3 +133,15 @@ def test_address_lookup_uses_the_current_table(spark, tmp_path):
     got = sorted((r.event_id, r.message) for r in spark.read.parquet(out).collect())
     assert got == [(1, "id:1名字:kim性别:man地址:East"), (2, "id:2名字:lee性别:women地址:West")]
     assert F is not None
+
+
+def test_delayed_notifications_fire_once_after_their_time(spark, tmp_path):
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    rows = [(1, "s1", "1", "2", "ok", 0, 1, at(0)), (2, "s1", "1", "2", "ok", 0, 1, at(0)),
+            (3, "s1", "1", "2", "ok", 0, 1, at(1000)), (4, "s1", "1", "2", "fail", 0, 1, at(2000)),
+            (5, "s2", "1", "2", "OK", 0, 1, at(2500))]
+    later = [(6, "s9", "1", "2", "x", 0, 1, at(60000))]
+    land(spark, [rows[:2], rows[2:], later, later], STATION_CALLS, folder)
+    run(jobs.delayed_notifications(source(spark, STATION_CALLS, folder)), out, cp)
+    got = sorted((r.sid, r.fire_ms - BASE_MS) for r in spark.read.parquet(out).collect())
+    assert got == [("s1", 5000), ("s1", 6000)]
