@@ -145,3 +145,12 @@ def test_delayed_notifications_fire_once_after_their_time(spark, tmp_path):
     run(jobs.delayed_notifications(source(spark, STATION_CALLS, folder)), out, cp)
     got = sorted((r.sid, r.fire_ms - BASE_MS) for r in spark.read.parquet(out).collect())
     assert got == [("s1", 5000), ("s1", 6000)]
+
+
+def test_a_landed_table_streams_from_its_folder(spark, tmp_path):
+    from keyflow.sources.tables import read_table_stream
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    run(jobs.call_reports(read_table_stream(spark, data, "station_calls")), out, cp)
+    batch = call_jobs.call_report(spark, data)
+    assert same(spark.read.parquet(out), batch)
