@@ -18,8 +18,29 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.sequence import time_bucket
 
-# Arrival slice used to spread the global running maximum over tasks.
+# Arrival slice used to spread the global running maximum over tasks, and the
+# block of slices whose maxima are carried in one small global pass.
 DEFAULT_SLICE_MS = 1_000
+DEFAULT_BLOCK_SLICES = 3_600
+
+
+def earlier_max(summary: DataFrame, order: str, value: str, name: str,
+                block: int = DEFAULT_BLOCK_SLICES) -> DataFrame:
+    """Add ``name`` = max of ``value`` over all rows with a smaller ``order`` (null if none).
+
+    ``summary`` has one row per ``order`` value. The prefix maximum runs in two
+    levels: within blocks of ``block`` consecutive values (one task per
+    block), then over the block maxima, one row per block, in a single pass.
+    """
+    blocked = summary.withColumn("_block", F.floor(F.col(order) / block))
+    within = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_in_block", F.max(value).over(within))
+    block_max = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = block_max.select("_block", F.max("_block_max").over(before).alias("_from_blocks"))
+    return (local.join(carry, "_block")
+            .withColumn(name, F.greatest(F.col("_in_block"), F.col("_from_blocks")))
+            .drop("_block", "_in_block", "_from_blocks"))
 
 
 def watermark_before(df: DataFrame, event_ms: str, arrival_ms: Column, order: Sequence[Column],
@@ -30,9 +51,7 @@ def watermark_before(df: DataFrame, event_ms: str, arrival_ms: Column, order: Se
     earlier_here = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local_max", F.max(event_ms).over(earlier_here))
     slice_max = sliced.groupBy("_slice").agg(F.max(event_ms).alias("_slice_max"))
-    # One row per slice: the running maximum over earlier slices is a small global scan.
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slice_max.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_carry"))
+    carry = earlier_max(slice_max, "_slice", "_slice_max", "_carry").select("_slice", "_carry")
     joined = local.join(carry, "_slice")
     seen = F.greatest(F.col("_local_max"), F.col("_carry"))
     return (joined.withColumn(name, seen - F.lit(disorder_ms))

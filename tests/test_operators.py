@@ -209,3 +209,15 @@ def test_export_line_round_trip(spark):
     back = ingest.parse_feed(landed, "calls_csv").where("line_id = 1").first()
     assert (back.sid, back.call_out, back.call_in, back.call_type, back.call_time, back.duration) == \
         ("s1", "100", "200", "ok", -5, -1)
+
+
+def test_prefix_max_across_blocks(spark):
+    from keyflow.operators.lateness import earlier_max
+    values = [(0, 5), (1, 3), (2, 9), (3, 1), (7, 2), (8, 10), (20, 4)]
+    df = spark.createDataFrame(values, "o long, v long")
+    got = {r.o: r.m for r in earlier_max(df, "o", "v", "m", block=3).collect()}
+    running, want = None, {}
+    for o, v in values:
+        want[o] = running
+        running = v if running is None else max(running, v)
+    assert got == want
