@@ -65,7 +65,7 @@ def elapsed_since_first_from(people: DataFrame, seq: str = "event_id") -> DataFr
 def elapsed_since_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event after a name's first, ms since that name's first event."""
     use_utc(spark)
-    return elapsed_since_first_from(read_people(spark, data_dir))
+    return elapsed_since_first_from(read_people(spark, data_dir).select("event_id", "name", "received_at"))
 
 
 def elapsed_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
