@@ -18,10 +18,20 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _INT_TYPES = {64: "bigint", 32: "int"}
 
 
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
 def _quoted(delimiter: str) -> str:
     return r"\Q" + delimiter + r"\E"
 
 
+def _split_pattern(delimiter: str) -> str:
+    # A single ordinary character takes the JDK's split fast path (no regex).
+    if len(delimiter) == 1 and delimiter not in _REGEX_META:
+        return delimiter
+    return _quoted(delimiter)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,7 +43,7 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     stripped = F.regexp_replace(line, _quoted(delimiter) + r"+\z", "")
     return (F.when(line == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
-             .otherwise(F.split(stripped, _quoted(delimiter), -1)))
+             .otherwise(F.split(stripped, _split_pattern(delimiter), -1)))
 
 
 def field(fields: Column | str, position: int) -> Column:
