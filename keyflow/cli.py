@@ -99,7 +99,7 @@ def start_line_job(spark: SparkSession, name: str, source: str, sink: str, check
     queries = []
     if job.totals_key:
         writer = (jobs.upsert_totals(f"{sink}/rows", f"{sink}/totals", job.totals_key)
-                  if job.mode == "append" else _latest_totals(f"{sink}/totals"))
+                  if job.mode == "append" else jobs.latest_totals(f"{sink}/totals", job.totals_key))
         queries.append(jobs.start(result, sink, f"{checkpoint}/main", mode=job.mode,
                                   trigger=_trigger(trigger), foreach_batch=writer, name=name))
     else:
@@ -115,12 +115,6 @@ def start_line_job(spark: SparkSession, name: str, source: str, sink: str, check
     return queries
 
 
-def _latest_totals(totals_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
-    return write
-
-
 @dataclass(frozen=True)
 class TableJob:
     build: Callable[[SparkSession, str], DataFrame]
@@ -153,7 +147,7 @@ INGEST_FEEDS = {"ingest_calls_space": "calls", "ingest_calls_comma": "calls_csv"
 
 
 def run_table_job(spark: SparkSession, name: str, data_dir: str, out: str, fmt: str = "parquet",
-                  mode: str = "overwrite", quarantine: str | None = None) -> None:
+                  mode: str = "errorifexists", quarantine: str | None = None) -> None:
     """Run batch job ``name`` over ``data_dir`` and write it to ``out`` in one pass.
 
     Ingest jobs given a ``quarantine`` folder write the typed rows and the
@@ -197,12 +191,14 @@ def main(argv: list[str] | None = None) -> None:
     batch.add_argument("--out", required=True)
     batch.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "text"])
     batch.add_argument("--quarantine", help="ingest jobs: folder for rejected lines")
+    batch.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "overwrite"],
+                       help="what to do when the output exists")
     batch.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"keyflow-{args.job}")
     if args.command == "batch":
         use_utc(spark)
-        run_table_job(spark, args.job, args.data, args.out, args.format, quarantine=args.quarantine)
+        run_table_job(spark, args.job, args.data, args.out, args.format, args.mode, args.quarantine)
         return
     queries = start_line_job(spark, args.job, args.source, args.sink, args.checkpoint, args.format,
                              args.quarantine, args.addresses, args.trigger,

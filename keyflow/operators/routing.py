@@ -30,6 +30,6 @@ def parity(value: Column | str) -> Column:
 
 
 def write_routes(df: DataFrame, route: str, path: str, fmt: str = "parquet",
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Write every route to its own folder (``route=<label>``) in one pass."""
     df.write.mode(mode).partitionBy(route).format(fmt).save(path)

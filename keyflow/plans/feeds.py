@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import messages
 from keyflow.functions.times import epoch_ms, ms_timestamp
-from keyflow.operators import counts, enrich, ingest, reports, routing, timers, windows
+from keyflow.operators import counts, ingest, reports, routing, timers, windows
 from keyflow.operators.intervals import since_first
 from keyflow.operators.sequence import sessions
 from keyflow.operators.tokens import text_lines, tokenize

@@ -221,19 +221,33 @@ def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
 def upsert_totals(rows_path: str, totals_path: str, key: str, n: str = "n"):
     """A ``foreachBatch`` writer for running counts: rows plus per-key totals.
 
-    Each micro-batch writes its rows and the latest total of every key it
-    touched into a folder named after the batch id, replacing that folder on a
-    retry, so a replayed batch is written once. The current total of a key is
-    the one in its newest batch folder (:func:`current_totals`).
+    Each micro-batch appends its rows, and the latest total of every key it
+    touched, under a folder named after the batch id. Nothing is replaced: a
+    micro-batch that is retried after a failure appends the same rows again
+    (its state is restored to the same version), and the readers
+    :func:`current_rows` and :func:`current_totals` collapse such repeats. The
+    current total of a key is the one of its newest batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{rows_path}/batch={batch_id}")
         (batch.groupBy(key).agg(F.max(n).alias(n))
-         .write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}"))
+         .write.mode("append").parquet(f"{totals_path}/batch={batch_id}"))
     return write
 
 
+def latest_totals(totals_path: str, key: str, n: str = "n"):
+    """A ``foreachBatch`` writer for update-mode totals (appended per batch id)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(key, n).write.mode("append").parquet(f"{totals_path}/batch={batch_id}")
+    return write
+
+
+def current_rows(spark: SparkSession, rows_path: str, row_key: str = "line_id") -> DataFrame:
+    """Rows written by :func:`upsert_totals`, each once."""
+    return spark.read.parquet(rows_path).drop("batch").dropDuplicates([row_key])
+
+
 def current_totals(spark: SparkSession, totals_path: str, key: str, n: str = "n") -> DataFrame:
-    """The latest total per key from :func:`upsert_totals` output."""
+    """The latest total per key from :func:`upsert_totals` or :func:`latest_totals` output."""
     totals = spark.read.parquet(totals_path)
     return totals.groupBy(key).agg(F.max_by(n, "batch").alias(n))

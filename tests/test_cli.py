@@ -32,7 +32,7 @@ def test_keyed_count_resumes_and_counts_each_line_once(spark, tmp_path):
     run(spark, "checkpointed_key_count", src, sink, cp, quarantine=bad)
     land(spark, src, second)
     run(spark, "checkpointed_key_count", src, sink, cp, quarantine=bad)
-    got = sorted((r.line_id, r.key, r.n) for r in spark.read.parquet(f"{sink}/rows").collect())
+    got = sorted((r.line_id, r.key, r.n) for r in jobs.current_rows(spark, f"{sink}/rows").collect())
     assert got == [(0, "a", 1), (1, "b", 1), (2, "a", 2), (4, "a", 3), (10, "b", 2), (11, "a", 4)]
     totals = {r.key: r.n for r in jobs.current_totals(spark, f"{sink}/totals", "key").collect()}
     assert totals == {"a": 4, "b": 2}
@@ -69,6 +69,16 @@ def test_text_source_and_text_sink(spark, tmp_path):
     assert got == ["主叫号码:100,被叫号码:200,呼叫起始时 间:2024-01-01 00:00:00,呼叫结束时间:2024-01-01 00:01:05"]
 
 
+def test_word_totals_job_upserts_changed_words(spark, tmp_path):
+    src, sink, cp = (str(tmp_path / p) for p in ("in", "out", "cp"))
+    land(spark, src, lines("words", ["lo a", "lo"], 0))
+    run(spark, "word_totals_space", src, sink, cp)
+    land(spark, src, lines("words", ["b lo", ""], 10))
+    run(spark, "word_totals_space", src, sink, cp)
+    totals = {r.word: r.n for r in jobs.current_totals(spark, f"{sink}/totals", "word").collect()}
+    assert totals == {"lo": 3, "a": 1, "b": 1, "": 1}
+
+
 def test_every_job_has_a_feed():
     assert all(job.feed for job in LINE_JOBS.values())
 
