@@ -1,13 +1,17 @@
 """Time windows: tumbling and sliding counts, and the longest call per window.
 
 Windows are half-open ``[start, start + size)`` and aligned to the epoch; a
-sliding window starts at every multiple of the slide. The same expressions
-serve batch frames and streams (where a watermark on the time column lets
-Spark close and emit each window once).
+sliding window starts at every multiple of the slide. Streams use Spark's
+``window`` on the watermarked time column, so that Spark closes and emits each
+window once. Batch frames are aggregated by panes (Li et al., "No pane, no
+gain", SIGMOD Record 2005): every row is first reduced into the one pane (``gcd(size, slide)`` long) that holds
+it, and each window then combines the panes inside it, so rows are never
+copied once per window; the copying happens on the much smaller pane table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +41,35 @@ def window_bounds(window: str = "window") -> list[Column]:
             epoch_ms(F.col(f"{window}.end")).alias("window_end")]
 
 
+def _use_panes(df: DataFrame, size_ms: int, slide_ms: int | None) -> bool:
+    return not df.isStreaming and slide_ms is not None and slide_ms != size_ms
+
+
+def _pane(ts: str, size_ms: int, slide_ms: int) -> Column:
+    """Pane number: panes are ``gcd(size, slide)`` long, so each lies wholly inside or outside a window."""
+    return F.floor(epoch_ms(ts) / F.lit(math.gcd(size_ms, slide_ms))).cast("long")
+
+
+def _window_starts(pane: str, size_ms: int, slide_ms: int) -> Column:
+    """Numbers ``k`` of the windows that hold ``pane``; window ``k`` starts at
+    ``k * slide``, and its start lies in ``[pane_end - size, pane_start]``."""
+    g = math.gcd(size_ms, slide_ms)
+    first = F.ceil((F.col(pane) * g + g - size_ms) / F.lit(slide_ms)).cast("long")
+    last = F.floor((F.col(pane) * g) / F.lit(slide_ms)).cast("long")
+    return F.explode(F.sequence(first, last))
+
+
 def windowed_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
                     slide_ms: int | None = None, weight: str | None = None) -> DataFrame:
     """Rows (or summed ``weight``) per key and window: ``keys, window_start, window_end, n``."""
-    n = (F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("n")
-    grouped = df.groupBy(*keys, window_column(ts, size_ms, slide_ms).alias("window")).agg(n)
+    n = (F.sum(weight) if weight else F.count(F.lit(1))).cast("long")
+    if _use_panes(df, size_ms, slide_ms):
+        panes = df.groupBy(*keys, _pane(ts, size_ms, slide_ms).alias("_pane")).agg(n.alias("_n"))
+        spread = panes.select(*keys, _window_starts("_pane", size_ms, slide_ms).alias("_start"), "_n")
+        grouped = spread.groupBy(*keys, "_start").agg(F.sum("_n").cast("long").alias("n"))
+        start = (F.col("_start") * slide_ms).cast("long")
+        return grouped.select(*keys, start.alias("window_start"), (start + size_ms).alias("window_end"), "n")
+    grouped = df.groupBy(*keys, window_column(ts, size_ms, slide_ms).alias("window")).agg(n.alias("n"))
     return grouped.select(*keys, *window_bounds(), "n")
 
 
@@ -57,11 +85,19 @@ def longest_per_window(calls: DataFrame, key: str, ts: str, size_ms: int, slide_
 
     Returns ``key, window_start, window_end`` and the ``rank`` and ``carry``
     columns of the winner. Partial aggregation keeps one candidate per key and
-    window in each task before the shuffle.
+    window (or pane) in each task before the shuffle.
     """
+    fields = [F.col(f"best.{c}").alias(c) for c in (*rank, *carry)]
+    if _use_panes(calls, size_ms, slide_ms):
+        panes = calls.groupBy(key, _pane(ts, size_ms, slide_ms).alias("_pane")).agg(
+            _winner(rank, carry).alias("_best"))
+        spread = panes.select(key, _window_starts("_pane", size_ms, slide_ms).alias("_start"), "_best")
+        grouped = spread.groupBy(key, "_start").agg(F.max("_best").alias("best"))
+        start = (F.col("_start") * slide_ms).cast("long")
+        return grouped.select(key, start.alias("window_start"), (start + size_ms).alias("window_end"), *fields)
     grouped = calls.groupBy(key, window_column(ts, size_ms, slide_ms).alias("window")).agg(
         _winner(rank, carry).alias("best"))
-    return grouped.select(key, *window_bounds(), *[F.col(f"best.{c}").alias(c) for c in (*rank, *carry)])
+    return grouped.select(key, *window_bounds(), *fields)
 
 
 def longest_overall(calls: DataFrame, key: str, rank: Sequence[str], carry: Sequence[str]) -> DataFrame:
