@@ -9,12 +9,15 @@ from keyflow.functions.text import split_fields
 
 
 def tokenize(lines: DataFrame, delimiter: str, keep: tuple[str, ...] = ("line_id",),
-             token: str = "token") -> DataFrame:
+             token: str = "token", positions: bool = True) -> DataFrame:
     """One row per token: ``keep`` columns, ``pos`` (1-based, int) and the token.
 
     Tokens are exactly as written (no trimming or case folding); trailing empty
-    tokens are dropped, leading and interior ones kept.
+    tokens are dropped, leading and interior ones kept. Without ``positions``
+    the ``pos`` column is left out.
     """
+    if not positions:
+        return lines.select(*keep, F.explode(split_fields("line", delimiter)).alias(token))
     exploded = lines.select(*keep, F.posexplode(split_fields("line", delimiter)).alias("_p", token))
     return exploded.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), token)
 

@@ -111,6 +111,17 @@ def delayed_ok_notification(spark: SparkSession, data_dir: str) -> DataFrame:
     return delayed_ok_notification_from(read_calls(spark, data_dir))
 
 
+def redelivered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call records that arrived more than once (equal ``call_id``), with their copy count.
+
+    Collectors redeliver records; copies are equal in every column, so the id
+    identifies them. A grouped count pre-aggregates in every task.
+    """
+    calls = read_calls(spark, data_dir).select("call_id", "sid")
+    return (calls.groupBy("call_id", "sid").agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
 def late_call_rows_from(calls: DataFrame, size_ms: int = LONGEST_WINDOW_MS,
                         slide_ms: int = LONGEST_SLIDE_MS,
                         disorder_ms: int = WATERMARK_DELAY_MS) -> DataFrame:

@@ -121,8 +121,8 @@ def session_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each comma-split word over every line of every document."""
     lines = text_lines(read_documents(spark, data_dir))
-    tokens = tokenize(lines, COMMA, keep=(), token="word")
-    return counts.totals(tokens.select("word"), "word")
+    tokens = tokenize(lines, COMMA, keep=(), token="word", positions=False)
+    return counts.totals(tokens, "word")
 
 
 # ---- keyed feed --------------------------------------------------------------
