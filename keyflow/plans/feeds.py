@@ -40,9 +40,9 @@ def _only(lines: DataFrame, feed: str) -> DataFrame:
 
 # ---- words -------------------------------------------------------------------
 
-def word_tokens(lines: DataFrame, delimiter: str) -> DataFrame:
-    """``line_id, received_at, pos, word`` for every token of the words feed."""
-    return tokenize(_only(lines, "words"), delimiter, keep=("line_id", "received_at"), token="word")
+def word_tokens(lines: DataFrame, delimiter: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, received_at, [keep], pos, word`` for every token of the words feed."""
+    return tokenize(_only(lines, "words"), delimiter, keep=("line_id", "received_at", *keep), token="word")
 
 
 def word_totals_from(lines: DataFrame, delimiter: str) -> DataFrame:

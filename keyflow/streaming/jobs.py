@@ -137,18 +137,18 @@ def word_totals(lines: DataFrame, delimiter: str) -> DataFrame:
 
 
 def tumbling_word_count(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.SPACE)
+    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.SPACE, keep=("ts",))
     return windows.windowed_counts(timed, ["word"], "ts", feed_jobs.TUMBLING_MS)
 
 
 def sliding_word_count(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.SPACE)
+    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.SPACE, keep=("ts",))
     return windows.windowed_counts(timed, ["word"], "ts", feed_jobs.SLIDING_MS, feed_jobs.SLIDE_MS)
 
 
 def session_word_count(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Per-word sessions with a 3 s gap; each is emitted once, when it closes."""
-    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.COMMA)
+    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.COMMA, keep=("ts",))
     grouped = timed.groupBy("word", F.session_window("ts", f"{feed_jobs.SESSION_GAP_MS} milliseconds")
                             .alias("session")).agg(F.count(F.lit(1)).alias("n"))
     return grouped.select("word", epoch_ms("session.start").alias("session_start"),

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from keyflow.cli import LINE_JOBS, start_line_job
 from keyflow.plans import feeds as feed_jobs
 from keyflow.sources.tables import RAW_LINES
@@ -93,3 +95,88 @@ def test_batch_runner_writes_labelled_folders_and_text(spark, tmp_path):
     run_table_job(spark, "export_call_lines", data, str(tmp_path / "lines"), fmt="text")
     assert spark.read.text(str(tmp_path / "lines")).count() == spark.read.parquet(f"{data}/station_calls.parquet").count()
     assert "longest_call_window" in TABLE_JOBS and "ingest_people" in TABLE_JOBS
+
+
+def test_window_and_session_jobs_emit_closed_windows_like_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from keyflow.session import use_utc
+    use_utc(spark)
+    texts = ["lo a", "a,b", "lo", "", "lo lo", "b"]
+    rows = [(i, "words", T0 + dt.timedelta(milliseconds=t), texts[i]) for i, t in
+            enumerate([0, 2500, 3000, 6100, 6200, 9000])]
+    # A far-future line closes every open window and session; it is filtered from the output.
+    closing = [(99, "words", T0 + dt.timedelta(days=3650), "zz_end")]
+    for name, batch_job, key in [("tumbling_word_count", feed_jobs.tumbling_word_count_from, ["word", "window_start"]),
+                                 ("session_word_count", None, ["word", "session_start"])]:
+        src, sink, cp = (str(tmp_path / name / p) for p in ("in", "out", "cp"))
+        for step in (rows[:3], rows[3:], closing, closing):
+            land(spark, src, step)
+            run(spark, name, src, sink, cp)
+        got = spark.read.parquet(sink).where(F.col("word") != "zz_end")
+        if batch_job is None:
+            from keyflow.operators.sequence import sessions
+            tokens = feed_jobs.timed_words(spark.createDataFrame(rows, RAW_LINES), feed_jobs.COMMA)
+            want = sessions(tokens.select("word", "t"), ["word"], "t", feed_jobs.SESSION_GAP_MS)
+        else:
+            want = batch_job(spark.createDataFrame(rows, RAW_LINES))
+        cols = want.columns
+        assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.collect())), name
+
+
+FAR = T0 + dt.timedelta(days=3650)
+FAR_MS = int(FAR.timestamp() * 1000)
+# Closing lines (made up) move each job's watermark past every open window, session and timer.
+CLOSING = {"people": "-1 zz_end women", "calls_csv": f"ZZ_END,0,0,x,{FAR_MS},0", "words": "zz_end"}
+
+BATCH_TWINS = {
+    "word_count_space_running": lambda lines, dim: feed_jobs.word_count_running_from(lines, " "),
+    "word_count_comma_running": lambda lines, dim: feed_jobs.word_count_running_from(lines, ","),
+    "sliding_word_count": lambda lines, dim: feed_jobs.sliding_word_count_from(lines),
+    "login_violation_alert": lambda lines, dim: feed_jobs.login_violation_alert_from(lines),
+    "elapsed_since_first_lines": lambda lines, dim: feed_jobs.elapsed_since_first_lines_from(lines),
+    "cancellable_alert_lines": lambda lines, dim: feed_jobs.cancellable_alert_lines_from(lines),
+    "longest_call_window_lines": lambda lines, dim: feed_jobs.longest_call_window_lines_from(lines),
+    "route_people_lines": lambda lines, dim: feed_jobs.route_people_lines_from(lines),
+    "address_lookup_lines": lambda lines, dim: feed_jobs.address_lookup_lines_from(lines, dim),
+    "call_report_file": lambda lines, dim: feed_jobs.call_report_file_from(lines),
+    "birthday_report": lambda lines, dim: feed_jobs.birthday_report_from(lines),
+    "ingest_calls_comma": lambda lines, dim: ingest_rows(lines, "calls_csv"),
+    "ingest_arrivals": lambda lines, dim: ingest_rows(lines, "arrivals"),
+}
+
+
+def ingest_rows(lines, feed):
+    from keyflow.operators import ingest
+    return ingest.parse_feed(lines, feed)
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_TWINS))
+def test_feed_stream_equals_its_batch_form(spark, tmp_path, name):
+    import os
+    from pyspark.sql import functions as F
+    from keyflow.session import use_utc
+    use_utc(spark)
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    job = LINE_JOBS[name]
+    lines = spark.read.parquet(f"{data}/raw_lines.parquet").where(F.col("feed") == job.feed)
+    dim_path = f"{data}/addresses.parquet"
+    src, sink, cp = (str(tmp_path / p) for p in ("in", "out", "cp"))
+    t = F.unix_millis("received_at")
+    lo, hi = lines.agg(F.min(t), F.max(t)).first()
+    cut = lo + (hi - lo) // 2
+    steps = [lines.where(t < cut), lines.where(t >= cut)]
+    if job.feed in CLOSING:
+        closing = spark.createDataFrame([(-1, job.feed, FAR, CLOSING[job.feed])], RAW_LINES)
+        steps += [closing, closing]
+    for step in steps:
+        step.write.mode("append").parquet(src)
+        run(spark, name, src, sink, cp, addresses=dim_path)
+    got = spark.read.parquet(sink)
+    if "line_id" in got.columns:
+        got = got.where(F.col("line_id") != -1)
+    for col in ("sid", "word"):
+        if col in got.columns:
+            got = got.where(~F.col(col).isin("ZZ_END", "zz_end"))
+    want = BATCH_TWINS[name](lines, spark.read.parquet(dim_path))
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
