@@ -19,9 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default slice of the ordering time: one minute keeps the summary small
-# (minutes x keys) while splitting a hot key into many tasks.
-DEFAULT_BUCKET_MS = 60_000
+# Default slice of the ordering time. Ten seconds bounds a hot key's share of
+# one task to ten seconds of its rows, while the summary stays at most one row
+# per key and ten seconds (or one per row for sparse keys).
+DEFAULT_BUCKET_MS = 10_000
 
 
 def time_bucket(time_ms: Column | str, bucket_ms: int = DEFAULT_BUCKET_MS) -> Column:
