@@ -32,7 +32,7 @@ from keyflow.plans import logins as login_jobs
 from keyflow.plans import people as people_jobs
 from keyflow.session import build_session, use_utc
 from keyflow.sources.lines import read_feed
-from keyflow.sources.tables import ADDRESSES
+from keyflow.sources.tables import ADDRESSES, SCHEMAS
 from keyflow.streaming import jobs
 
 
@@ -76,6 +76,49 @@ LINE_JOBS: dict[str, LineJob] = {
 }
 
 
+@dataclass(frozen=True)
+class TableStream:
+    table: str
+    build: Callable[..., DataFrame]
+    needs_addresses: bool = False
+
+
+# Stream jobs over a landed table arriving as files (parquet with the table's columns).
+TABLE_STREAMS: dict[str, TableStream] = {
+    "stream_call_report": TableStream("station_calls", jobs.call_reports),
+    "stream_address_lookup": TableStream("person_events", jobs.address_lookup, needs_addresses=True),
+    "stream_login_alerts": TableStream("login_events", jobs.login_alerts),
+    "stream_elapsed_since_first": TableStream("person_events", jobs.elapsed_since_first),
+    "stream_cancellable_alert": TableStream(
+        "person_events", lambda s: jobs.cancellable_alert(s).select("id", "fire_ms", "message")),
+    "stream_cancellable_alert_live": TableStream(
+        "person_events", lambda s: jobs.cancellable_alert_live(s).select("id", "fire_ms", "message")),
+    "stream_longest_call_window_late": TableStream("station_calls", jobs.longest_call_window),
+    "stream_station_call_counts": TableStream("station_calls", jobs.station_call_counts),
+    "stream_delayed_ok_notification": TableStream("station_calls", jobs.delayed_notifications),
+}
+
+
+def start_table_stream(spark: SparkSession, name: str, source: str, sink: str, checkpoint: str,
+                       addresses: str | None = None, trigger: str | None = None,
+                       max_files_per_trigger: int | None = None, sink_format: str = "parquet"):
+    """Start stream job ``name`` over table files arriving in ``source``."""
+    use_utc(spark)
+    job = TABLE_STREAMS[name]
+    reader = spark.readStream.schema(SCHEMAS[job.table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.parquet(source)
+    if job.needs_addresses:
+        if not addresses:
+            raise ValueError(f"{name} needs --addresses")
+        result = job.build(rows, spark.read.schema(ADDRESSES).parquet(addresses))
+    else:
+        result = job.build(rows)
+    return [jobs.start(result, sink, f"{checkpoint}/main", fmt=sink_format,
+                       trigger=_trigger(trigger or "available-now"), name=name)]
+
+
 def _trigger(text: str) -> dict:
     return {"availableNow": True} if text == "available-now" else {"processingTime": text}
 
@@ -128,6 +171,7 @@ def _table_jobs() -> dict[str, TableJob]:
         for name, fn in vars(module).items():
             code = getattr(fn, "__code__", None)
             if (callable(fn) and not name.startswith("_") and code is not None
+                    and getattr(fn, "__module__", None) == module.__name__
                     and code.co_varnames[:2] == ("spark", "data_dir")):
                 jobs_by_name[name] = TableJob(fn)
     # Jobs whose result is written as one folder per label, or as text lines.
@@ -174,7 +218,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
     stream = commands.add_parser("stream", help="run a feed job as a stream")
-    stream.add_argument("job", choices=sorted(LINE_JOBS))
+    stream.add_argument("job", choices=sorted([*LINE_JOBS, *TABLE_STREAMS]))
     stream.add_argument("--source", required=True)
     stream.add_argument("--sink", required=True)
     stream.add_argument("--checkpoint", required=True)
@@ -200,9 +244,14 @@ def main(argv: list[str] | None = None) -> None:
         use_utc(spark)
         run_table_job(spark, args.job, args.data, args.out, args.format, args.mode, args.quarantine)
         return
-    queries = start_line_job(spark, args.job, args.source, args.sink, args.checkpoint, args.format,
-                             args.quarantine, args.addresses, args.trigger,
-                             args.max_files_per_trigger, args.sink_format)
+    if args.job in TABLE_STREAMS:
+        queries = start_table_stream(spark, args.job, args.source, args.sink, args.checkpoint,
+                                     args.addresses, args.trigger, args.max_files_per_trigger,
+                                     args.sink_format)
+    else:
+        queries = start_line_job(spark, args.job, args.source, args.sink, args.checkpoint, args.format,
+                                 args.quarantine, args.addresses, args.trigger,
+                                 args.max_files_per_trigger, args.sink_format)
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:

@@ -180,3 +180,22 @@ def test_feed_stream_equals_its_batch_form(spark, tmp_path, name):
     want = BATCH_TWINS[name](lines, spark.read.parquet(dim_path))
     got = got.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_table_stream_job_resumes_on_its_checkpoint(spark, tmp_path):
+    import os
+    from pyspark.sql import functions as F
+    from keyflow.cli import TABLE_STREAMS, start_table_stream
+    from keyflow.plans import logins as login_jobs
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    logins = spark.read.parquet(f"{data}/login_events.parquet")
+    src, sink, cp = (str(tmp_path / p) for p in ("in", "out", "cp"))
+    t = F.unix_millis("received_at")
+    cut = logins.agg(F.percentile_approx(t, 0.5)).first()[0]
+    for part in (logins.where(t < cut), logins.where(t >= cut)):
+        part.write.mode("append").parquet(src)
+        for query in start_table_stream(spark, "stream_login_alerts", src, sink, cp):
+            jobs.run_to_end(query, 180)
+    got, want = spark.read.parquet(sink), login_jobs.login_alerts(spark, data)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert "stream_delayed_ok_notification" in TABLE_STREAMS
