@@ -12,7 +12,7 @@ rows_strategy = st.lists(
 
 
 def model(rows, gap):
-    """Sequential reference: per key in (t, seq) order -> n, previous t, session start."""
+    """Sequential model: per key in (t, seq) order -> n, previous t, session start."""
     out = {}
     by_key = {}
     for seq, (key, t) in enumerate(rows):
