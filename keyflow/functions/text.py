@@ -36,16 +36,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(line: Column | str, delimiter: str) -> Column:
-    """Split ``line`` on each ``delimiter``, dropping trailing empty fields."""
-    line = _col(line)
+def strip_trailing(line: Column | str, delimiter: str) -> Column:
+    """``line`` without its trailing run of ``delimiter``."""
     # \z is the absolute end of input; $ would also match before a final \r.
-    stripped = F.regexp_replace(line, _quoted(delimiter) + r"+\z", "")
+    return F.regexp_replace(_col(line), _quoted(delimiter) + r"+\z", "")
+
+
+def split_stripped(line: Column | str, stripped: Column | str, delimiter: str) -> Column:
+    """The fields of ``line`` given ``stripped = strip_trailing(line, delimiter)``.
+
+    Jobs that project ``stripped`` as its own column first compute the
+    regular expression once per line.
+    """
+    line, stripped = _col(line), _col(stripped)
     return (F.when(line == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, _split_pattern(delimiter), -1)))
 
 
+def split_fields(line: Column | str, delimiter: str) -> Column:
+    """Split ``line`` on each ``delimiter``, dropping trailing empty fields."""
+    return split_stripped(line, strip_trailing(line, delimiter), delimiter)
+
+
 def field(fields: Column | str, position: int) -> Column:
     """1-based field of a split line; null when the line is shorter."""
     return F.get(_col(fields), position - 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import split_fields
+from keyflow.functions.text import split_stripped, strip_trailing
 
 
 def tokenize(lines: DataFrame, delimiter: str, keep: tuple[str, ...] = ("line_id",),
@@ -16,9 +16,11 @@ def tokenize(lines: DataFrame, delimiter: str, keep: tuple[str, ...] = ("line_id
     tokens are dropped, leading and interior ones kept. Without ``positions``
     the ``pos`` column is left out.
     """
+    stripped = lines.select(*keep, "line", strip_trailing("line", delimiter).alias("_stripped"))
+    fields = split_stripped("line", "_stripped", delimiter)
     if not positions:
-        return lines.select(*keep, F.explode(split_fields("line", delimiter)).alias(token))
-    exploded = lines.select(*keep, F.posexplode(split_fields("line", delimiter)).alias("_p", token))
+        return stripped.select(*keep, F.explode(fields).alias(token))
+    exploded = stripped.select(*keep, F.posexplode(fields).alias("_p", token))
     return exploded.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), token)
 
 
