@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import field, parse_integer, split_fields
+from keyflow.functions.text import field, parse_integer, split_fields, split_stripped, strip_trailing
 from keyflow.functions.times import epoch_ms, in_year_range
 
 
@@ -63,7 +63,8 @@ def rejection_reason(rule: FeedRule, fields: Column) -> Column:
 def checked(lines: DataFrame, rule: FeedRule) -> DataFrame:
     """Lines of ``rule.feed`` with ``_fields`` (the split line) and ``reason``."""
     mine = lines.where(F.col("feed") == rule.feed) if "feed" in lines.columns else lines
-    with_fields = mine.withColumn("_fields", split_fields("line", rule.delimiter))
+    stripped = mine.withColumn("_stripped", strip_trailing("line", rule.delimiter))
+    with_fields = stripped.withColumn("_fields", split_stripped("line", "_stripped", rule.delimiter)).drop("_stripped")
     return with_fields.withColumn("reason", rejection_reason(rule, F.col("_fields")))
 
 
