@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions import messages
-from keyflow.functions.times import epoch_ms
-from keyflow.operators.sequence import DEFAULT_BUCKET_MS, running_count, time_bucket
+from keyflow.operators.sequence import (DEFAULT_BUCKET_MS, DEFAULT_MAX_BUCKET_ROWS, running_count,
+                                       with_buckets)
 
 
 def totals(df: DataFrame, key: str, name: str = "n") -> DataFrame:
@@ -23,22 +23,27 @@ def totals(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def running_counts(df: DataFrame, key: str, order: Sequence[Column | str], time_ms: Column,
-                   bucket_ms: int = DEFAULT_BUCKET_MS, name: str = "n") -> DataFrame:
+def running_counts(df: DataFrame, key: str, order: Sequence[Column | str], lead: Column,
+                   lead_per_ms: int = 1, tiebreak: Column | None = None,
+                   bucket_ms: int = DEFAULT_BUCKET_MS, max_rows: int = DEFAULT_MAX_BUCKET_ROWS,
+                   name: str = "n") -> DataFrame:
     """Add ``name`` = count of ``key`` so far along ``order`` (1, 2, ... per key).
 
-    ``time_ms`` is the leading ordering time in epoch ms; it slices each key
-    into buckets so that a hot key is counted by many tasks.
+    ``lead`` is the leading order column as a long (``lead_per_ms`` units per
+    millisecond) and ``tiebreak`` the next one; they slice each key into
+    buckets so that a hot key is counted by many tasks.
     """
-    bucketed = df.withColumn("_bucket", time_bucket(time_ms, bucket_ms))
+    bucketed = with_buckets(df, [key], lead, bucket_ms * lead_per_ms, tiebreak, max_rows)
     return running_count(bucketed, [key], order, "_bucket", name).drop("_bucket")
 
 
 def arrival_running_counts(df: DataFrame, key: str, tiebreak: Sequence[str],
-                           bucket_ms: int = DEFAULT_BUCKET_MS, name: str = "n") -> DataFrame:
+                           bucket_ms: int = DEFAULT_BUCKET_MS, max_rows: int = DEFAULT_MAX_BUCKET_ROWS,
+                           name: str = "n") -> DataFrame:
     """Running counts in arrival order: ``received_at`` then ``tiebreak``."""
     order = [F.col("received_at"), *[F.col(c) for c in tiebreak]]
-    return running_counts(df, key, order, epoch_ms("received_at"), bucket_ms, name)
+    return running_counts(df, key, order, F.unix_micros("received_at"), 1000, F.col(tiebreak[0]),
+                          bucket_ms, max_rows, name)
 
 
 def threshold_alerts(counted: DataFrame, account: str = "state", threshold: int = 3,

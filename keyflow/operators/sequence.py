@@ -31,6 +31,48 @@ def time_bucket(time_ms: Column | str, bucket_ms: int = DEFAULT_BUCKET_MS) -> Co
     return F.floor(t / F.lit(bucket_ms)).cast("long")
 
 
+# A (key, bucket) group with more rows than this is split further, first by the
+# exact leading order value, then by ranges of the tie-breaking column.
+DEFAULT_MAX_BUCKET_ROWS = 2_000_000
+
+
+def with_buckets(df: DataFrame, keys: Sequence[str], lead: Column, width: int,
+                 tiebreak: Column | None = None, max_rows: int = DEFAULT_MAX_BUCKET_ROWS,
+                 name: str = "_bucket") -> DataFrame:
+    """Add ``name``, a bucket that never decreases along ``(lead, tiebreak)``.
+
+    ``lead`` is the leading order column as a long and ``width`` the bucket
+    width in its units; ``tiebreak`` is the next order column (a long), if
+    any. A ``(key, bucket)`` group with more than ``max_rows`` rows is split by
+    the exact ``lead`` value, and an exact value that still holds more is split
+    into ranges of ``tiebreak``, so no group of the scans exceeds about
+    ``max_rows`` rows unless its rows tie on every column used. The lists of
+    heavy groups have at most ``rows / max_rows`` entries each, which bounds
+    what is broadcast.
+    """
+    keys = list(keys)
+    marked = df.withColumn("_lead", lead).withColumn("_coarse", F.floor(F.col("_lead") / F.lit(width)).cast("long"))
+    heavy = (marked.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > max_rows).select(*keys, "_coarse", F.lit(True).alias("_heavy")))
+    marked = marked.join(F.broadcast(heavy), [*keys, "_coarse"], "left")
+    fine = F.when(F.col("_heavy"), F.col("_lead"))
+    finest = F.lit(None).cast("long")
+    if tiebreak is not None:
+        marked = marked.withColumn("_tie", tiebreak)
+        hot = (marked.where(F.col("_heavy")).groupBy(*keys, "_lead")
+               .agg(F.count(F.lit(1)).alias("_rows"), F.min("_tie").alias("_tie_lo"), F.max("_tie").alias("_tie_hi"))
+               .where(F.col("_rows") > max_rows)
+               .select(*keys, "_lead", "_tie_lo",
+                       F.greatest(F.lit(1), ((F.col("_tie_hi") - F.col("_tie_lo"))
+                                             / (F.col("_rows") / max_rows + 1)).cast("long")).alias("_tie_step")))
+        marked = marked.join(F.broadcast(hot), [*keys, "_lead"], "left")
+        finest = F.when(F.col("_tie_step").isNotNull(),
+                        F.floor((F.col("_tie") - F.col("_tie_lo")) / F.col("_tie_step")).cast("long"))
+    bucketed = marked.withColumn(name, F.struct(F.col("_coarse").alias("coarse"), fine.alias("fine"),
+                                                finest.alias("finest")))
+    return bucketed.drop("_lead", "_coarse", "_heavy", "_tie", "_tie_lo", "_tie_step")
+
+
 def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -112,7 +154,8 @@ def session_starts(df: DataFrame, keys: Sequence[str], time_ms: str, gap_ms: int
 
 
 def sessions(df: DataFrame, keys: Sequence[str], time_ms: str, gap_ms: int,
-             bucket_ms: int = DEFAULT_BUCKET_MS, weight: str | None = None) -> DataFrame:
+             bucket_ms: int = DEFAULT_BUCKET_MS, weight: str | None = None,
+             max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Sessions per key: ``keys, session_start, session_end, n``.
 
     ``session_end`` is the last time plus the gap and ``n`` the number of rows
@@ -123,7 +166,7 @@ def sessions(df: DataFrame, keys: Sequence[str], time_ms: str, gap_ms: int,
     keys = list(keys)
     counted = df.groupBy(*keys, time_ms).agg(
         (F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_w"))
-    counted = counted.withColumn("_bucket", time_bucket(time_ms, bucket_ms))
+    counted = with_buckets(counted, keys, F.col(time_ms), bucket_ms, max_rows=max_rows)
     started = session_starts(counted, keys, time_ms, gap_ms, "_bucket")
     return (started.groupBy(*keys, "session_start")
             .agg((F.max(time_ms) + F.lit(gap_ms)).alias("session_end"),

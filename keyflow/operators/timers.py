@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions import messages
-from keyflow.operators.sequence import DEFAULT_BUCKET_MS, session_starts, time_bucket
+from keyflow.operators.sequence import DEFAULT_BUCKET_MS, DEFAULT_MAX_BUCKET_ROWS, session_starts, with_buckets
 
 ARM = 1
 CANCEL = 2
@@ -94,7 +94,8 @@ def action_column(sex: str = "sex", arm: str = "man", cancel: str = "women"):
 
 
 def cancellable_alerts(df: DataFrame, key: str, time_ms: str, seq: str, action: str,
-                       delay_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                       delay_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS,
+                       max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Every firing of the cancellable timer: ``key, fire_ms``.
 
     ``action`` holds ``ARM``, ``CANCEL`` or null; events are handled in
@@ -102,8 +103,8 @@ def cancellable_alerts(df: DataFrame, key: str, time_ms: str, seq: str, action:
     """
     acting = (df.where(F.col(action).isNotNull())
               .select(F.col(key).alias("_key"), F.col(time_ms).alias("_t"),
-                      F.col(seq).alias("_seq"), F.col(action).cast("int").alias("_a"))
-              .withColumn("_bucket", time_bucket("_t", bucket_ms)))
+                      F.col(seq).alias("_seq"), F.col(action).cast("int").alias("_a")))
+    acting = with_buckets(acting, ["_key"], F.col("_t"), bucket_ms, F.col("_seq"), max_rows)
     # Consecutive events at least delay_ms apart start a new independent piece.
     pieces = session_starts(acting, ["_key"], "_t", delay_ms - 1, "_bucket",
                             order=["_t", "_seq"], name="_piece")

@@ -75,7 +75,8 @@ def caller_call_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per caller, ms between each call's start and the previous call's start."""
     calls = read_calls(spark, data_dir).select("call_id", "call_out", "call_time", "received_at")
     order = [F.col("call_time"), F.col("received_at"), F.col("call_id")]
-    later = since_previous(calls, "call_out", "call_time", order, name="prev_time")
+    later = since_previous(calls, "call_out", "call_time", order, name="prev_time",
+                           tiebreak=F.unix_micros("received_at"))
     return later.select("call_id", "call_out", "call_time",
                         (F.col("call_time") - F.col("prev_time")).alias("gap_ms"))
 

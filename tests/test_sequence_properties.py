@@ -51,3 +51,22 @@ def test_sessions_do_not_depend_on_bucket_size(spark, rows, bucket):
     ref = sorted(tuple(r) for r in sessions(df, ["k"], "t", 3, bucket_ms=10**9).collect())
     assert got == ref
     assert sum(r[3] for r in got) == len(rows)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "b"]), st.integers(min_value=0, max_value=6)),
+                     min_size=1, max_size=50),
+       max_rows=st.integers(min_value=1, max_value=4), gap=st.integers(min_value=0, max_value=3))
+def test_heavy_buckets_are_split_without_changing_results(spark, rows, max_rows, gap):
+    from keyflow.operators.sequence import with_buckets
+    df = spark.createDataFrame([(seq, k, t) for seq, (k, t) in enumerate(rows)], "seq long, k string, t long")
+    # Wide buckets and a tiny row limit force the split by exact time and by ranges of seq.
+    b = with_buckets(df, ["k"], F.col("t"), 100, F.col("seq"), max_rows=max_rows)
+    order = [F.col("t"), F.col("seq")]
+    counted = {r.seq: r.n for r in running_count(b, ["k"], order, "_bucket").collect()}
+    prev = {r.seq: r.p for r in previous_value(b, ["k"], order, "_bucket", "t", "p").collect()}
+    starts = {r.seq: r.s for r in session_starts(b, ["k"], "t", gap, "_bucket", order=order, name="s").collect()}
+    want = model(rows, gap)
+    assert counted == {s: v[0] for s, v in want.items()}
+    assert prev == {s: v[1] for s, v in want.items()}
+    assert starts == {s: v[2] for s, v in want.items()}
