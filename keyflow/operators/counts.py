@@ -24,16 +24,15 @@ def totals(df: DataFrame, key: str, name: str = "n") -> DataFrame:
 
 
 def running_counts(df: DataFrame, key: str, order: Sequence[Column | str], lead: Column,
-                   lead_per_ms: int = 1, tiebreak: Column | None = None,
-                   bucket_ms: int = DEFAULT_BUCKET_MS, max_rows: int = DEFAULT_MAX_BUCKET_ROWS,
-                   name: str = "n") -> DataFrame:
+                   lead_per_ms: int = 1, bucket_ms: int = DEFAULT_BUCKET_MS,
+                   max_rows: int = DEFAULT_MAX_BUCKET_ROWS, name: str = "n") -> DataFrame:
     """Add ``name`` = count of ``key`` so far along ``order`` (1, 2, ... per key).
 
     ``lead`` is the leading order column as a long (``lead_per_ms`` units per
-    millisecond) and ``tiebreak`` the next one; they slice each key into
-    buckets so that a hot key is counted by many tasks.
+    millisecond); it slices each key into buckets so that a hot key is counted
+    by many tasks.
     """
-    bucketed = with_buckets(df, [key], lead, bucket_ms * lead_per_ms, tiebreak, max_rows)
+    bucketed = with_buckets(df, [key], lead, bucket_ms * lead_per_ms, max_rows)
     return running_count(bucketed, [key], order, "_bucket", name).drop("_bucket")
 
 
@@ -42,8 +41,7 @@ def arrival_running_counts(df: DataFrame, key: str, tiebreak: Sequence[str],
                            name: str = "n") -> DataFrame:
     """Running counts in arrival order: ``received_at`` then ``tiebreak``."""
     order = [F.col("received_at"), *[F.col(c) for c in tiebreak]]
-    return running_counts(df, key, order, F.unix_micros("received_at"), 1000, F.col(tiebreak[0]),
-                          bucket_ms, max_rows, name)
+    return running_counts(df, key, order, F.unix_micros("received_at"), 1000, bucket_ms, max_rows, name)
 
 
 def threshold_alerts(counted: DataFrame, account: str = "state", threshold: int = 3,

@@ -35,15 +35,14 @@ def since_first(df: DataFrame, key: str, time_ms: str, order: Sequence[str],
 
 def since_previous(df: DataFrame, key: str, time_ms: str, order: Sequence[Column | str],
                    bucket_ms: int = DEFAULT_BUCKET_MS, name: str = "prev_ms",
-                   lead: Column | None = None, lead_per_ms: int = 1, tiebreak: Column | None = None,
+                   lead: Column | None = None, lead_per_ms: int = 1,
                    max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Rows after each key's first one, with ``name`` = the preceding row's time.
 
-    ``lead`` (default ``time_ms``) and ``tiebreak`` are the first two order
-    columns as longs; they cut each key into buckets (see
-    :func:`keyflow.operators.sequence.with_buckets`).
+    ``lead`` (default ``time_ms``) is the leading order column as a long; it
+    cuts each key into buckets (see :func:`keyflow.operators.sequence.with_buckets`).
     """
     lead = F.col(time_ms) if lead is None else lead
-    bucketed = with_buckets(df, [key], lead, bucket_ms * lead_per_ms, tiebreak, max_rows)
+    bucketed = with_buckets(df, [key], lead, bucket_ms * lead_per_ms, max_rows)
     with_prev = previous_value(bucketed, [key], order, "_bucket", time_ms, name)
     return with_prev.where(F.col(name).isNotNull()).drop("_bucket")

@@ -31,46 +31,35 @@ def time_bucket(time_ms: Column | str, bucket_ms: int = DEFAULT_BUCKET_MS) -> Co
     return F.floor(t / F.lit(bucket_ms)).cast("long")
 
 
-# A (key, bucket) group with more rows than this is split further, first by the
-# exact leading order value, then by ranges of the tie-breaking column.
+# A (key, bucket) group with more rows than this is cut into equal sub-ranges
+# of its time span, about half this many rows each when spread evenly.
 DEFAULT_MAX_BUCKET_ROWS = 2_000_000
 
 
 def with_buckets(df: DataFrame, keys: Sequence[str], lead: Column, width: int,
-                 tiebreak: Column | None = None, max_rows: int = DEFAULT_MAX_BUCKET_ROWS,
-                 name: str = "_bucket") -> DataFrame:
-    """Add ``name``, a bucket that never decreases along ``(lead, tiebreak)``.
+                 max_rows: int = DEFAULT_MAX_BUCKET_ROWS, name: str = "_bucket") -> DataFrame:
+    """Add ``name``, a bucket that never decreases along the leading order column.
 
     ``lead`` is the leading order column as a long and ``width`` the bucket
-    width in its units; ``tiebreak`` is the next order column (a long), if
-    any. A ``(key, bucket)`` group with more than ``max_rows`` rows is split by
-    the exact ``lead`` value, and an exact value that still holds more is split
-    into ranges of ``tiebreak``, so no group of the scans exceeds about
-    ``max_rows`` rows unless its rows tie on every column used. The lists of
-    heavy groups have at most ``rows / max_rows`` entries each, which bounds
-    what is broadcast.
+    width in its units. A ``(key, bucket)`` group with ``c > max_rows`` rows
+    is cut into ``2 * ceil(c / max_rows)`` equal sub-ranges of its span, so a
+    burst of one key is spread over many tasks while the carried summary grows
+    by at most that many rows. The list of such groups has at most
+    ``rows / max_rows`` entries, which bounds what is broadcast. Rows that tie
+    on the leading column stay together.
     """
     keys = list(keys)
-    marked = df.withColumn("_lead", lead).withColumn("_coarse", F.floor(F.col("_lead") / F.lit(width)).cast("long"))
+    marked = (df.withColumn("_lead", lead)
+                .withColumn("_coarse", F.floor(F.col("_lead") / F.lit(width)).cast("long")))
     heavy = (marked.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > max_rows).select(*keys, "_coarse", F.lit(True).alias("_heavy")))
+             .where(F.col("_rows") > max_rows)
+             .select(*keys, "_coarse", (F.ceil(F.col("_rows") / F.lit(max_rows)) * 2).cast("long").alias("_parts")))
     marked = marked.join(F.broadcast(heavy), [*keys, "_coarse"], "left")
-    fine = F.when(F.col("_heavy"), F.col("_lead"))
-    finest = F.lit(None).cast("long")
-    if tiebreak is not None:
-        marked = marked.withColumn("_tie", tiebreak)
-        hot = (marked.where(F.col("_heavy")).groupBy(*keys, "_lead")
-               .agg(F.count(F.lit(1)).alias("_rows"), F.min("_tie").alias("_tie_lo"), F.max("_tie").alias("_tie_hi"))
-               .where(F.col("_rows") > max_rows)
-               .select(*keys, "_lead", "_tie_lo",
-                       F.greatest(F.lit(1), ((F.col("_tie_hi") - F.col("_tie_lo"))
-                                             / (F.col("_rows") / max_rows + 1)).cast("long")).alias("_tie_step")))
-        marked = marked.join(F.broadcast(hot), [*keys, "_lead"], "left")
-        finest = F.when(F.col("_tie_step").isNotNull(),
-                        F.floor((F.col("_tie") - F.col("_tie_lo")) / F.col("_tie_step")).cast("long"))
-    bucketed = marked.withColumn(name, F.struct(F.col("_coarse").alias("coarse"), fine.alias("fine"),
-                                                finest.alias("finest")))
-    return bucketed.drop("_lead", "_coarse", "_heavy", "_tie", "_tie_lo", "_tie_step")
+    offset = F.col("_lead") - F.col("_coarse") * F.lit(width)
+    fine = F.when(F.col("_parts").isNotNull(),
+                  F.floor(offset * F.col("_parts") / F.lit(width)).cast("long"))
+    bucketed = marked.withColumn(name, F.struct(F.col("_coarse").alias("coarse"), fine.alias("fine")))
+    return bucketed.drop("_lead", "_coarse", "_parts")
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:

@@ -104,7 +104,7 @@ def cancellable_alerts(df: DataFrame, key: str, time_ms: str, seq: str, action:
     acting = (df.where(F.col(action).isNotNull())
               .select(F.col(key).alias("_key"), F.col(time_ms).alias("_t"),
                       F.col(seq).alias("_seq"), F.col(action).cast("int").alias("_a")))
-    acting = with_buckets(acting, ["_key"], F.col("_t"), bucket_ms, F.col("_seq"), max_rows)
+    acting = with_buckets(acting, ["_key"], F.col("_t"), bucket_ms, max_rows)
     # Consecutive events at least delay_ms apart start a new independent piece.
     pieces = session_starts(acting, ["_key"], "_t", delay_ms - 1, "_bucket",
                             order=["_t", "_seq"], name="_piece")

@@ -72,7 +72,7 @@ def tokenize_words_comma(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_running_from(lines: DataFrame, delimiter: str) -> DataFrame:
     tokens = word_tokens(lines, delimiter)
     order = [F.col("received_at"), F.col("line_id"), F.col("pos")]
-    counted = counts.running_counts(tokens, "word", order, F.unix_micros("received_at"), 1000, F.col("line_id"))
+    counted = counts.running_counts(tokens, "word", order, F.unix_micros("received_at"), 1000)
     return counted.select("line_id", "pos", "word", "n")
 
 

@@ -73,8 +73,7 @@ def elapsed_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     people = _timed(read_people(spark, data_dir).select("event_id", "name", "received_at"))
     later = since_previous(people, "name", "t", [F.col("received_at"), F.col("event_id")],
-                           name="prev_ms", lead=F.unix_micros("received_at"), lead_per_ms=1000,
-                           tiebreak=F.col("event_id"))
+                           name="prev_ms", lead=F.unix_micros("received_at"), lead_per_ms=1000)
     return later.select("event_id", "name", (F.col("t") - F.col("prev_ms")).alias("elapsed_ms"),
                         messages.elapsed_label(messages.ELAPSED_BEFORE, "prev_ms").alias("before"),
                         messages.elapsed_label(messages.ELAPSED_AFTER, "t").alias("after"))

@@ -60,8 +60,8 @@ def test_sessions_do_not_depend_on_bucket_size(spark, rows, bucket):
 def test_heavy_buckets_are_split_without_changing_results(spark, rows, max_rows, gap):
     from keyflow.operators.sequence import with_buckets
     df = spark.createDataFrame([(seq, k, t) for seq, (k, t) in enumerate(rows)], "seq long, k string, t long")
-    # Wide buckets and a tiny row limit force the split by exact time and by ranges of seq.
-    b = with_buckets(df, ["k"], F.col("t"), 100, F.col("seq"), max_rows=max_rows)
+    # Wide buckets and a tiny row limit force the split into sub-ranges of time.
+    b = with_buckets(df, ["k"], F.col("t"), 100, max_rows=max_rows)
     order = [F.col("t"), F.col("seq")]
     counted = {r.seq: r.n for r in running_count(b, ["k"], order, "_bucket").collect()}
     prev = {r.seq: r.p for r in previous_value(b, ["k"], order, "_bucket", "t", "p").collect()}
