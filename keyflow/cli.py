@@ -215,9 +215,9 @@ def run_table_job(spark: SparkSession, name: str, data_dir: str, out: str, fmt:
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="python -m keyflow", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
-    stream = commands.add_parser("stream", help="run a feed job as a stream")
+    stream = commands.add_parser("stream", help="run a feed or table job as a stream")
     stream.add_argument("job", choices=sorted([*LINE_JOBS, *TABLE_STREAMS]))
     stream.add_argument("--source", required=True)
     stream.add_argument("--sink", required=True)
