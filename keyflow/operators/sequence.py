@@ -42,24 +42,26 @@ def with_buckets(df: DataFrame, keys: Sequence[str], lead: Column, width: int,
 
     ``lead`` is the leading order column as a long and ``width`` the bucket
     width in its units. A ``(key, bucket)`` group with ``c > max_rows`` rows
-    is cut into ``2 * ceil(c / max_rows)`` equal sub-ranges of its span, so a
-    burst of one key is spread over many tasks while the carried summary grows
-    by at most that many rows. The list of such groups has at most
+    is cut into ``2 * ceil(c / max_rows)`` equal sub-ranges of the span its
+    rows cover, so a burst of one key is spread over many tasks while the
+    carried summary grows by at most that many rows. The list of such groups has at most
     ``rows / max_rows`` entries, which bounds what is broadcast. Rows that tie
     on the leading column stay together.
     """
     keys = list(keys)
     marked = (df.withColumn("_lead", lead)
                 .withColumn("_coarse", F.floor(F.col("_lead") / F.lit(width)).cast("long")))
-    heavy = (marked.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_rows"))
+    heavy = (marked.groupBy(*keys, "_coarse")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi"))
              .where(F.col("_rows") > max_rows)
-             .select(*keys, "_coarse", (F.ceil(F.col("_rows") / F.lit(max_rows)) * 2).cast("long").alias("_parts")))
+             .select(*keys, "_coarse", "_lo", (F.col("_hi") - F.col("_lo") + 1).alias("_span"),
+                     (F.ceil(F.col("_rows") / F.lit(max_rows)) * 2).cast("long").alias("_parts")))
     marked = marked.join(F.broadcast(heavy), [*keys, "_coarse"], "left")
-    offset = F.col("_lead") - F.col("_coarse") * F.lit(width)
+    # Equal sub-ranges of the group's own span [lo, hi], so a burst inside the bucket is split too.
     fine = F.when(F.col("_parts").isNotNull(),
-                  F.floor(offset * F.col("_parts") / F.lit(width)).cast("long"))
+                  F.floor((F.col("_lead") - F.col("_lo")) * F.col("_parts") / F.col("_span")).cast("long"))
     bucketed = marked.withColumn(name, F.struct(F.col("_coarse").alias("coarse"), fine.alias("fine")))
-    return bucketed.drop("_lead", "_coarse", "_parts")
+    return bucketed.drop("_lead", "_coarse", "_lo", "_span", "_parts")
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:

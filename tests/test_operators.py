@@ -221,3 +221,27 @@ def test_prefix_max_across_blocks(spark):
         want[o] = running
         running = v if running is None else max(running, v)
     assert got == want
+
+
+def test_heavy_bucket_split_is_bounded(spark):
+    from keyflow.operators.sequence import with_buckets
+    # One key with 40 rows inside one wide bucket and a limit of 10 rows per group.
+    df = spark.createDataFrame([("hot", t) for t in range(40)] + [("cold", 5)], "k string, t long")
+    b = with_buckets(df, ["k"], F.col("t"), 1000, max_rows=10)
+    groups = {(r.k, r._bucket.coarse, r._bucket.fine) for r in b.collect()}
+    hot = [g for g in groups if g[0] == "hot"]
+    assert 4 <= len(hot) <= 2 * 4            # split, into at most 2 * ceil(40 / 10) parts
+    assert ("cold", 0, None) in groups        # a light group is left whole
+    sizes = b.groupBy("k", "_bucket").count().collect()
+    assert max(r["count"] for r in sizes) <= 10
+
+
+def test_batch_ingest_writes_typed_rows_and_quarantine(spark, tmp_path):
+    import os
+    from keyflow.cli import run_table_job
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    run_table_job(spark, "ingest_logins", data, str(tmp_path / "typed"), quarantine=str(tmp_path / "bad"))
+    typed = spark.read.parquet(str(tmp_path / "typed")).count()
+    bad = spark.read.parquet(str(tmp_path / "bad")).count()
+    lines = spark.read.parquet(f"{data}/raw_lines.parquet").where("feed = 'logins'").count()
+    assert typed + bad == lines and bad > 0
