@@ -3,9 +3,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.byte_bpe import decode, encode
+from keyflow.llm.perplexity import quality_rules
 from keyflow.llm.secret_scan import BASE_RULES, find_secrets
 from keyflow.llm.sharding import mixture_shards
 from keyflow.sources.tables import table_path
@@ -15,6 +19,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _vocabulary_file(name: str) -> str:
+    """A file of the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of equal row counts, each with the corpus's mixture of sources."""
     return mixture_shards(_table(spark, data_dir, "documents")).select(
@@ -35,3 +44,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds]
     return find_secrets(_table(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed(of(*kinds)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts and the verdict of the perplexity bands for each document."""
+    return quality_rules(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "lang", "surprise", "low", "high")
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document encoded by byte-level BPE and decoded again, as digests."""
+    ranks = _vocabulary_file("byte_bpe_50k.tiktoken")
+    return decode(encode(_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
