@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.byte_bpe import decode, encode
+from keyflow.llm.packing import pack
 from keyflow.llm.perplexity import quality_rules
 from keyflow.llm.secret_scan import BASE_RULES, find_secrets
 from keyflow.llm.sharding import mixture_shards
@@ -58,3 +59,8 @@ def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = _vocabulary_file("byte_bpe_50k.tiktoken")
     return decode(encode(_table(spark, data_dir, "documents"), ranks), ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pieces with their places in sequences of 4096 tokens."""
+    return pack(_table(spark, data_dir, "documents"), _vocabulary_file("word_bpe_49k.json")).drop("token_ids")
