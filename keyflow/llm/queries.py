@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.byte_bpe import decode, encode
 from keyflow.llm.packing import pack
 from keyflow.llm.perplexity import quality_rules
+from keyflow.llm.positive_unlabelled import quality_scores
 from keyflow.llm.secret_scan import BASE_RULES, find_secrets
 from keyflow.llm.sharding import mixture_shards
 from keyflow.sources.tables import table_path
@@ -64,3 +65,10 @@ def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pieces with their places in sequences of 4096 tokens."""
     return pack(_table(spark, data_dir, "documents"), _vocabulary_file("word_bpe_49k.json")).drop("token_ids")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learnt without the third of the labels that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
