@@ -14,6 +14,7 @@ from keyflow.llm.perplexity import quality_rules
 from keyflow.llm.positive_unlabelled import quality_scores
 from keyflow.llm.secret_scan import BASE_RULES, find_secrets
 from keyflow.llm.sharding import mixture_shards
+from keyflow.llm.vector_graph import nearest_neighbours
 from keyflow.sources.tables import table_path
 
 
@@ -72,3 +73,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scores = quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth id."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
