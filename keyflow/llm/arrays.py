@@ -40,3 +40,47 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two neighbouring bounds."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def powers(n: int, base: np.uint64 = BASE) -> np.ndarray:
+    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(n - 1, 0), base)]), dtype=np.uint64)[:n]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit hashes, so that every part of them can be used."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))
+
+
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * BASE)
+WHITE_BYTES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word (of bytes that are no ASCII white space) of all
+    texts, and the bounds of each text in them."""
+    inner = np.concatenate([[False], ~WHITE_BYTES[data], [False]])
+    starts = inner[1:-1] & ~inner[:-2]
+    ends = inner[1:-1] & ~inner[2:]
+    edge = bounds[(bounds > 0) & (bounds < len(data))]
+    starts[edge] |= inner[1:-1][edge]
+    ends[edge - 1] |= inner[1:-1][edge - 1]
+    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    scale = powers(len(data) + 1)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[data] * scale[:-1], dtype=np.uint64)])
+    back = powers(len(data) + 1, np.uint64(pow(int(BASE), -1, 1 << 64)))
+    return mixed((total[ends] - total[starts]) * back[starts]), np.searchsorted(starts, bounds)
+
+
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` neighbours, in order; shorter by ``size`` - 1."""
+    n = max(len(hashes) - size + 1, 0)
+    out = np.zeros(n, np.uint64)
+    for k, factor in enumerate(powers(size + 1, np.uint64(0xD6E8FEB86659FD93))[1:]):
+        out += hashes[k:k + n] * factor
+    return mixed(out)

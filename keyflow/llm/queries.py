@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.byte_bpe import decode, encode
+from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.packing import pack
 from keyflow.llm.perplexity import quality_rules
 from keyflow.llm.positive_unlabelled import quality_scores
@@ -78,3 +79,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth id."""
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
