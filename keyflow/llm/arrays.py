@@ -61,6 +61,23 @@ BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * BASE)
 WHITE_BYTES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+class RangeHashes:
+    """64-bit hashes of any ranges of ``data``; equal bytes have equal hashes anywhere."""
+
+    def __init__(self, data: np.ndarray):
+        scale = powers(len(data) + 1)
+        self.total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[data] * scale[:-1], dtype=np.uint64)])
+        self.back = powers(len(data) + 1, np.uint64(pow(int(BASE), -1, 1 << 64)))
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
+
+    def every(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from each place on."""
+        n = max(len(self.total) - size, 0)
+        return mixed((self.total[size:size + n] - self.total[:n]) * self.back[:n])
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word (of bytes that are no ASCII white space) of all
     texts, and the bounds of each text in them."""
@@ -71,10 +88,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     starts[edge] |= inner[1:-1][edge]
     ends[edge - 1] |= inner[1:-1][edge - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    scale = powers(len(data) + 1)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[data] * scale[:-1], dtype=np.uint64)])
-    back = powers(len(data) + 1, np.uint64(pow(int(BASE), -1, 1 << 64)))
-    return mixed((total[ends] - total[starts]) * back[starts]), np.searchsorted(starts, bounds)
+    return RangeHashes(data)(starts, ends), np.searchsorted(starts, bounds)
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:

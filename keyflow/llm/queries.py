@@ -13,6 +13,7 @@ from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.packing import pack
 from keyflow.llm.perplexity import quality_rules
 from keyflow.llm.positive_unlabelled import quality_scores
+from keyflow.llm.repeated_bytes import without_repeated_bytes
 from keyflow.llm.repeated_phrases import without_repeated_phrases
 from keyflow.llm.secret_scan import BASE_RULES, find_secrets
 from keyflow.llm.sharding import mixture_shards
@@ -92,3 +93,9 @@ def documents_without_repeated_phrases(spark: SparkSession, data_dir: str) -> Da
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return without_repeated_phrases(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the 50-byte strings of earlier ones, as a digest."""
+    return without_repeated_bytes(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.arrays import mixed, slices
+from keyflow.llm.arrays import slices
 
 TASK_PARTS = 2_000_000
 PLACE_BITS = 27
@@ -53,9 +53,10 @@ def _settled(parts: list[np.ndarray], owners: list[int], earlier: bool) -> pa.Re
     shared = np.zeros(group[-1] + 1, bool)
     shared[group[again]] = True
     sure = again if earlier else shared[group]
-    keys = np.where(again, mixed(hashes ^ mixed(ids.view(np.uint64))), hashes)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(sure)],
-                                      ["key", "hash", "doc_id", "sure"])
+    keys = np.where(again, hashes ^ ids.view(np.uint64), hashes).view(np.int64)
+    # In the order of the documents neighbouring rows are alike and pack well.
+    rows = np.argsort(ids, kind="stable")
+    return pa.RecordBatch.from_arrays([pa.array(x[rows]) for x in (keys, ids, again, sure)], ["key", "doc_id", "again", "sure"])
 
 
 def recurring(docs: DataFrame, hasher: Hasher, earlier: bool) -> DataFrame:
@@ -81,8 +82,9 @@ def recurring(docs: DataFrame, hasher: Hasher, earlier: bool) -> DataFrame:
         if parts:
             yield _settled(parts, owners, earlier)
 
-    rows = docs.where("doc_id is not null").mapInArrow(run, "key long, hash long, doc_id long, sure boolean")
+    rows = docs.where("doc_id is not null").mapInArrow(run, "key long, doc_id long, again boolean, sure boolean")
     alike = Window.partitionBy("key")
     elsewhere = F.min("doc_id").over(alike) < (F.col("doc_id") if earlier else F.max("doc_id").over(alike))
     return (rows.withColumn("elsewhere", elsewhere).where("sure or elsewhere")
+            .select("doc_id", F.when(F.col("again"), F.col("key").bitwiseXOR(F.col("doc_id"))).otherwise(F.col("key")).alias("hash"))
             .groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
