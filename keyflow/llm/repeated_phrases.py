@@ -68,7 +68,7 @@ def _windows_around_phrases(window: int):
 RESULT = "doc_id long, n_words long, n_removed long, text string"
 
 
-def _remove(window: int):
+def _remove(window: int, carry: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, counts, removed = batch["text"].to_pylist(), [], []
@@ -83,22 +83,23 @@ def _remove(window: int):
                 counts.append(len(own))
                 removed.append(int(gone.sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
-                [x.split()[0] for x in RESULT.split(", ")])
+                [batch["doc_id"].cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string()),
+                 *map(batch.column, carry)], [*(x.split()[0] for x in RESULT.split(", ")), *carry])
     return run
 
 
-def without_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def without_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove each word covered by ``window`` words that also stand in a document with a
     smaller ``doc_id``, as the texts are at first.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``text``: unchanged where nothing was removed, else the words left, joined by one
-    space. Words are cut at ASCII white space. A null text stays null and has no words;
+    space. The columns named in ``carry`` follow. Words are cut at ASCII white space. A null text stays null and has no words;
     rows that share a ``doc_id`` are one document; a row without one stays as it is.
     """
-    docs = docs.select("doc_id", "text")
+    rows, docs = docs.select("doc_id", "text", *carry), docs.select("doc_id", "text")
     phrases = recurring(docs, _chosen_phrases(window), earlier=False)
     suspects = stored(docs.join(phrases, "doc_id"), "suspects")
     repeated = recurring(suspects, _windows_around_phrases(window), earlier=True)
-    return docs.join(repeated, "doc_id", "left").mapInArrow(_remove(window), RESULT)
+    schema = ", ".join([RESULT, *(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry)])
+    return rows.join(repeated, "doc_id", "left").mapInArrow(_remove(window, carry), schema)

@@ -138,14 +138,14 @@ def _spans(rule: Rule, rank: int) -> Column:
     return F.aggregate(hits, none, step, lambda state: state["out"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """All matches of ``rules`` in each document, leftmost and not overlapping within a kind.
 
     Takes ``doc_id`` and ``text``; returns them with ``spans``, an array of
     (start, rank, kind, end) in code points, end exclusive, sorted by start and then by
-    the rules' order. A null or empty text has no spans; repeated rows each get theirs.
+    the rules' order, and with the columns named in ``carry``. A null or empty text has no spans; repeated rows each get theirs.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carry)
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     none = F.array().cast(f"array<{SPAN}>")
     if queries:
@@ -155,7 +155,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     for rank, rule in enumerate(rules):
         may = F.array_contains("kinds", rule.kind) if rule.kind in queries else F.col("text").rlike(rule.pattern)
         spans.append(F.when(may, _spans(rule, rank)).otherwise(none))
-    return docs.select("doc_id", "text", F.array_sort(F.concat(*spans)).alias("spans"))
+    return docs.select("doc_id", "text", F.array_sort(F.concat(*spans)).alias("spans"), *carry)
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
