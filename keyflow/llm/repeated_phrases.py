@@ -19,7 +19,7 @@ from keyflow.llm.arrays import flat_texts, slices, windows, word_hashes
 from keyflow.llm.recurring import anchors, recurring
 from keyflow.llm.storage import stored
 
-WINDOW_WORDS, PHRASE_WORDS = 13, 5
+WINDOW_WORDS, PHRASE_WORDS = 13, 7
 
 
 def _texts_of_words(batch: pa.RecordBatch) -> list[np.ndarray]:
