@@ -10,6 +10,7 @@ among the pieces of that length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -30,6 +31,19 @@ END_OF_DOCUMENT = 1
 MOST_WORDS = 600_000
 
 
+# A comma or full stop between a letter and a space is a token of its own.
+LONE_MARK = re.compile("(?<=[a-z])([.,]) ")
+
+
+def _words(text: str) -> list[str]:
+    """Parts whose ids make up the text's. The vocabulary only knows small letters, so
+    capitals are lowered here already, which leaves fewer different words. Texts that may
+    hold a special token, or the one letter that Python lowers by its place, stay as they are."""
+    if "<|" not in text and "\u03a3" not in text:
+        text = LONE_MARK.sub(r" \1 ", text.lower().replace("\n", " "))
+    return text.replace("\n", " ").split(" ")
+
+
 class WordTokens(dict):
     """The ids of words as little-endian bytes, kept between the texts of a process.
 
@@ -78,7 +92,7 @@ def _cut_pieces(path: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, known = TaskContext.get().partitionId(), Counter(), word_tokens(path)
         for batch in slices(batches):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()]
+            texts = [_words(t or "") for t in batch["text"].to_pylist()]
             known.learn(set().union(*texts))
             rows = []
             for key, words in zip(batch["doc_id"].to_pylist(), texts):
