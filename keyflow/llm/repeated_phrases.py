@@ -20,6 +20,8 @@ from keyflow.llm.recurring import anchors, recurring
 from keyflow.llm.storage import stored
 
 WINDOW_WORDS, PHRASE_WORDS = 13, 7
+#: Phrases only narrow the search, so they make do with 48 bits, which pack better.
+PHRASE_SHIFT = np.uint64(16)
 
 
 def _texts_of_words(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -32,7 +34,7 @@ def _chosen_phrases(window: int):
     def hasher(batch: pa.RecordBatch) -> list[np.ndarray]:
         found = []
         for words in _texts_of_words(batch):
-            phrases = windows(words, PHRASE_WORDS)
+            phrases = windows(words, PHRASE_WORDS) >> PHRASE_SHIFT
             found.append(np.unique(phrases[np.unique(anchors(phrases, window - PHRASE_WORDS + 1))]))
         return found
     return hasher
@@ -46,7 +48,7 @@ def _windows_around_phrases(window: int):
         automaton = ahocorasick.Automaton()
         for words, own, wanted in zip(texts, hashed, batch["hashes"]):
             wanted = wanted.values.to_numpy().view(np.uint64)
-            for i in np.flatnonzero(np.isin(windows(own, PHRASE_WORDS), wanted)).tolist():
+            for i in np.flatnonzero(np.isin(windows(own, PHRASE_WORDS) >> PHRASE_SHIFT, wanted)).tolist():
                 automaton.add_word(" " + b" ".join(words[i:i + PHRASE_WORDS]).decode("latin-1") + " ", True)
         automaton.make_automaton()
         found = []
@@ -72,9 +74,12 @@ def _remove(window: int, carry: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, counts, removed = batch["text"].to_pylist(), [], []
+            copies = batch["is_copy"].to_pylist()
             for i, (own, repeated) in enumerate(zip(_texts_of_words(batch), batch["hashes"])):
-                gone = np.zeros(len(own), bool)
-                if repeated.is_valid:
+                gone = np.full(len(own), bool(copies[i]) and len(own) >= window)
+                if gone.any():
+                    texts[i] = ""
+                elif repeated.is_valid:
                     starts = np.flatnonzero(np.isin(windows(own, window), repeated.values.to_numpy().view(np.uint64)))
                     for k in range(window):
                         gone[starts + k] = True
@@ -88,6 +93,13 @@ def _remove(window: int, carry: tuple[str, ...]):
     return run
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """The ids of documents whose whole text an earlier one has."""
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("a"), F.crc32("text").alias("b"))
+    firsts = texts.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return texts.join(firsts, ["a", "b"]).where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")).distinct()
+
+
 def without_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove each word covered by ``window`` words that also stand in a document with a
     smaller ``doc_id``, as the texts are at first.
@@ -97,9 +109,14 @@ def without_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS, carry:
     space. The columns named in ``carry`` follow. Words are cut at ASCII white space. A null text stays null and has no words;
     rows that share a ``doc_id`` are one document; a row without one stays as it is.
     """
-    rows, docs = docs.select("doc_id", "text", *carry), docs.select("doc_id", "text")
-    phrases = recurring(docs, _chosen_phrases(window), earlier=False)
-    suspects = stored(docs.join(phrases, "doc_id"), "suspects")
-    repeated = recurring(suspects, _windows_around_phrases(window), earlier=True)
-    schema = ", ".join([RESULT, *(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry)])
-    return rows.join(repeated, "doc_id", "left").mapInArrow(_remove(window, carry), schema)
+    docs = docs.select("doc_id", "text", *carry)
+    phrases = recurring(docs.select("doc_id", "text"), _chosen_phrases(window), earlier=False)
+    # Whole copies need no search, and texts that share nothing aren't moved again.
+    marked = stored(docs.join(phrases.join(_copies(docs), "doc_id", "full"), "doc_id", "left"), "marked")
+    open_ = F.col("hashes").isNotNull() & F.col("is_copy").isNull()
+    suspects = marked.where(open_)
+    repeated = recurring(suspects.select("doc_id", "text", "hashes"), _windows_around_phrases(window), earlier=True)
+    settled = marked.where(~open_).withColumn("hashes", F.lit(None).cast("array<bigint>"))
+    schema = ", ".join([RESULT, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)])
+    return (suspects.drop("hashes").join(repeated, "doc_id", "left").unionByName(settled)
+            .mapInArrow(_remove(window, carry), schema))

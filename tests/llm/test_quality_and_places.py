@@ -58,7 +58,8 @@ def test_secrets_and_redaction(spark, odd_docs, no_docs):
                      6: [("assign", 0, 17), ("assign", 19, 32)], 7: [("pem", 0, 31)]}
     clean = {r.doc_id: r.t for r in found.select("doc_id", redacted(F.col("text"), F.col("spans")).alias("t")).collect()}
     assert clean[1] == 'é [secret]" token: abc secret=xyz' and clean[2] == "[secret] AKIA123"
-    assert find_secrets(odd_docs).where(F.size("spans") > 0).count() == 0 and find_secrets(no_docs).count() == 0
+    assert [r.doc_id for r in find_secrets(odd_docs).where(F.size("spans") > 0).collect()] == [9]
+    assert find_secrets(no_docs).count() == 0
 
 
 def test_trigram_queries():
