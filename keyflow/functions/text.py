@@ -38,6 +38,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_trailing(line: Column | str, delimiter: str) -> Column:
     """``line`` without its trailing run of ``delimiter``."""
+    if len(delimiter) == 1:
+        return F.rtrim(_col(line), F.lit(delimiter))
     # \z is the absolute end of input; $ would also match before a final \r.
     return F.regexp_replace(_col(line), _quoted(delimiter) + r"+\z", "")
 

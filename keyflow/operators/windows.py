@@ -56,7 +56,8 @@ def _window_starts(pane: str, size_ms: int, slide_ms: int) -> Column:
     g = math.gcd(size_ms, slide_ms)
     first = F.ceil((F.col(pane) * g + g - size_ms) / F.lit(slide_ms)).cast("long")
     last = F.floor((F.col(pane) * g) / F.lit(slide_ms)).cast("long")
-    return F.explode(F.sequence(first, last))
+    # With a slide longer than the window a pane may lie between two windows.
+    return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
 def windowed_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,

@@ -208,8 +208,14 @@ def start(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", mode:
     return writer.format(fmt).start(sink)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish; raise if it failed or hangs."""
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; raise if it failed.
+
+    With ``timeout_s`` a query that takes longer is stopped and raises, too.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+        return
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
