@@ -92,7 +92,7 @@ def _sample(docs: DataFrame, most: int) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.float32).reshape(-1, FEATURES).astype(np.float64)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, sample: int = 8000) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, sample: int = 4000) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``) between 0 and 1; good is 1.
 
     ``labels`` (``doc_id``, ``quality``) serves where ``learn_from``, a condition on
