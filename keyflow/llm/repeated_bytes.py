@@ -4,7 +4,7 @@ Every string of 50 bytes holds an anchor, 16 bytes chosen by their content, and
 strings hold equal anchors. Neighbouring strings with one anchor form a stretch. The
 search narrows in steps: documents that share an anchor; stretches that are equal as a
 whole, which settles the inside of copied passages; and only for stretches at the ends
-of copies, each string by itself.
+of copies, each string by itself, if what surrounds the anchor is shared too.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keyflow.llm.arrays import RangeHashes, flat_texts, slices
 from keyflow.llm.recurring import anchors, recurring
-from keyflow.llm.storage import stored
+from keyflow.llm.storage import stored_by
 
 STRING_BYTES, ANCHOR_BYTES = 50, 16
 
@@ -28,6 +27,12 @@ def _known(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return value.values.to_numpy().view(np.uint64) if value.is_valid else np.zeros(0, np.uint64)
 
 
+def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` to its ``last``."""
+    counts = last - first + 1
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 class Stretches:
     """The stretches of one text: ``first`` and ``last`` start of their strings, and the
     hashes of their ``anchor`` and of their ``whole`` bytes."""
@@ -38,13 +43,25 @@ class Stretches:
         cuts = np.flatnonzero(np.diff(chosen))
         self.first = np.concatenate([[0], cuts + 1])[:len(chosen)]
         self.last = np.concatenate([cuts, [len(chosen) - 1]])[:len(self.first)]
-        self.anchor = grams[start + chosen[self.first]]
+        self.place = chosen[self.first]
+        self.anchor = grams[start + self.place]
         self.whole = hashes(start + self.first, start + self.last + size)
 
     def starts(self, wanted: np.ndarray) -> np.ndarray:
         """The starts of all strings of the ``wanted`` stretches."""
-        first, counts = self.first[wanted], (self.last - self.first + 1)[wanted]
-        return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return _spread(self.first[wanted], self.last[wanted])
+
+    def halves(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``wanted`` stretches, cut into strings that reach far before the anchor and
+        the others, which reach far behind it: first and last starts, and the hash of
+        the bytes around the anchor that all strings of the half hold."""
+        first, last, place = self.first[wanted], self.last[wanted], self.place[wanted]
+        reach = (self.size - ANCHOR_BYTES) // 2
+        before, behind = first <= place - reach, last > place - reach
+        at = self.start + np.concatenate([place[before] - reach, place[behind]])
+        ends = self.start + np.concatenate([place[before] + ANCHOR_BYTES, place[behind] - reach + 1 + self.size])
+        return (np.concatenate([first[before], np.maximum(first, place - reach + 1)[behind]]),
+                np.concatenate([np.minimum(last, place - reach)[before], last[behind]]), self.hashes(at, ends))
 
     def strings(self, starts: np.ndarray) -> np.ndarray:
         return self.hashes(self.start + starts, self.start + starts + self.size)
@@ -70,12 +87,19 @@ def _open(batch: pa.RecordBatch, i: int, s: Stretches) -> np.ndarray:
     return np.isin(s.anchor, _known(batch, "anchors", i)) & ~np.isin(s.whole, _known(batch, "copied", i))
 
 
-def _open_anchors(size: int):
-    return lambda batch: [np.unique(s.anchor[_open(batch, i, s)]) for i, s in enumerate(_stretches(batch, size))]
+def _open_halves(size: int):
+    return lambda batch: [np.unique(s.halves(_open(batch, i, s))[2]) for i, s in enumerate(_stretches(batch, size))]
 
 
 def _open_strings(size: int):
-    return lambda batch: [np.unique(s.strings(s.starts(_open(batch, i, s)))) for i, s in enumerate(_stretches(batch, size))]
+    def hasher(batch: pa.RecordBatch) -> list[np.ndarray]:
+        found = []
+        for i, s in enumerate(_stretches(batch, size)):
+            first, last, around = s.halves(_open(batch, i, s))
+            shared = np.isin(around, _known(batch, "ends", i))
+            found.append(np.unique(s.strings(_spread(first[shared], last[shared]))))
+        return found
+    return hasher
 
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -115,13 +139,13 @@ def without_repeated_bytes(docs: DataFrame, size: int = STRING_BYTES) -> DataFra
     character may have been cut. A null text is empty; rows that share a ``doc_id`` are
     one document; a row without one stays whole.
     """
-    docs = docs.select("doc_id", "text")
-    shared = recurring(docs, _anchors(size), earlier=False).withColumnRenamed("hashes", "anchors")
-    suspects = stored(docs.join(shared, "doc_id"), "suspects")
-    copied = stored(recurring(suspects, _shared_stretches(size), earlier=True).withColumnRenamed("hashes", "copied"), "copied")
-    known = stored(suspects.join(copied, "doc_id", "left"), "known")
-    ends = recurring(known, _open_anchors(size), earlier=False).withColumnRenamed("hashes", "ends")
-    left = known.join(ends, "doc_id").select("doc_id", "text", F.col("ends").alias("anchors"), "copied")
-    strings = recurring(left, _open_strings(size), earlier=True).withColumnRenamed("hashes", "strings")
+    # The texts are dealt once; from then on only hashes move.
+    texts = stored_by(docs.select("doc_id", "text").repartition("doc_id"), "doc_id", "texts")
+    shared = stored_by(recurring(texts, _anchors(size), earlier=False).withColumnRenamed("hashes", "anchors"), "doc_id", "anchors")
+    suspects = texts.join(shared, "doc_id")
+    copied = stored_by(recurring(suspects, _shared_stretches(size), earlier=True).withColumnRenamed("hashes", "copied"), "doc_id", "copied")
+    known = suspects.join(copied, "doc_id", "left")
+    ends = stored_by(recurring(known, _open_halves(size), earlier=False).withColumnRenamed("hashes", "ends"), "doc_id", "ends")
+    strings = recurring(known.join(ends, "doc_id"), _open_strings(size), earlier=True).withColumnRenamed("hashes", "strings")
     found = copied.join(strings, "doc_id", "full")
-    return docs.join(found, "doc_id", "left").mapInArrow(_remove(size), RESULT)
+    return texts.join(found, "doc_id", "left").mapInArrow(_remove(size), RESULT)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.arrays import flat_texts, slices, windows, word_hashes
 from keyflow.llm.recurring import anchors, recurring
-from keyflow.llm.storage import stored
+from keyflow.llm.storage import stored_by
 
 WINDOW_WORDS, PHRASE_WORDS = 13, 7
 #: Phrases only narrow the search, so they make do with 48 bits, which pack better.
@@ -112,7 +112,7 @@ def without_repeated_phrases(docs: DataFrame, window: int = WINDOW_WORDS, carry:
     docs = docs.select("doc_id", "text", *carry)
     phrases = recurring(docs.select("doc_id", "text"), _chosen_phrases(window), earlier=False)
     # Whole copies need no search, and texts that share nothing aren't moved again.
-    marked = stored(docs.join(phrases.join(_copies(docs), "doc_id", "full"), "doc_id", "left"), "marked")
+    marked = stored_by(docs.join(phrases.join(_copies(docs), "doc_id", "full"), "doc_id", "left"), "doc_id", "marked")
     open_ = F.col("hashes").isNotNull() & F.col("is_copy").isNull()
     suspects = marked.where(open_)
     repeated = recurring(suspects.select("doc_id", "text", "hashes"), _windows_around_phrases(window), earlier=True)
