@@ -89,6 +89,7 @@ TABLE_STREAMS: dict[str, TableStream] = {
     "stream_address_lookup": TableStream("person_events", jobs.address_lookup, needs_addresses=True),
     "stream_login_alerts": TableStream("login_events", jobs.login_alerts),
     "stream_elapsed_since_first": TableStream("person_events", jobs.elapsed_since_first),
+    "stream_elapsed_since_previous": TableStream("person_events", jobs.elapsed_since_previous),
     "stream_cancellable_alert": TableStream(
         "person_events", lambda s: jobs.cancellable_alert(s).select("id", "fire_ms", "message")),
     "stream_cancellable_alert_live": TableStream(

@@ -19,6 +19,9 @@ COUNT_WINDOW_MS = 5_000
 WATERMARK_DELAY_MS = 3_000
 SESSION_GAP_MS = 3_000
 NOTIFY_DELAY_MS = 5_000
+HOUR_MS = 3_600_000
+
+FAILED_TYPES = ("fail", "busy", "barring")
 
 # The winner of a window is the longest call; ties go to the latest arrival.
 WINNER_RANK = ("duration", "received_at", "call_id")
@@ -33,9 +36,8 @@ def longest_call_window_from(calls: DataFrame, size_ms: int = LONGEST_WINDOW_MS,
 
     Works on a batch frame or on a stream (watermarked on ``ts``).
     """
-    timed = calls if "ts" in calls.columns else windows.call_time_ts(calls)
-    timed = timed.where(F.col("duration").isNotNull())
-    best = windows.longest_per_window(timed, "sid", "ts", size_ms, slide_ms,
+    time = "ts" if "ts" in calls.columns else "call_time"
+    best = windows.longest_per_window(calls.where(F.col("duration").isNotNull()), "sid", time, size_ms, slide_ms,
                                       WINNER_RANK, WINNER_CARRY[1:])
     return windows.window_report(best).select(*LONGEST_COLUMNS)
 
@@ -54,8 +56,7 @@ def longest_call_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_call_counts_from(calls: DataFrame, size_ms: int = COUNT_WINDOW_MS) -> DataFrame:
-    timed = calls if "ts" in calls.columns else windows.call_time_ts(calls)
-    return windows.windowed_counts(timed, ["sid"], "ts", size_ms)
+    return windows.windowed_counts(calls, ["sid"], "ts" if "ts" in calls.columns else "call_time", size_ms)
 
 
 def station_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +123,41 @@ def redelivered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def _distinct_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each call once: redelivered copies are equal in every column. Null and negative durations are 0."""
+    calls = read_calls(spark, data_dir).select("call_id", *columns, "duration").distinct()
+    return calls.withColumn("duration", F.greatest(F.col("duration"), F.lit(0).cast("long")))
+
+
+def station_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, call seconds and the share of failed calls per station and hour of call time."""
+    calls = _distinct_calls(spark, data_dir, "sid", "call_type", "call_time")
+    failed = F.coalesce(F.col("call_type").isin(*FAILED_TYPES), F.lit(False)).cast("int")
+    hour = F.col("call_time") - F.pmod("call_time", F.lit(HOUR_MS))
+    return calls.groupBy("sid", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_calls"), F.sum("duration").alias("call_seconds"), F.avg(failed).alias("failed_share"))
+
+
+def number_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phone number: calls and seconds made and received, and the numbers it was in contact with.
+
+    Calls are first summed per pair of numbers, so a busy number reaches its
+    task as one row per contact.
+    """
+    calls = _distinct_calls(spark, data_dir, "call_out", "call_in")
+    callee = F.when(F.col("call_in") != reports.NO_CALLEE, F.col("call_in"))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def side(number, other, made, received):
+        return F.struct(number.alias("number"), other.alias("other"), made.alias("calls_made"), received.alias("calls_received"),
+                        (made * F.col("duration")).alias("seconds_made"), (received * F.col("duration")).alias("seconds_received"))
+
+    sides = calls.select(F.inline(F.array(side(F.col("call_out"), callee, one, none), side(callee, F.col("call_out"), none, one))))
+    sums = [F.sum(c).alias(c) for c in ("calls_made", "calls_received", "seconds_made", "seconds_received")]
+    pairs = sides.where("number is not null").groupBy("number", "other").agg(*sums)
+    return pairs.groupBy("number").agg(*sums, F.count("other").alias("contacts"))
+
+
 def late_call_rows_from(calls: DataFrame, size_ms: int = LONGEST_WINDOW_MS,
                         slide_ms: int = LONGEST_SLIDE_MS,
                         disorder_ms: int = WATERMARK_DELAY_MS) -> DataFrame:

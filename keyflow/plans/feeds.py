@@ -256,9 +256,8 @@ def elapsed_since_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_call_window_lines_from(lines: DataFrame) -> DataFrame:
     calls = ingest.parse_feed(_only(lines, "calls_csv"), "calls_csv", keep=("received_at",))
-    timed = windows.call_time_ts(calls)
     best = windows.longest_per_window(
-        timed, "sid", "ts", call_jobs.LONGEST_WINDOW_MS, call_jobs.LONGEST_SLIDE_MS,
+        calls, "sid", "call_time", call_jobs.LONGEST_WINDOW_MS, call_jobs.LONGEST_SLIDE_MS,
         ("duration", "received_at", "line_id"), ("call_out", "call_in", "call_type", "call_time"))
     return windows.window_report(best).select(
         "sid", "window_start", "window_end", "line_id", "call_time", "duration", "message")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,11 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, replay staging and lineage cuts live there so that
     they survive the loss of any executor. The setting is read from the
-    session; it is an error to run a job that needs it when it is unset.
+    session. Where it is unset, a session on one machine gets a new scratch folder;
+    on a cluster that is an error, since executors could not share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="keyflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

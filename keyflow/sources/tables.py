@@ -82,15 +82,13 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of a landed table with its fixed schema.
 
-    The table is one parquet file (or a folder of them) inside ``data_dir``;
-    the folder is streamed with a glob filter so that only this table's files
-    are read.
+    The table is one parquet file or a folder of them inside ``data_dir``; a
+    pattern names it, which stands for either.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:

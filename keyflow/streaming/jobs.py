@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions import messages
-from keyflow.functions.times import epoch_ms, ms_timestamp
+from keyflow.functions.times import epoch_ms, in_year_range, ms_timestamp
 from keyflow.operators import counts, ingest, timers, windows
 from keyflow.plans import calls as call_jobs
 from keyflow.plans import feeds as feed_jobs
@@ -25,10 +25,18 @@ from keyflow.plans import people as people_jobs
 from keyflow.streaming import state
 
 CALL_WATERMARK = "3 seconds"
+ALERT_LATENESS = "10 seconds"
 
 
 def _watermarked(df: DataFrame, time_ms: str, delay: str, ts: str = "ts") -> DataFrame:
-    return df.withColumn(ts, ms_timestamp(time_ms)).withWatermark(ts, delay)
+    # A time that no timestamp can hold has no window in a stream, and must not stop it.
+    return df.withColumn(ts, F.when(in_year_range(time_ms), ms_timestamp(time_ms))).withWatermark(ts, delay)
+
+
+def _after_watermark(condition: Column, ts: str) -> Column:
+    """``condition``, tied to the event time, so that the optimizer leaves the filter behind the
+    watermark and the rows it removes still move time on."""
+    return F.when(F.col(ts).isNotNull(), condition)
 
 
 # ---- tables ------------------------------------------------------------------
@@ -66,16 +74,32 @@ def elapsed_since_first(people: DataFrame, seq: str = "event_id", name: str = "n
                         messages.elapsed_label(messages.ELAPSED_AFTER, time_ms).alias("after"))
 
 
+def elapsed_since_previous(people: DataFrame, seq: str = "event_id") -> DataFrame:
+    """For every later event of a name, ms since its previous event (latest time kept in state)."""
+    timed = people.withColumn("t", epoch_ms("received_at")).select(seq, "name", "received_at", "t")
+    later = state.after_previous(timed, "name", ["received_at", seq], "t", "prev_ms")
+    return later.select(seq, "name", (F.col("t") - F.col("prev_ms")).alias("elapsed_ms"),
+                        messages.elapsed_label(messages.ELAPSED_BEFORE, "prev_ms").alias("before"),
+                        messages.elapsed_label(messages.ELAPSED_AFTER, "t").alias("after"))
+
+
 def cancellable_alert(people: DataFrame, seq: str = "event_id", delay_ms: int = 5_000,
-                      lateness: str = "0 seconds") -> DataFrame:
+                      lateness: str = ALERT_LATENESS) -> DataFrame:
     """Cancellable per-id alerts with arrival time as event time.
 
     Rows are stamped ``t`` = arrival ms; the watermark trails the latest
-    arrival by ``lateness``. Deadlines fire once the watermark passes them.
+    arrival by ``lateness``. Events wait in state until the watermark has passed
+    them, so files that land out of order by less than that give the alerts of the
+    batch job. No event is dropped: a later one is handled when it comes.
     """
-    timed = _watermarked(people.withColumn("t", epoch_ms("received_at")), "t", lateness)
+    # Each event comes twice: with its time, to move the watermark, and without one,
+    # since Spark drops rows whose time is at or behind the watermark.
+    time = ms_timestamp("t")
+    timed = (people.withColumn("t", epoch_ms("received_at"))
+             .withColumn("ts", F.explode(F.array(time, F.lit(None).cast("timestamp"))))
+             .withWatermark("ts", lateness).where("ts is null"))
     acting = (timed.withColumn("_action", timers.action_column("sex"))
-              .where(F.col("_action").isNotNull())
+              .where(F.when(F.col("ts").isNull(), F.col("_action")).isNotNull())
               .select("id", "t", seq, "_action", "ts"))
     fired = state.cancellable_alerts(acting, "id", "t", seq, "_action", delay_ms)
     return timers.with_alert_message(fired, "id")
@@ -100,12 +124,13 @@ def delayed_notifications(calls: DataFrame, delay_ms: int = 5_000, lateness: str
     """One notification per station and time, ``delay_ms`` after each 'ok' call arrives.
 
     The notification time is the event time of a grouped count in append mode,
-    so each distinct ``(sid, fire_ms)`` is emitted once, after the watermark
-    (the latest arrival) has passed it.
+    so each distinct ``(sid, fire_ms)`` is emitted once, after the latest arrival
+    of any call has passed it. A call may land up to ``delay_ms`` and ``lateness``
+    behind the latest one; its notification has been due for longer after that.
     """
-    ok = calls.where(F.col("call_type") == "ok").select(
-        "sid", (epoch_ms("received_at") + F.lit(delay_ms)).alias("fire_ms"))
-    timed = ok.withColumn("fire_ts", ms_timestamp("fire_ms")).withWatermark("fire_ts", lateness)
+    timed = _watermarked(calls.withColumn("fire_ms", epoch_ms("received_at") + F.lit(delay_ms)), "fire_ms",
+                         f"{delay_ms} milliseconds {lateness}", "fire_ts")
+    timed = timed.where(_after_watermark(F.col("call_type") == "ok", "fire_ts"))
     return timed.groupBy("sid", "fire_ts", "fire_ms").agg(F.count(F.lit(1)).alias("_n")).select("sid", "fire_ms")
 
 
@@ -170,7 +195,7 @@ def elapsed_since_first_lines(lines: DataFrame) -> DataFrame:
     return elapsed_since_first(arrivals, seq="line_id", time_ms="arrival_ms")
 
 
-def cancellable_alert_lines(lines: DataFrame, lateness: str = "0 seconds") -> DataFrame:
+def cancellable_alert_lines(lines: DataFrame, lateness: str = ALERT_LATENESS) -> DataFrame:
     people = ingest.parse_feed(lines, "people", keep=("received_at",))
     return cancellable_alert(people, seq="line_id", lateness=lateness).select("id", "fire_ms", "message")
 

@@ -72,6 +72,31 @@ def after_first(df: DataFrame, key: str, order: Sequence[str], time_ms: str,
         later, schema, "first_ms long", "append", GroupStateTimeout.NoTimeout)
 
 
+def after_previous(df: DataFrame, key: str, order: Sequence[str], time_ms: str,
+                   name: str = "prev_ms") -> DataFrame:
+    """Rows after each key's first, with ``name`` = the time of the row before.
+
+    Only the latest time is kept in state.
+    """
+    schema = StructType(df.schema.fields + [StructField(name, LongType())])
+    order = list(order)
+
+    def later(_key, pdfs, state):
+        rows = _rows(pdfs)
+        if rows.empty:
+            return
+        rows = rows.sort_values(order, kind="stable")
+        times = rows[time_ms].to_numpy("int64")
+        known = [state.get[0]] if state.exists else []
+        state.update((int(times[-1]),))
+        rows = rows.iloc[1 - len(known):]
+        if len(rows):
+            yield rows.assign(**{name: np.array([*known, *times[:-1]], "int64")})
+
+    return df.groupBy(key).applyInPandasWithState(
+        later, schema, "latest_ms long", "append", GroupStateTimeout.NoTimeout)
+
+
 def _timer_state_schema() -> str:
     return "pending array<long>, slot long"
 
@@ -80,34 +105,42 @@ def cancellable_alerts(df: DataFrame, key: str, time_ms: str, seq: str, action:
                        delay_ms: int) -> DataFrame:
     """Firings ``key, fire_ms`` of the cancellable timer on an event-time stream.
 
-    ``df`` must carry a watermark. Pending deadlines stay in state; the key's
-    event-time timeout is set to the earliest one, so a deadline fires once the
-    watermark passes it even when the key sees no further rows.
+    ``df`` must carry a watermark, on a column that is null in its rows: Spark would
+    drop those at or behind the watermark before they get here. Events stay in state until
+    the watermark has passed them and are then handled in order of time and ``seq``;
+    one that comes later still is handled at once. A timeout wakes the key for its
+    next event or deadline even when it sees no further rows.
     """
     key_type = df.schema[key].dataType
     out = StructType([StructField(key, key_type), StructField("fire_ms", LongType())])
 
     def fold(key_value, pdfs, state):
-        timer = CancellableTimer(delay_ms, *(state.get if state.exists else ((), None)))
-        fired: list[int] = []
+        pending, slot, *held = state.get if state.exists else ((), None, (), (), ())
+        timer = CancellableTimer(delay_ms, pending, slot)
+        events = list(zip(*held))
         rows = _rows(pdfs)
         if not rows.empty:
-            rows = rows.sort_values([time_ms, seq], kind="stable")
-            for t, a in zip(rows[time_ms].tolist(), rows[action].tolist()):
+            events += zip(*(rows[c].tolist() for c in (time_ms, seq, action)))
+        events.sort()
+        watermark = max(state.getCurrentWatermarkMs(), 0)
+        fired: list[int] = []
+        for t, _, a in events:
+            if t < watermark:
                 fired.extend(timer.handle(int(t), int(a)))
-        watermark = state.getCurrentWatermarkMs()
-        if watermark is not None and watermark > 0:
-            fired.extend(timer.advance(watermark))
-        if timer.pending:
-            state.update((sorted(timer.pending), timer.slot))
-            state.setTimeoutTimestamp(min(timer.pending))
+        fired.extend(timer.advance(watermark))
+        events = [e for e in events if e[0] >= watermark]
+        if timer.pending or events:
+            held = [[int(e[i]) for e in events] for i in range(3)]
+            state.update((sorted(timer.pending), timer.slot, *held))
+            state.setTimeoutTimestamp(max(min([*timer.pending, *held[0]]), watermark + 1))
         elif state.exists:
             state.remove()
         if fired:
             yield pd.DataFrame({key: [key_value[0]] * len(fired), "fire_ms": np.asarray(fired, dtype="int64")})
 
     return df.groupBy(key).applyInPandasWithState(
-        fold, out, _timer_state_schema(), "append", GroupStateTimeout.EventTimeTimeout)
+        fold, out, f"{_timer_state_schema()}, times array<long>, seqs array<long>, actions array<long>", "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def cancellable_alerts_live(df: DataFrame, key: str, time_ms: str, seq: str, action: str,

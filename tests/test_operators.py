@@ -9,6 +9,7 @@ from keyflow.operators import counts, enrich, reports, routing, timers, windows
 from keyflow.operators.intervals import since_first, since_previous
 from keyflow.operators.sequence import previous_value, running_count, sessions
 from keyflow.plans import calls as call_jobs
+from keyflow.plans import feeds
 from keyflow.session import use_utc
 from keyflow.sources.tables import ADDRESSES, STATION_CALLS
 
@@ -245,3 +246,11 @@ def test_batch_ingest_writes_typed_rows_and_quarantine(spark, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "bad")).count()
     lines = spark.read.parquet(f"{data}/raw_lines.parquet").where("feed = 'logins'").count()
     assert typed + bad == lines and bad > 0
+
+
+def test_windows_hold_any_64_bit_time(spark):
+    time = 9_999_999_999_999_999
+    lines = spark.createDataFrame([(1, "calls_csv", None, f"s1,1,2,ok,{time},5"), (2, "calls_csv", None, "s1,1,2,ok,-1,5")],
+                                  "line_id long, feed string, received_at timestamp, line string")
+    got = sorted((r.line_id, r.window_start) for r in feeds.longest_call_window_lines_from(lines).collect())
+    assert got == [(1, time - 9_999), (1, time - 4_999), (2, -10_000), (2, -5_000)]

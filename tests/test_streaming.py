@@ -147,6 +147,50 @@ def test_delayed_notifications_fire_once_after_their_time(spark, tmp_path):
     assert got == [("s1", 5000), ("s1", 6000)]
 
 
+def test_notifications_wait_for_a_later_arrival_and_lose_no_station(spark, tmp_path):
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    same_ms = [[(i, f"s{i}", "1", "2", "ok", 0, 1, at(0))] for i in range(3)]
+    land(spark, [*same_ms, [(7, "s7", "1", "2", "x", 0, 1, at(4000))]], STATION_CALLS, folder)
+    run(jobs.delayed_notifications(source(spark, STATION_CALLS, folder)), out, cp)
+    assert spark.read.schema("sid string").parquet(out).count() == 0
+    land(spark, [[(8, "s8", "1", "2", "x", 0, 1, at(5001))]] * 2, STATION_CALLS, folder)
+    run(jobs.delayed_notifications(source(spark, STATION_CALLS, folder)), out, cp)
+    assert sorted(r.sid for r in spark.read.parquet(out).collect()) == ["s0", "s1", "s2"]
+
+
+def test_alerts_keep_order_and_rows_when_files_land_out_of_order(spark, tmp_path):
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    rows = [(1, 7, "kim", "women", at(1000)), (2, 7, "kim", "man", at(500)),   # the cancel lands before its arm
+            (3, 1, "a", "man", at(2000)), (4, 2, "b", "man", at(2000)), (5, 3, "c", "man", at(2000))]
+    closing = [(99, -1, "end", "women", at(10**9))]
+    land(spark, [*([r] for r in rows), closing, closing], PERSON_EVENTS, folder)
+    run(jobs.cancellable_alert(source(spark, PERSON_EVENTS, folder)).select("id", "fire_ms"), out, cp)
+    got = sorted((r.id, r.fire_ms - BASE_MS) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 7000), (2, 7000), (3, 7000)]
+
+
+def test_elapsed_since_previous_carries_the_latest_time(spark, tmp_path):
+    use_utc(spark)
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    rows = [(1, 1, "kim", "man", at(0)), (2, 1, "lee", "man", at(10)), (3, 2, "kim", "x", at(2000)),
+            (3, 2, "kim", "x", at(2000)), (4, 2, "kim", None, at(7000))]
+    land(spark, [rows[:2], rows[2:4], rows[4:]], PERSON_EVENTS, folder)
+    run(jobs.elapsed_since_previous(source(spark, PERSON_EVENTS, folder)), out, cp)
+    got = sorted((r.event_id, r.name, r.elapsed_ms) for r in spark.read.parquet(out).collect())
+    assert got == [(3, "kim", 0), (3, "kim", 2000), (4, "kim", 5000)]
+
+
+def test_a_table_stored_as_a_folder_streams(spark, tmp_path):
+    from keyflow.sources.tables import read_table_stream
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    land(spark, [[(1, "s1", "1", "2", "ok", 10**16, 1, at(0))]], STATION_CALLS, str(tmp_path / "data" / "station_calls.parquet"))
+    calls = read_table_stream(spark, str(tmp_path / "data"), "station_calls")
+    run(calls.select("call_id"), out, cp)
+    assert [r.call_id for r in spark.read.parquet(out).collect()] == [1]
+    # A call time that no timestamp holds doesn't stop a window stream.
+    run(jobs.longest_call_window(calls), f"{out}-windows", f"{cp}-windows")
+
+
 def test_a_landed_table_streams_from_its_folder(spark, tmp_path):
     from keyflow.sources.tables import read_table_stream
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
