@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.arrays import flat_texts, slices, windows, word_hashes
 from keyflow.llm.recurring import anchors, recurring
-from keyflow.llm.storage import stored_by
+from keyflow.llm.storage import stored, stored_by
 
 WINDOW_WORDS, PHRASE_WORDS = 13, 7
 #: Phrases only narrow the search, so they make do with 48 bits, which pack better.
@@ -97,6 +97,8 @@ def _copies(docs: DataFrame) -> DataFrame:
     """The ids of documents whose whole text an earlier one has."""
     texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("a"), F.crc32("text").alias("b"))
     firsts = texts.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Read from files, so that the join may split a text that very many documents have.
+    firsts = stored(firsts, "first-copies")
     return texts.join(firsts, ["a", "b"]).where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")).distinct()
 
 
