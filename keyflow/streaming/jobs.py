@@ -125,8 +125,8 @@ def delayed_notifications(calls: DataFrame, delay_ms: int = 5_000, lateness: str
 
     The notification time is the event time of a grouped count in append mode,
     so each distinct ``(sid, fire_ms)`` is emitted once, after the latest arrival
-    of any call has passed it. A call may land up to ``delay_ms`` and ``lateness``
-    behind the latest one; its notification has been due for longer after that.
+    of any call has passed it. A call that lands more than ``delay_ms`` and
+    ``lateness`` behind the latest one is dropped.
     """
     timed = _watermarked(calls.withColumn("fire_ms", epoch_ms("received_at") + F.lit(delay_ms)), "fire_ms",
                          f"{delay_ms} milliseconds {lateness}", "fire_ts")
