@@ -7,8 +7,8 @@ batch job over the landed tables in ``D`` and writes its result to ``O``.
 Stream jobs:
 
 The source is a folder of landing files (parquet with ``line_id, feed,
-received_at, line``) or, with ``--format text``, of plain text files read
-with the fixed schema ``line string``. Lines that the feed's rule rejects go
+received_at, line``) or, with ``--format text``, of plain text files, whose
+lines are numbered and landed below the checkpoint folder first. Lines that the feed's rule rejects go
 to ``--quarantine`` through a second query on the same source. The checkpoint
 folder keeps progress and state: stopping and starting again with the same
 folders resumes where the job left off, and each line is counted once.
@@ -31,7 +31,8 @@ from keyflow.plans import feeds as feed_jobs
 from keyflow.plans import logins as login_jobs
 from keyflow.plans import people as people_jobs
 from keyflow.session import build_session, use_utc
-from keyflow.sources.lines import read_feed
+from keyflow.sources.jdbc import read_addresses_jdbc
+from keyflow.sources.lines import land_text, landed_files, read_feed
 from keyflow.sources.tables import ADDRESSES, SCHEMAS
 from keyflow.streaming import jobs
 
@@ -111,15 +112,27 @@ def start_table_stream(spark: SparkSession, name: str, source: str, sink: str, c
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
     if job.needs_addresses:
-        if not addresses:
-            raise ValueError(f"{name} needs --addresses")
-        result = job.build(rows, spark.read.schema(ADDRESSES).parquet(addresses))
-    else:
-        result = job.build(rows)
-    return [jobs.start(result, sink, f"{checkpoint}/main", fmt=sink_format,
+        return [_start_lookup(spark, name, job.build, rows, addresses, sink, checkpoint,
+                              trigger or "available-now", sink_format)]
+    return [jobs.start(job.build(rows), sink, f"{checkpoint}/main", fmt=sink_format,
                        trigger=_trigger(trigger or "available-now"), name=name)]
 
 
+def _start_lookup(spark: SparkSession, name: str, build: Callable[..., DataFrame], rows: DataFrame,
+                  addresses: str | None, sink: str, checkpoint: str, trigger: str, sink_format: str):
+    """Start a job that looks up each micro-batch in the current address table."""
+    if not addresses:
+        raise ValueError(f"{name} needs --addresses")
+
+    def current() -> DataFrame:
+        if addresses.startswith("jdbc:"):
+            return read_addresses_jdbc(spark, addresses)
+        return spark.read.schema(ADDRESSES).parquet(addresses)
+
+    return jobs.start(rows, sink, f"{checkpoint}/main", trigger=_trigger(trigger), name=name,
+                      foreach_batch=jobs.looked_up(build, current, sink, sink_format))
+
+
 def _trigger(text: str) -> dict:
     return {"availableNow": True} if text == "available-now" else {"processingTime": text}
 
@@ -132,21 +145,26 @@ def start_line_job(spark: SparkSession, name: str, source: str, sink: str, check
     use_utc(spark)
     job = LINE_JOBS[name]
     trigger = trigger or job.trigger
-    lines = read_feed(spark, source, job.feed, fmt, streaming=True,
-                      max_files_per_trigger=max_files_per_trigger)
+    queries = []
+    if fmt == "text":
+        landing = f"{checkpoint}/landed"
+        landed = land_text(spark, source, landing, job.feed, f"{checkpoint}/landing", _trigger(trigger), max_files_per_trigger)
+        if trigger == "available-now":
+            jobs.run_to_end(landed)
+        else:
+            queries.append(landed)
+        source = landed_files(landing)
+    lines = read_feed(spark, source, job.feed, streaming=True, max_files_per_trigger=max_files_per_trigger)
     if job.needs_addresses:
-        if not addresses:
-            raise ValueError(f"{name} needs --addresses")
-        result = job.build(lines, spark.read.schema(ADDRESSES).parquet(addresses))
-    else:
+        queries.append(_start_lookup(spark, name, job.build, lines, addresses, sink, checkpoint, trigger, sink_format))
+    elif job.totals_key:
         result = job.build(lines)
-    queries = []
-    if job.totals_key:
         writer = (jobs.upsert_totals(f"{sink}/rows", f"{sink}/totals", job.totals_key)
                   if job.mode == "append" else jobs.latest_totals(f"{sink}/totals", job.totals_key))
         queries.append(jobs.start(result, sink, f"{checkpoint}/main", mode=job.mode,
                                   trigger=_trigger(trigger), foreach_batch=writer, name=name))
     else:
+        result = job.build(lines)
         if job.text_column and sink_format == "text":
             result = result.select(job.text_column)
         queries.append(jobs.start(result, sink, f"{checkpoint}/main", fmt=sink_format, mode=job.mode,
@@ -225,7 +243,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--format", default="landing", choices=["landing", "text"])
     stream.add_argument("--quarantine")
-    stream.add_argument("--addresses", help="address table folder (parquet id, address)")
+    stream.add_argument("--addresses", help="address table: a folder (parquet id, address) or a jdbc: address")
     stream.add_argument("--trigger", help="'available-now' or an interval such as '5 seconds'")
     stream.add_argument("--max-files-per-trigger", type=int)
     stream.add_argument("--sink-format", default="parquet", choices=["parquet", "json", "text"])

@@ -22,6 +22,7 @@ from keyflow.operators import counts, ingest, timers, windows
 from keyflow.plans import calls as call_jobs
 from keyflow.plans import feeds as feed_jobs
 from keyflow.plans import people as people_jobs
+from keyflow.sources.batches import write_batch
 from keyflow.streaming import state
 
 CALL_WATERMARK = "3 seconds"
@@ -49,8 +50,8 @@ def call_reports(calls: DataFrame) -> DataFrame:
 def address_lookup(people: DataFrame, addresses: DataFrame) -> DataFrame:
     """Person events enriched against the address table.
 
-    ``addresses`` is a batch frame; Spark re-reads it for every micro-batch, so
-    each batch is looked up against the current table.
+    Spark lists the files of ``addresses`` once, when that frame is made. To look up
+    each micro-batch in the current table, use :func:`looked_up`.
     """
     return people_jobs.address_lookup_from(people, addresses)
 
@@ -252,24 +253,31 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
 def upsert_totals(rows_path: str, totals_path: str, key: str, n: str = "n"):
     """A ``foreachBatch`` writer for running counts: rows plus per-key totals.
 
-    Each micro-batch appends its rows, and the latest total of every key it
-    touched, under a folder named after the batch id. Nothing is replaced: a
-    micro-batch that is retried after a failure appends the same rows again
-    (its state is restored to the same version), and the readers
-    :func:`current_rows` and :func:`current_totals` collapse such repeats. The
-    current total of a key is the one of its newest batch.
+    Each micro-batch writes its rows, and the latest total of every key it touched,
+    to a folder named after the batch id; a retried one changes nothing. The
+    current total of a key is the one of its newest batch (:func:`current_totals`).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{rows_path}/batch={batch_id}")
-        (batch.groupBy(key).agg(F.max(n).alias(n))
-         .write.mode("append").parquet(f"{totals_path}/batch={batch_id}"))
+        write_batch(batch, rows_path, batch_id)
+        write_batch(batch.groupBy(key).agg(F.max(n).alias(n)), totals_path, batch_id)
     return write
 
 
 def latest_totals(totals_path: str, key: str, n: str = "n"):
-    """A ``foreachBatch`` writer for update-mode totals (appended per batch id)."""
+    """A ``foreachBatch`` writer for update-mode totals, one folder per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(key, n).write.mode("append").parquet(f"{totals_path}/batch={batch_id}")
+        write_batch(batch.select(key, n), totals_path, batch_id)
+    return write
+
+
+def looked_up(build: Callable[[DataFrame, DataFrame], DataFrame], addresses: Callable[[], DataFrame], sink: str,
+              fmt: str = "parquet"):
+    """A ``foreachBatch`` writer that looks up each micro-batch in the address table as it is then.
+
+    ``addresses`` reads the table anew. Results go to one folder per batch id in ``sink``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(build(batch, addresses()), sink, batch_id, fmt)
     return write
 
 

@@ -1,11 +1,13 @@
 """The runnable feed jobs, started twice on the same checkpoint."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from keyflow.cli import LINE_JOBS, start_line_job
 from keyflow.plans import feeds as feed_jobs
+from keyflow.sources.lines import read_text_lines
 from keyflow.sources.tables import RAW_LINES
 from keyflow.streaming import jobs
 
@@ -71,6 +73,60 @@ def test_text_source_and_text_sink(spark, tmp_path):
     assert got == ["主叫号码:100,被叫号码:200,呼叫起始时 间:2024-01-01 00:00:00,呼叫结束时间:2024-01-01 00:01:05"]
 
 
+def test_text_lines_are_numbered_in_order_and_counted_once(spark, tmp_path):
+    src, sink, cp = (str(tmp_path / p) for p in ("in", "out", "cp"))
+    (tmp_path / "in").mkdir()
+    texts = [["x a", "a b", "", "a"], ["b a", "x"]]
+    for i, part in enumerate(texts):
+        (tmp_path / "in" / f"{i}.txt").write_text("\n".join(part) + "\n", encoding="utf-8")
+        run(spark, "word_count_space_running", src, sink, cp, fmt="text")
+    run(spark, "word_count_space_running", src, sink, cp, fmt="text")   # nothing new: no repeats
+    got = [(r.word, r.n) for r in spark.read.parquet(sink).orderBy("line_id", "pos").collect()]
+    rows = lines("words", sum(texts, []), 0)
+    want = feed_jobs.word_count_running_from(spark.createDataFrame(rows, RAW_LINES), " ").orderBy("line_id", "pos")
+    assert got == [(r.word, r.n) for r in want.collect()]
+
+
+def test_text_files_split_into_blocks_keep_the_order_of_lines(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    texts = [[f"{f} {i}" for i in range(3000)] for f in range(3)]
+    for i, part in enumerate(texts):
+        (tmp_path / "in" / f"{i}.txt").write_text("\n".join(part), encoding="utf-8")
+        os.utime(tmp_path / "in" / f"{i}.txt", (1000 - i, 1000 - i))   # the last file is the oldest
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = read_text_lines(spark, str(tmp_path / "in"), "words").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line for r in sorted(got, key=lambda r: r.line_id)] == sum(texts[::-1], [])
+    assert {r.line_id for r in got} == set(range(9000))
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    rows, totals = str(tmp_path / "rows"), str(tmp_path / "totals")
+    write = jobs.upsert_totals(rows, totals, "key")
+    batch = spark.createDataFrame([(1, "a", 1), (2, "a", 2)], "line_id long, key string, n long")
+    write(batch, 0)
+    write(batch, 0)
+    assert spark.read.parquet(rows).count() == 2 and spark.read.parquet(totals).count() == 1
+
+
+def test_lookup_finds_an_address_added_while_the_job_runs(spark, tmp_path):
+    src, sink, cp, dim = (str(tmp_path / p) for p in ("in", "out", "cp", "dim"))
+    address = "id long, address string"
+    spark.createDataFrame([(1, "East")], address).write.parquet(dim)
+    land(spark, src, lines("people", ["1 kim man"], 0))
+    (query,) = start_line_job(spark, "address_lookup_lines", src, sink, cp, addresses=dim, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([(2, "West")], address).write.mode("append").parquet(dim)
+        land(spark, src, lines("people", ["2 lee women"], 1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted((r.line_id, r.address) for r in spark.read.parquet(sink).collect()) == [(0, "East"), (1, "West")]
+
+
 def test_word_totals_job_upserts_changed_words(spark, tmp_path):
     src, sink, cp = (str(tmp_path / p) for p in ("in", "out", "cp"))
     land(spark, src, lines("words", ["lo a", "lo"], 0))
