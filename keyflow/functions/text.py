@@ -8,7 +8,7 @@ empty field and a line made only of delimiters has none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters at or below U+0020 are stripped around numbers before parsing.
@@ -61,6 +61,15 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     return split_stripped(line, strip_trailing(line, delimiter), delimiter)
 
 
+def with_fields(lines: DataFrame, fields: Column, name: str = "_fields") -> DataFrame:
+    """Add the split line as a column that is computed once per row.
+
+    Filters are not pushed below ``inline``, so they read the column and do not
+    repeat the expression behind it.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(fields.alias(name)))))
+
+
 def field(fields: Column | str, position: int) -> Column:
     """1-based field of a split line; null when the line is shorter."""
     return F.get(_col(fields), position - 1)

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import field, parse_integer, split_fields, split_stripped, strip_trailing
+from keyflow.functions.text import field, parse_integer, split_fields, with_fields
 from keyflow.functions.times import epoch_ms, in_year_range
 
 
@@ -63,9 +63,8 @@ def rejection_reason(rule: FeedRule, fields: Column) -> Column:
 def checked(lines: DataFrame, rule: FeedRule) -> DataFrame:
     """Lines of ``rule.feed`` with ``_fields`` (the split line) and ``reason``."""
     mine = lines.where(F.col("feed") == rule.feed) if "feed" in lines.columns else lines
-    stripped = mine.withColumn("_stripped", strip_trailing("line", rule.delimiter))
-    with_fields = stripped.withColumn("_fields", split_stripped("line", "_stripped", rule.delimiter)).drop("_stripped")
-    return with_fields.withColumn("reason", rejection_reason(rule, F.col("_fields")))
+    return (with_fields(mine, split_fields("line", rule.delimiter))
+            .withColumn("reason", rejection_reason(rule, F.col("_fields"))))
 
 
 def rejected(checked_lines: DataFrame) -> DataFrame:
@@ -174,7 +173,7 @@ def all_rejected(lines: DataFrame) -> DataFrame:
                      F.format_string("field %d is not a %d-bit integer", first_failed["pos"], first_failed["bits"]))
                .when(rule["instant"].isNotNull() & ~in_year_range(instant),
                      F.format_string("field %d is not an instant in years 0001-9999", rule["instant"])))
-    return (structured.withColumn("_fields", split)
+    return (with_fields(structured, split)
             .withColumn("_rule", _rule_table()[F.col("feed")])
             .withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
