@@ -3,7 +3,7 @@
 Spark counts the 4-grams of all texts over 32 classes of bytes. From these counts
 a modified Kneser-Ney model is made, which holds 32 ** 4 entries at most whatever
 the corpus is. A text is kept if its mean surprise lies inside the band of its
-language; the bands are fences around the quartiles of all texts of the language.
+language; the bands are fences around the quartiles of the language's different texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from keyflow.llm.storage import stored
 
 ORDER, CLASSES = 4, 32
 MICRO = 1_000_000
+#: Quartiles that lie closer together, as those of one text or of near copies do, say
+#: nothing about other texts: a band is made as if they were this far apart.
+LEAST_SPREAD = 0.02
 
 
 def _byte_classes() -> np.ndarray:
@@ -112,8 +115,8 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> NgramModel:
 
 
 def count_model(docs: DataFrame) -> NgramModel:
-    """The model of all texts of ``docs``. At most ``CLASSES ** ORDER`` counts leave Spark."""
-    counts = docs.select("text").mapInArrow(_count_grams, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    """The model of all different texts of ``docs``, so that copies don't make a text likelier. At most ``CLASSES ** ORDER`` counts leave Spark."""
+    counts = docs.select("text").distinct().mapInArrow(_count_grams, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     rows = counts.toPandas().sort_values("gram")
     return kneser_ney(rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
 
@@ -132,7 +135,7 @@ def _repeat_words(words: list[bytes]) -> int:
 
 
 SCORES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-          "n_repeat_words long, surprise double")
+          "n_repeat_words long, surprise double, text_hash long")
 
 
 def _score(model: NgramModel):
@@ -159,7 +162,7 @@ def _score(model: NgramModel):
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].cast(pa.int64()), part["lang"].cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(chars),
                  pa.array(sums(SYMBOLS[data], bounds)), pa.array(dup, pa.int64()), pa.array(repeat, pa.int64()),
-                 pa.array(surprise, mask=grams == 0)],
+                 pa.array(surprise, mask=grams == 0), part["text_hash"]],
                 [x.split()[0] for x in SCORES.split(", ")])
     return run
 
@@ -173,19 +176,22 @@ def quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     bytes) with the language's ``low`` and ``high``; ``base_failed`` (fewer than
     ``least_words`` words, or over ``most_repeated`` percent repeated) and ``kept``. A
     band reaches ``fence`` interquartile ranges beyond the quartiles of the language's
-    texts that pass the base rules; it is wider for short texts, whose mean varies more,
+    different texts that pass the base rules, however often each occurs; it is wider for short texts, whose mean varies more,
     by a factor of sqrt(1 + ``settled_words`` / words). A null text is empty; a null language is one of its
     own; repeated rows each get a row.
     """
     model = count_model(docs)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    scores = stored(docs.select("doc_id", "text", "lang").mapInArrow(_score(model), SCORES)
+    scores = stored(docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_hash")).mapInArrow(_score(model), SCORES)
                     .withColumn("base_failed", failed), "perplexity")
-    quartiles = F.percentile(F.round("surprise", 3), F.array(F.lit(0.25), F.lit(0.75)))
-    low, high = F.col("q")[0], F.col("q")[1]
-    bands = (scores.where("not base_failed").groupBy(F.col("lang").alias("of")).agg(quartiles.alias("q"))
-             .select("of", low.alias("q1"), high.alias("q3")))
-    reach = fence * (F.col("q3") - F.col("q1")) * F.sqrt(1 + settled_words / F.greatest("n_words", F.lit(1)))
+    # Steps of 0.001 bound what the percentiles hold; rounding outwards keeps the quartiles inside.
+    steps = F.col("surprise") * 1000
+    low = F.percentile(F.floor(steps), F.lit(0.25)) / 1000
+    high = F.percentile(F.ceil(steps), F.lit(0.75)) / 1000
+    texts = scores.where("not base_failed").select(F.col("lang").alias("of"), "text_hash", "surprise").distinct()
+    bands = texts.groupBy("of").agg(low.alias("q1"), high.alias("q3"))
+    spread = F.greatest(F.col("q3") - F.col("q1"), F.lit(LEAST_SPREAD))
+    reach = fence * spread * F.sqrt(1 + settled_words / F.greatest("n_words", F.lit(1)))
     return (scores.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")
-            .withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach}).drop("of", "q1", "q3")
+            .withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach}).drop("of", "q1", "q3", "text_hash")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(False))))

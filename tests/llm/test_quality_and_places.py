@@ -35,6 +35,18 @@ def test_quality_counts_and_verdicts(odd_docs, odd_texts, no_docs):
     assert quality_rules(no_docs).count() == 0
 
 
+def test_bands_keep_clean_texts_beside_copies_and_alone(spark):
+    # Made-up prose: one language has a single text, in another most rows are one text.
+    rng = random.Random(3)
+    syllables = ["ta", "ren", "mo", "li", "sek", "dor", "an", "vi"]
+    prose = lambda: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(200))
+    copied = prose()
+    rows = [(0, prose(), "single")] + [(i, copied, "copied") for i in range(1, 60)] + [(i, prose(), "copied") for i in range(60, 75)]
+    rows += [(i, prose(), "mixed") for i in range(75, 150)]
+    judged = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert [r.doc_id for r in judged if not r.kept] == []
+
+
 def test_scores_tell_prose_from_noise(spark):
     rng = random.Random(2)
     prose = lambda: " ".join(rng.choice(["the", "house", "stood", "near", "a", "quiet", "river", "and"]) for _ in range(80))
