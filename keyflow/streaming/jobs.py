@@ -34,12 +34,6 @@ def _watermarked(df: DataFrame, time_ms: str, delay: str, ts: str = "ts") -> Dat
     return df.withColumn(ts, F.when(in_year_range(time_ms), ms_timestamp(time_ms))).withWatermark(ts, delay)
 
 
-def _after_watermark(condition: Column, ts: str) -> Column:
-    """``condition``, tied to the event time, so that the optimizer leaves the filter behind the
-    watermark and the rows it removes still move time on."""
-    return F.when(F.col(ts).isNotNull(), condition)
-
-
 # ---- tables ------------------------------------------------------------------
 
 def call_reports(calls: DataFrame) -> DataFrame:
@@ -124,15 +118,16 @@ def cancellable_alert_live(people: DataFrame, seq: str = "event_id", delay_ms: i
 def delayed_notifications(calls: DataFrame, delay_ms: int = 5_000, lateness: str = "0 seconds") -> DataFrame:
     """One notification per station and time, ``delay_ms`` after each 'ok' call arrives.
 
-    The notification time is the event time of a grouped count in append mode,
-    so each distinct ``(sid, fire_ms)`` is emitted once, after the latest arrival
-    of any call has passed it. A call that lands more than ``delay_ms`` and
-    ``lateness`` behind the latest one is dropped.
+    Each distinct ``(sid, fire_ms)`` is emitted once, after the latest arrival of any
+    call has passed it by ``lateness``. No 'ok' call is dropped: the notification of one
+    that lands after its time is emitted at once, unless it was sent before.
     """
-    timed = _watermarked(calls.withColumn("fire_ms", epoch_ms("received_at") + F.lit(delay_ms)), "fire_ms",
-                         f"{delay_ms} milliseconds {lateness}", "fire_ts")
-    timed = timed.where(_after_watermark(F.col("call_type") == "ok", "fire_ts"))
-    return timed.groupBy("sid", "fire_ts", "fire_ms").agg(F.count(F.lit(1)).alias("_n")).select("sid", "fire_ms")
+    # As in cancellable_alert, one copy of each call moves the watermark and the other is kept.
+    timed = (calls.withColumn("fire_ms", epoch_ms("received_at") + F.lit(delay_ms))
+             .withColumn("ts", F.explode(F.array("received_at", F.lit(None).cast("timestamp"))))
+             .withWatermark("ts", lateness).where("ts is null"))
+    ok = timed.where(F.when(F.col("ts").isNull(), F.col("call_type") == "ok"))
+    return state.sent_once(ok.select("sid", "fire_ms", "ts"), "sid", "fire_ms")
 
 
 def longest_call_window(calls: DataFrame, delay: str = CALL_WATERMARK) -> DataFrame:

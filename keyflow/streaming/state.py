@@ -97,6 +97,31 @@ def after_previous(df: DataFrame, key: str, order: Sequence[str], time_ms: str,
         later, schema, "latest_ms long", "append", GroupStateTimeout.NoTimeout)
 
 
+def sent_once(df: DataFrame, key: str, time_ms: str) -> DataFrame:
+    """Each distinct ``key, time_ms`` once, when the watermark has passed its time.
+
+    ``df`` must carry a watermark on a column that is null in its rows, as for
+    :func:`cancellable_alerts`. What was sent stays in state, one flag per pair, so that a
+    row that comes at any later time neither gets lost nor repeats it.
+    """
+    out = StructType([df.schema[key], df.schema[time_ms]])
+
+    def send(pair, pdfs, state):
+        for _ in pdfs:
+            pass
+        if state.exists and state.get[0]:
+            return
+        due, watermark = int(pair[1]), max(state.getCurrentWatermarkMs(), 0)
+        state.update((due < watermark,))
+        if due < watermark:
+            yield pd.DataFrame({key: [pair[0]], time_ms: [due]})
+        else:
+            state.setTimeoutTimestamp(max(due, watermark + 1))
+
+    return df.groupBy(key, time_ms).applyInPandasWithState(
+        send, out, "sent boolean", "append", GroupStateTimeout.EventTimeTimeout)
+
+
 def _timer_state_schema() -> str:
     return "pending array<long>, slot long"
 

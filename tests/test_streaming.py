@@ -158,6 +158,17 @@ def test_notifications_wait_for_a_later_arrival_and_lose_no_station(spark, tmp_p
     assert sorted(r.sid for r in spark.read.parquet(out).collect()) == ["s0", "s1", "s2"]
 
 
+def test_a_late_call_is_notified_once(spark, tmp_path):
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    call = lambda i, sid, ms: [(i, sid, "1", "2", "ok", 0, 1, at(ms))]
+    # The files of s2 land a minute behind; s1's first call is delivered again.
+    land(spark, [call(1, "s1", 0), call(2, "s1", 60000), call(2, "s1", 60000), call(3, "s2", 1000),
+                 call(3, "s2", 1000), call(1, "s1", 0)], STATION_CALLS, folder)
+    run(jobs.delayed_notifications(source(spark, STATION_CALLS, folder)), out, cp)
+    got = sorted((r.sid, r.fire_ms - BASE_MS) for r in spark.read.parquet(out).collect())
+    assert got == [("s1", 5000), ("s2", 6000)]
+
+
 def test_alerts_keep_order_and_rows_when_files_land_out_of_order(spark, tmp_path):
     folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
     rows = [(1, 7, "kim", "women", at(1000)), (2, 7, "kim", "man", at(500)),   # the cancel lands before its arm
