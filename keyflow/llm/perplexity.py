@@ -1,124 +1,112 @@
 """Quality rules: repetition and length checks, then bands of n-gram perplexity.
 
-Spark counts the 4-grams of all texts over 32 classes of bytes. From these counts
-a modified Kneser-Ney model is made, which holds 32 ** 4 entries at most whatever
-the corpus is. A text is kept if its mean surprise lies inside the band of its
+Spark counts the 5-grams of characters of all different texts and makes a modified
+Kneser-Ney model of them: a table that grows with the corpus and stays in the shared
+folder. Documents are dealt into blocks; a block gets the part of the table that its
+own texts need. A text is kept if its mean surprise lies inside the band of its
 language; the bands are fences around the quartiles of the language's different texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.arrays import flat_texts, slices, sums
-from keyflow.llm.storage import stored
+from keyflow.llm.arrays import flat_texts, mixed, slices, sums, windows
+from keyflow.llm.storage import stored, stored_by
 
-ORDER, CLASSES = 4, 32
+ORDER = 5
+#: Characters that Unicode assigns, about: each is possible, seen or not.
+CHARACTERS = 150_000
+BLOCK_BYTES = 16 << 20
 MICRO = 1_000_000
 #: Quartiles that lie closer together, as those of one text or of near copies do, say
 #: nothing about other texts: a band is made as if they were this far apart.
-LEAST_SPREAD = 0.02
-
-
-def _byte_classes() -> np.ndarray:
-    """Small letters each, then white space, digits, capitals, sentence marks, other
-    ASCII, and the first and further bytes of characters beyond ASCII."""
-    classes = np.full(256, 30, np.int32)
-    classes[:128] = 29
-    classes[0x80:0xC0] = 31
-    classes[ord("a"):ord("z") + 1] = np.arange(26)
-    classes[ord("A"):ord("Z") + 1] = 27
-    classes[ord("0"):ord("9") + 1] = 28
-    classes[[*range(9, 14), 32]] = 26
-    classes[[ord(c) for c in ".,;:?'\"()-"]] = 28
-    return classes
-
-
-BYTE_CLASSES = _byte_classes()
+LEAST_SPREAD = 0.1
 WHITE = np.isin(np.arange(256), [*range(9, 14), 32])
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
 
-def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The code of the n-gram that starts at each byte, and whether it lies within one text."""
-    classes = np.concatenate([BYTE_CLASSES[data], np.zeros(ORDER - 1, np.int32)])
-    codes = np.zeros(len(data), np.int32)
-    for k in range(ORDER):
-        codes = codes * CLASSES + classes[k:k + len(data)]
-    inside = np.ones(len(data) + ORDER, bool)
-    for k in range(1, ORDER):
-        inside[bounds[1:] - k] = False
-    return codes, inside[:len(data)]
+def _characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of each character as one number, and the bounds of each text in them."""
+    first = np.concatenate([(data & 0xC0) != 0x80, [True]])
+    first[bounds] = True
+    starts = np.flatnonzero(first)
+    sizes, starts = np.diff(starts), starts[:-1]
+    values = data[starts].astype(np.uint32)
+    for k in (1, 2, 3):
+        more = np.flatnonzero(sizes > k)
+        values[more] = values[more] << np.uint32(8) | data[starts[more] + k]
+    return values, np.searchsorted(starts, bounds)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES ** ORDER, np.int64)
-    for part in slices(batches):
-        codes, inside = _grams(*flat_texts(part["text"]))
-        counts += np.bincount(codes[inside], minlength=len(counts))
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["gram", "n"])
+def _grams(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the n-gram that starts at each character, and whether it lies within one text."""
+    hashes = windows(mixed(values.astype(np.uint64) + np.uint64(1)), ORDER).view(np.int64)
+    inside = np.ones(len(values) + ORDER, bool)
+    for k in range(1, ORDER):
+        inside[np.maximum(bounds[1:] - k, bounds[:-1])[bounds[1:] > bounds[:-1]]] = False
+    return hashes, inside[:len(hashes)]
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """For each order the sorted hashes of its n-grams with their probabilities, and
-    the sorted hashes of the contexts with the weight they leave to shorter n-grams."""
+PLACES = [f"c{k}" for k in range(1, ORDER + 1)]
 
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
 
-    def probability(self, codes: np.ndarray) -> np.ndarray:
-        """Interpolated probability of the last class of each ``ORDER``-gram."""
-        chance = np.full(len(codes), 1 / CLASSES)
-        for n in range(1, ORDER + 1):
-            own = codes % CLASSES ** n
-            chance = _value(self.contexts[n - 1], own // CLASSES, 1.0) * chance + _value(self.grams[n - 1], own, 0.0)
-        return chance
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches):
+        values, bounds = _characters(*flat_texts(part["text"]))
+        hashes, inside = _grams(values, bounds)
+        places = np.flatnonzero(inside)
+        found, at, counts = np.unique(hashes[places], return_index=True, return_counts=True)
+        characters = [pa.array(values[places[at] + k].view(np.int32)) for k in range(ORDER)]
+        yield pa.RecordBatch.from_arrays([pa.array(found), *characters, pa.array(counts.astype(np.int64))], ["gram", *PLACES, "n"])
 
 
-def _value(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing: float) -> np.ndarray:
-    keys, values = table
-    if not len(keys):
-        return np.full(len(hashes), missing)
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[at] == hashes, values[at], missing)
+def _discount(counts: DataFrame) -> Callable[[Column], Column]:
+    """What one, two, and three or more sightings give to n-grams not seen."""
+    seen = [max(1, x or 0) for x in counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()]
+    share = seen[0] / (seen[0] + 2 * seen[1])
+    off = [min(max(k - (k + 1) * share * seen[k] / seen[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+    return lambda n: F.when(n <= 0, 0.0).when(n == 1, off[0]).when(n == 2, off[1]).otherwise(off[2])
 
 
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> NgramModel:
-    """Modified Kneser-Ney over the counts of the longest n-grams.
+def kneser_ney(grams: DataFrame, places: list[str], characters: int = CHARACTERS) -> DataFrame:
+    """Modified Kneser-Ney over the counts ``n`` of n-grams, one column of ``places`` per character.
 
-    A shorter n-gram counts once for each class seen before it; one, two, and three
-    or more sightings have discounts of their own.
+    A shorter n-gram counts once for each character seen before it. Adds ``chance``, the
+    probability of the last character after the others, and ``others``, the same
+    without one sighting of the n-gram: a text is no evidence for itself.
     """
-    tables, contexts = [], []
-    for n in range(ORDER, 0, -1):
-        if n < ORDER:
-            grams, counts = np.unique(grams % CLASSES ** n, return_counts=True)
-        seen = [max(1, int((counts == k).sum())) for k in (1, 2, 3, 4)]
-        share = seen[0] / (seen[0] + 2 * seen[1])
-        off = np.clip([0, *(k - (k + 1) * share * seen[k] / seen[k - 1] for k in (1, 2, 3))], 0, [0, 0.9, 1.9, 2.9])
-        discount = off[np.minimum(counts, 3)]
-        keys, own = np.unique(grams // CLASSES, return_inverse=True)
-        total = np.bincount(own, counts, len(keys))
-        order = np.argsort(grams)
-        tables.append((grams[order], ((counts - discount) / total[own])[order]))
-        contexts.append((keys, np.bincount(own, discount, len(keys)) / np.maximum(total, 1)))
-    return NgramModel(tables[::-1], contexts[::-1])
-
-
-def count_model(docs: DataFrame) -> NgramModel:
-    """The model of all different texts of ``docs``, so that copies don't make a text likelier. At most ``CLASSES ** ORDER`` counts leave Spark."""
-    counts = docs.select("text").distinct().mapInArrow(_count_grams, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counts.toPandas().sort_values("gram")
-    return kneser_ney(rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
+    after, before = places[1:], places[:-1]
+    off = _discount(grams)
+    n, total, left = F.col("n"), F.col("total"), F.col("left")
+    totals = grams.groupBy(*before).agg(F.sum("n").alias("total"), F.sum(off(n)).alias("left"))
+    if after:
+        shorter = kneser_ney(stored(grams.groupBy(*after).agg(F.count("*").alias("n")), "grams"), after, characters)
+        shorter = shorter.select(*after, F.col("chance").alias("low"), F.col("others").alias("low_others"))
+        rows = grams.join(totals, before).join(shorter, after)
+    else:
+        rows = grams.crossJoin(totals).withColumns({"low": F.lit(1 / characters), "low_others": F.lit(1 / characters)})
+    low = F.when(n == 1, F.col("low_others")).otherwise(F.col("low"))
+    others = ((n - 1 - off(n - 1)) + (left - off(n) + off(n - 1)) * low) / (total - 1)
+    return rows.select(*grams.columns, ((n - off(n) + left * F.col("low")) / total).alias("chance"),
+                       F.when(total > 1, others).otherwise(low).alias("others"))
+
+
+def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different n-grams of each block, whose rows come together."""
+    for part in slices(batches):
+        blocks = part["block"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for a, b in zip(edges, edges[1:]):
+            hashes, inside = _grams(*_characters(*flat_texts(part["text"].slice(a, b - a))))
+            found = np.unique(hashes[inside])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), blocks[a])), pa.array(found)], ["block", "gram"])
 
 
 def _repeat_words(words: list[bytes]) -> int:
@@ -138,33 +126,57 @@ SCORES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols lo
           "n_repeat_words long, surprise double, text_hash long")
 
 
-def _score(model: NgramModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known = np.zeros(CLASSES ** ORDER, np.int64), np.zeros(CLASSES ** ORDER, bool)
-        for part in slices(batches):
-            data, bounds = flat_texts(part["text"])
-            codes, inside = _grams(data, bounds)
-            new = np.flatnonzero(np.bincount(codes, minlength=len(known)).astype(bool) & ~known)
-            table[new] = np.rint(-MICRO * np.log(model.probability(new)))
-            known[new] = True
-            grams = sums(inside, bounds)
-            surprise = sums(np.where(inside, table[codes], 0), bounds) / np.maximum(grams, 1) / MICRO
-            white = WHITE[data]
-            chars = sums(~white & ((data & 0xC0) != 0x80), bounds)
-            raw, n_words, dup, repeat = data.tobytes(), [], [], []
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                text = raw[a:b]
-                words = text.split()
-                lines = [x for x in text.split(b"\n") if x and not x.isspace()]
-                n_words.append(len(words))
-                dup.append(len(lines) - len(set(lines)))
-                repeat.append(_repeat_words(words))
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].cast(pa.int64()), part["lang"].cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(chars),
-                 pa.array(sums(SYMBOLS[data], bounds)), pa.array(dup, pa.int64()), pa.array(repeat, pa.int64()),
-                 pa.array(surprise, mask=grams == 0), part["text_hash"]],
-                [x.split()[0] for x in SCORES.split(", ")])
-    return run
+def _score(texts: pa.Table, costs: pa.Table) -> pa.Table:
+    """The scores of a block's documents, given what each of its n-grams costs."""
+    grams, cost = costs["gram"].to_numpy(), costs["cost"].to_numpy()
+    order = np.argsort(grams)
+    grams, cost = grams[order], cost[order]
+    done = []
+    for part in slices(texts.to_batches()):
+        data, bounds = flat_texts(part["text"])
+        values, ends = _characters(data, bounds)
+        hashes, inside = _grams(values, ends)
+        each = np.zeros(len(values), np.int64)
+        places = np.flatnonzero(inside)
+        each[places] = cost[np.searchsorted(grams, hashes[places])]
+        n_grams = np.maximum(np.diff(ends) - ORDER + 1, 0)
+        surprise = sums(each, ends) / np.maximum(n_grams, 1) / MICRO
+        white = WHITE[data]
+        chars = sums(~white & ((data & 0xC0) != 0x80), bounds)
+        raw, n_words, dup, repeat = data.tobytes(), [], [], []
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            text = raw[a:b]
+            words = text.split()
+            lines = [x for x in text.split(b"\n") if x and not x.isspace()]
+            n_words.append(len(words))
+            dup.append(len(lines) - len(set(lines)))
+            repeat.append(_repeat_words(words))
+        done.append(pa.RecordBatch.from_arrays(
+            [part["doc_id"].cast(pa.int64()), part["lang"].cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(chars),
+             pa.array(sums(SYMBOLS[data], bounds)), pa.array(dup, pa.int64()), pa.array(repeat, pa.int64()),
+             pa.array(surprise, mask=n_grams == 0), part["text_hash"]],
+            [x.split()[0] for x in SCORES.split(", ")]))
+    return pa.Table.from_batches(done, None if done else EMPTY)
+
+
+EMPTY = pa.schema([(x.split()[0], {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}[x.split()[1]])
+                   for x in SCORES.split(", ")])
+
+
+def _scores(docs: DataFrame) -> DataFrame:
+    counts = (docs.select("text").distinct().mapInArrow(_count_grams, f"gram long, {' int, '.join(PLACES)} int, n long")
+              .groupBy("gram", *PLACES).agg(F.sum("n").alias("n")))
+    model = kneser_ney(stored(counts, "grams"), PLACES)
+    costs = model.select("gram", F.round(-MICRO * F.log("others")).cast("long").alias("cost"))
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(parts, size // BLOCK_BYTES + 1)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("long")
+    dealt = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"), block.alias("block"))
+    texts = stored_by(dealt.repartition(parts, "block").sortWithinPartitions("block"), "block", "texts")
+    needed = texts.select("block", "text").mapInArrow(_block_grams, "block long, gram long").distinct()
+    return texts.groupBy("block").cogroup(needed.join(costs, "gram").select("block", "gram", "cost").groupBy("block")).applyInArrow(_score, SCORES)
 
 
 def quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, fence: float = 3.0,
@@ -172,18 +184,16 @@ def quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     """Judge every document of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     Returns the counts of words, word characters, symbols, repeated lines and words in
-    repeated 3-word windows; ``surprise`` (log of the perplexity, null under four
-    bytes) with the language's ``low`` and ``high``; ``base_failed`` (fewer than
+    repeated 3-word windows; ``surprise`` (log of the perplexity, null under five
+    characters) with the language's ``low`` and ``high``; ``base_failed`` (fewer than
     ``least_words`` words, or over ``most_repeated`` percent repeated) and ``kept``. A
     band reaches ``fence`` interquartile ranges beyond the quartiles of the language's
     different texts that pass the base rules, however often each occurs; it is wider for short texts, whose mean varies more,
     by a factor of sqrt(1 + ``settled_words`` / words). A null text is empty; a null language is one of its
     own; repeated rows each get a row.
     """
-    model = count_model(docs)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    scores = stored(docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_hash")).mapInArrow(_score(model), SCORES)
-                    .withColumn("base_failed", failed), "perplexity")
+    scores = stored(_scores(docs).withColumn("base_failed", failed), "perplexity")
     # Steps of 0.001 bound what the percentiles hold; rounding outwards keeps the quartiles inside.
     steps = F.col("surprise") * 1000
     low = F.percentile(F.floor(steps), F.lit(0.25)) / 1000

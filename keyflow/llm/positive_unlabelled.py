@@ -17,8 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.arrays import flat_texts, slices
-from keyflow.llm.perplexity import BYTE_CLASSES, CLASSES
 
+CLASSES = 32
+
+
+def _byte_classes() -> np.ndarray:
+    """Small letters each, then white space, digits, capitals, sentence marks, other
+    ASCII, and the first and further bytes of characters beyond ASCII."""
+    classes = np.full(256, 30, np.int32)
+    classes[:128] = 29
+    classes[0x80:0xC0] = 31
+    classes[ord("a"):ord("z") + 1] = np.arange(26)
+    classes[ord("A"):ord("Z") + 1] = 27
+    classes[ord("0"):ord("9") + 1] = 28
+    classes[[*range(9, 14), 32]] = 26
+    classes[[ord(c) for c in ".,;:?'\"()-"]] = 28
+    return classes
+
+
+BYTE_CLASSES = _byte_classes()
 PAIRS = CLASSES ** 2
 FEATURES = PAIRS + 3
 

@@ -7,19 +7,33 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from keyflow.llm.perplexity import CLASSES, ORDER, kneser_ney, quality_rules
+from keyflow.llm.perplexity import kneser_ney, quality_rules
 from keyflow.llm.positive_unlabelled import quality_scores
 from keyflow.llm.secret_scan import RULES, find_secrets, redacted, trigram_query
 from keyflow.llm.sharding import mixture_shards
 from keyflow.llm.vector_graph import nearest_neighbours
 
 
-def test_model_is_a_distribution():
+def test_model_is_a_distribution(spark):
     rng = np.random.default_rng(1)
-    grams, counts = np.unique(rng.zipf(1.3, 5000) % CLASSES ** ORDER, return_counts=True)
-    model = kneser_ney(grams, counts)
-    for context in (int(grams[0]) // CLASSES, 5):
-        assert abs(model.probability(context * CLASSES + np.arange(CLASSES)).sum() - 1) < 1e-9
+    counts = rng.zipf(1.3, (4, 4, 4)).clip(1, 50)
+    rows = [(a, b, c, int(counts[a, b, c])) for a in range(4) for b in range(4) for c in range(4)]
+    model = kneser_ney(spark.createDataFrame(rows, "c1 int, c2 int, c3 int, n long"), ["c1", "c2", "c3"], characters=4)
+    sums = [r.s for r in model.groupBy("c1", "c2").agg(F.sum("chance").alias("s")).collect()]
+    assert len(sums) == 16 and all(abs(s - 1) < 1e-9 for s in sums)
+
+
+def test_nonsense_in_any_script_is_more_surprising(spark):
+    # Made-up prose of a few words per script, and the same characters in random order.
+    rng = random.Random(6)
+    rows = []
+    for lang, words in {"ru": "дом стоит у тихой реки и старый мост ведёт через воду".split(),
+                        "ja": ["今日は", "天気が", "良い", "ので", "公園へ", "行きます", "友達と", "話した"]}.items():
+        for i in range(60):
+            text = " ".join(rng.choice(words) for _ in range(120))
+            rows.append((len(rows), "".join(rng.sample(text, len(text))) if i == 0 else text, lang))
+    judged = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_repeated=100).collect()
+    assert sorted(r.doc_id for r in judged if not r.kept) == [0, 60]
 
 
 def test_quality_counts_and_verdicts(odd_docs, odd_texts, no_docs):
