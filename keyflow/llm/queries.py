@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.byte_bpe import decode, encode
+from keyflow.llm.lexical_search import best_documents
 from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.packing import pack
+from keyflow.llm.periodic_runs import periodic_runs
 from keyflow.llm.perplexity import quality_rules
 from keyflow.llm.positive_unlabelled import quality_scores
 from keyflow.llm.repeated_bytes import without_repeated_bytes
 from keyflow.llm.repeated_phrases import without_repeated_phrases
 from keyflow.llm.secret_scan import BASE_RULES, find_secrets
 from keyflow.llm.sharding import mixture_shards
+from keyflow.llm.token_counts import token_counts
 from keyflow.llm.vector_graph import nearest_neighbours
 from keyflow.sources.tables import table_path
 
@@ -99,3 +102,28 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     """Each document without the 50-byte strings of earlier ones, as a digest."""
     return without_repeated_bytes(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each of ``docs`` has, the one with the most periods, and
+    digests of all runs and of the text without their repeats."""
+    found = periodic_runs(docs)
+    # Runs come by start, then period; a later one must have more periods to win.
+    most = F.reduce("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), lambda best, r: F.when(
+        best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    exponent = F.expr("1000 * most.length div most.period")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        exponent.alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it exceeds ``limit`` tokens."""
+    counts = token_counts(_table(spark, data_dir, "documents"), _vocabulary_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
