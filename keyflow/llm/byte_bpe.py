@@ -27,7 +27,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White
 # A space inside a longer run of white space, where a text must not be cut.
 INNER_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|\Z)")
 NO_MERGE = np.iinfo(np.int32).max
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -175,13 +175,26 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_encode(ranks_path), "doc_id long, n_tokens long, token_ids binary")
 
 
-def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the ``token_ids`` of each row of ``encode`` stand for."""
+def _decode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary(ranks_path).tokens.__getitem__
+        token = vocabulary(path).tokens.__getitem__
         for part in slices(batches, "token_ids"):
             texts = [b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in part["token_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+    return run
+
+
+DECODED = "doc_id long, n_tokens long, token_ids binary, decoded binary"
+
+
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``decoded``, the bytes that the ``token_ids`` of each row of ``encode`` stand for."""
+    return encoded.select("doc_id", "n_tokens", "token_ids").mapInArrow(_decode(ranks_path), DECODED)
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``decode`` of ``encode`` in one pass, with one vocabulary in each task's memory."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode(ranks_path)(_encode(ranks_path)(batches))
 
-    columns = ("doc_id", "n_tokens", "token_ids")
-    return encoded.select(*columns).mapInArrow(run, "doc_id long, n_tokens long, token_ids binary, decoded binary")
+    return docs.select("doc_id", "text").mapInArrow(run, DECODED)

@@ -97,14 +97,16 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, rat
     return QualityModel(weights, float(theta[-1] - middle @ weights))
 
 
-def _sample(docs: DataFrame, most: int) -> np.ndarray:
-    """The features of ``most`` documents at most, chosen by a hash of their ids."""
+def _sample(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
+    """The features of ``most`` of the documents ``ids`` at most, chosen by a hash of their ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = features(part["text"]).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in rows], pa.binary())], ["features"])
 
-    chosen = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text")
+    # Only ids meet in one task; ``most`` bounds what is broadcast to fetch their texts.
+    ids = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
     rows = chosen.mapInArrow(run, "features binary").toPandas()["features"]
     return np.frombuffer(b"".join(rows), np.float32).reshape(-1, FEATURES).astype(np.float64)
 
@@ -122,9 +124,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, sampl
     known = labels.where(learn_from & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     prior = known.agg(F.avg("quality")).first()[0]
     prior = 0.5 if prior is None else min(float(prior), 0.99)
-    texts = docs.where(learn_from).select("doc_id", "text")
-    good = _sample(texts.join(known.where("quality = 1"), "doc_id", "left_semi"), sample)
-    model = fit(good, _sample(texts, sample), prior)
+    ids = docs.where(learn_from).select("doc_id")
+    good = _sample(docs, ids.join(known.where("quality = 1"), "doc_id", "left_semi"), sample)
+    model = fit(good, _sample(docs, ids, sample), prior)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.byte_bpe import decode, encode
+from keyflow.llm.byte_bpe import encode_and_decode
 from keyflow.llm.lexical_search import best_documents
 from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.packing import pack
@@ -65,7 +65,7 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded by byte-level BPE and decoded again, as digests."""
     ranks = _vocabulary_file("byte_bpe_50k.tiktoken")
-    return decode(encode(_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return encode_and_decode(_table(spark, data_dir, "documents"), ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
