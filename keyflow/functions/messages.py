@@ -48,9 +48,9 @@ def _concat(*parts: Column | str) -> Column:
 
 
 def call_report(call_out, call_in, start_ms, end_ms) -> Column:
-    """Caller, callee and the call's start and end as UTC clock text."""
+    """Caller, callee and the call's start and end as UTC clock text; an end that no 64-bit time holds is ``null``."""
     return _concat(CALL_CALLER, text(call_out), CALL_CALLEE, text(call_in),
-                   CALL_START, format_ms(start_ms), CALL_END, format_ms(end_ms))
+                   CALL_START, text(format_ms(start_ms)), CALL_END, text(format_ms(end_ms)))
 
 
 def person_description(person_id, name, sex) -> Column:

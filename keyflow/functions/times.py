@@ -34,6 +34,22 @@ def in_year_range(ms: Column | str) -> Column:
     return ms.between(F.lit(MIN_INSTANT_MS), F.lit(MAX_INSTANT_MS))
 
 
+# The calendar repeats after 400 years.
+CYCLE_MS = 146_097 * 86_400_000
+
+
 def format_ms(ms: Column | str, pattern: str = CLOCK_FORMAT) -> Column:
-    """Format epoch milliseconds in the session zone (UTC for every job)."""
-    return F.date_format(ms_timestamp(ms), pattern)
+    """Format any epoch milliseconds in the session zone (UTC for every job).
+
+    ``pattern`` starts with the year. Years beyond 9999 are written in full, those before
+    year 1 as years of their era.
+    """
+    ms = _col(ms)
+    near = in_year_range(ms)
+    # A timestamp holds only part of the 64-bit range, so a far time is moved by whole cycles.
+    inside = ms_timestamp(F.when(near, F.lit(0)).otherwise(F.pmod(ms, F.lit(CYCLE_MS))).cast("long"))
+    cycles = F.floor((ms - ms % CYCLE_MS) / CYCLE_MS) - F.when(ms % CYCLE_MS < 0, 1).otherwise(0)
+    year = F.year(inside) + 400 * cycles
+    year = F.when(year > 0, year).otherwise(1 - year).cast("string")
+    far = F.concat(F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year), F.date_format(inside, pattern.removeprefix("yyyy")))
+    return F.when(near, F.date_format(ms_timestamp(F.when(near, ms)), pattern)).otherwise(far)

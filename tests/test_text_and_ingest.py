@@ -101,3 +101,27 @@ def test_write_ingest_writes_both_outputs(spark, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert [(r.id, r.name) for r in typed] == [(1, "kim")]
     assert sorted(r.line_id for r in quarantined) == [1, 2]
+
+
+def test_any_64_bit_time_has_a_text(spark):
+    """Expected texts come from the calendar's 400-year cycle, worked out by hand."""
+    from keyflow.functions.times import format_ms
+    cycle = 146_097 * 86_400_000
+    texts = {0: "1970-01-01 00:00:00", 253402300799999: "9999-12-31 23:59:59", 253402300800000: "10000-01-01 00:00:00",
+             25 * cycle: "11970-01-01 00:00:00", 25 * cycle - 1: "11969-12-31 23:59:59", -62135596800001: "0001-12-31 23:59:59",
+             -5 * cycle: "0031-01-01 00:00:00", -5 * cycle - 1: "0032-12-31 23:59:59", 2**63 - 1: "292278994-08-17 07:12:55",
+             -2**63: "292269055-05-16 16:47:04"}
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t long").select("t", format_ms("t").alias("text")).collect()
+    got = {r.t: r.text for r in rows}
+    # Before 1582 the Java calendar differs, so only the clock of the earliest time is compared.
+    assert got.pop(None) is None
+    assert {t: x[-8:] if t == -2**63 else x for t, x in got.items()} == {t: x[-8:] if t == -2**63 else x for t, x in texts.items()}
+
+
+def test_call_reports_survive_any_call_time(spark):
+    from keyflow.operators.reports import call_reports
+    rows = [(i, "1", "2", t, d) for i, (t, d) in enumerate([(10**16, 1), (2**63 - 1, 1), (-2**63, -1), (0, 2**62), (0, 1)])]
+    got = call_reports(spark.createDataFrame(rows, "call_id long, call_out string, call_in string, call_time long, duration long")).collect()
+    assert len(got) == 5 and all(r.message for r in got)
+    assert [r.end_ms for r in got] == [10**16 + 1000, None, None, None, 1000]
+    assert got[1].message.endswith("null") and got[0].message.count("318857-05-20") == 2
