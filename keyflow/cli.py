@@ -13,6 +13,9 @@ to ``--quarantine`` through a second query on the same source. The checkpoint
 folder keeps progress and state: stopping and starting again with the same
 folders resumes where the job left off, and each line is counted once.
 
+Jobs whose results later lines may change (counts, totals, windows, elapsed times) keep a
+table in the sink; ``python -m keyflow copy JOB --sink T --out O`` writes its current rows.
+
 ``--trigger`` is ``available-now`` (process what is there, then stop), or an
 interval such as ``5 seconds`` for a long-running job.
 """
@@ -35,34 +38,29 @@ from keyflow.sources.jdbc import read_addresses_jdbc
 from keyflow.sources.lines import land_text, landed_files, read_feed
 from keyflow.sources.tables import ADDRESSES, SCHEMAS
 from keyflow.streaming import jobs
+from keyflow.streaming.history import OrderedJob
+from keyflow.streaming.merged import MergedJob
 
 
 @dataclass(frozen=True)
 class LineJob:
     feed: str
-    build: Callable[..., DataFrame]
-    mode: str = "append"
+    build: Callable[..., DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
     needs_addresses: bool = False
-    totals_key: str | None = None     # upsert per-key totals through foreachBatch
+    table: OrderedJob | MergedJob | None = None     # keeps a table instead of adding rows
     text_column: str | None = None    # column written by a text sink
     trigger: str = "available-now"     # default trigger when none is given
 
 
+TABLE_FEEDS = {"checkpointed_key_count": "keyed", "login_violation_alert": "logins", "elapsed_since_first_lines": "arrivals",
+               "longest_call_window_lines": "calls_csv"}
+
 LINE_JOBS: dict[str, LineJob] = {
-    "word_count_space_running": LineJob("words", lambda s: jobs.word_count_running(s, " ")),
-    "word_count_comma_running": LineJob("words", lambda s: jobs.word_count_running(s, ",")),
-    "word_totals_space": LineJob("words", lambda s: jobs.word_totals(s, " "), mode="update", totals_key="word"),
-    "word_totals_comma": LineJob("words", lambda s: jobs.word_totals(s, ","), mode="update", totals_key="word"),
-    "tumbling_word_count": LineJob("words", jobs.tumbling_word_count),
-    "sliding_word_count": LineJob("words", jobs.sliding_word_count),
-    "session_word_count": LineJob("words", jobs.session_word_count),
-    "checkpointed_key_count": LineJob("keyed", jobs.keyed_running_count, totals_key="key",
-                                      trigger="5 seconds"),
-    "login_violation_alert": LineJob("logins", jobs.login_violation_alert),
-    "elapsed_since_first_lines": LineJob("arrivals", jobs.elapsed_since_first_lines),
+    **{name: LineJob(TABLE_FEEDS.get(name, "words"), table=job,
+                     trigger="5 seconds" if name == "checkpointed_key_count" else "available-now")
+       for name, job in (jobs.ORDERED_LINES | jobs.MERGED_LINES).items()},
     "cancellable_alert_lines": LineJob("people", jobs.cancellable_alert_lines),
-    "longest_call_window_lines": LineJob("calls_csv", jobs.longest_call_window_lines),
     "route_people_lines": LineJob("people", feed_jobs.route_people_lines_from, partition_by=("route",)),
     "address_lookup_lines": LineJob("people", feed_jobs.address_lookup_lines_from, needs_addresses=True),
     "call_report_file": LineJob("calls", feed_jobs.call_report_file_from, text_column="message"),
@@ -80,7 +78,8 @@ LINE_JOBS: dict[str, LineJob] = {
 @dataclass(frozen=True)
 class TableStream:
     table: str
-    build: Callable[..., DataFrame]
+    build: Callable[..., DataFrame] | None = None
+    kept: OrderedJob | MergedJob | None = None      # keeps a table instead of adding rows
     needs_addresses: bool = False
 
 
@@ -88,9 +87,9 @@ class TableStream:
 TABLE_STREAMS: dict[str, TableStream] = {
     "stream_call_report": TableStream("station_calls", jobs.call_reports),
     "stream_address_lookup": TableStream("person_events", jobs.address_lookup, needs_addresses=True),
-    "stream_login_alerts": TableStream("login_events", jobs.login_alerts),
-    "stream_elapsed_since_first": TableStream("person_events", jobs.elapsed_since_first),
-    "stream_elapsed_since_previous": TableStream("person_events", jobs.elapsed_since_previous),
+    "stream_login_alerts": TableStream("login_events", kept=jobs.LOGIN_ALERTS),
+    "stream_elapsed_since_first": TableStream("person_events", kept=jobs.ELAPSED_SINCE_FIRST),
+    "stream_elapsed_since_previous": TableStream("person_events", kept=jobs.ELAPSED_SINCE_PREVIOUS),
     "stream_cancellable_alert": TableStream(
         "person_events", lambda s: jobs.cancellable_alert(s).select("id", "fire_ms", "message")),
     "stream_cancellable_alert_live": TableStream(
@@ -114,6 +113,9 @@ def start_table_stream(spark: SparkSession, name: str, source: str, sink: str, c
     if job.needs_addresses:
         return [_start_lookup(spark, name, job.build, rows, addresses, sink, checkpoint,
                               trigger or "available-now", sink_format)]
+    if job.kept:
+        return [jobs.start(rows, sink, f"{checkpoint}/main", trigger=_trigger(trigger or "available-now"), name=name,
+                           foreach_batch=job.kept.writer(sink))]
     return [jobs.start(job.build(rows), sink, f"{checkpoint}/main", fmt=sink_format,
                        trigger=_trigger(trigger or "available-now"), name=name)]
 
@@ -157,17 +159,14 @@ def start_line_job(spark: SparkSession, name: str, source: str, sink: str, check
     lines = read_feed(spark, source, job.feed, streaming=True, max_files_per_trigger=max_files_per_trigger)
     if job.needs_addresses:
         queries.append(_start_lookup(spark, name, job.build, lines, addresses, sink, checkpoint, trigger, sink_format))
-    elif job.totals_key:
-        result = job.build(lines)
-        writer = (jobs.upsert_totals(f"{sink}/rows", f"{sink}/totals", job.totals_key)
-                  if job.mode == "append" else jobs.latest_totals(f"{sink}/totals", job.totals_key))
-        queries.append(jobs.start(result, sink, f"{checkpoint}/main", mode=job.mode,
-                                  trigger=_trigger(trigger), foreach_batch=writer, name=name))
+    elif job.table:
+        queries.append(jobs.start(lines, sink, f"{checkpoint}/main", trigger=_trigger(trigger), name=name,
+                                  foreach_batch=job.table.writer(sink)))
     else:
         result = job.build(lines)
         if job.text_column and sink_format == "text":
             result = result.select(job.text_column)
-        queries.append(jobs.start(result, sink, f"{checkpoint}/main", fmt=sink_format, mode=job.mode,
+        queries.append(jobs.start(result, sink, f"{checkpoint}/main", fmt=sink_format,
                                   trigger=_trigger(trigger), partition_by=list(job.partition_by) or None,
                                   name=name))
     if quarantine and job.feed in ingest.FEED_RULES:
@@ -177,6 +176,13 @@ def start_line_job(spark: SparkSession, name: str, source: str, sink: str, check
     return queries
 
 
+def read_result(spark: SparkSession, name: str, sink: str) -> DataFrame:
+    """The rows that stream job ``name`` has written to ``sink`` so far."""
+    use_utc(spark)
+    job = LINE_JOBS[name].table if name in LINE_JOBS else TABLE_STREAMS[name].kept
+    return job.read(spark, sink) if job else spark.read.parquet(sink)
+
+
 @dataclass(frozen=True)
 class TableJob:
     build: Callable[[SparkSession, str], DataFrame]
@@ -257,12 +263,21 @@ def main(argv: list[str] | None = None) -> None:
     batch.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "overwrite"],
                        help="what to do when the output exists")
     batch.add_argument("--master")
+    copy = commands.add_parser("copy", help="write a stream job's current result as one plain table")
+    copy.add_argument("job", choices=sorted([*LINE_JOBS, *TABLE_STREAMS]))
+    copy.add_argument("--sink", required=True, help="the job's sink")
+    copy.add_argument("--out", required=True)
+    copy.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    copy.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"keyflow-{args.job}")
     if args.command == "batch":
         use_utc(spark)
         run_table_job(spark, args.job, args.data, args.out, args.format, args.mode, args.quarantine)
         return
+    if args.command == "copy":
+        read_result(spark, args.job, args.sink).write.format(args.format).save(args.out)
+        return
     if args.job in TABLE_STREAMS:
         queries = start_table_stream(spark, args.job, args.source, args.sink, args.checkpoint,
                                      args.addresses, args.trigger, args.max_files_per_trigger,

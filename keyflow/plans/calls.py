@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from keyflow.functions.times import epoch_ms
 from keyflow.operators import lateness, reports, routing, timers, windows
 from keyflow.operators.intervals import since_previous
+from keyflow.operators.overlaps import interval_end, overlap_counts, peak_overlap
+from keyflow.operators.quantiles import exact_quantile
 from keyflow.operators.sequence import sessions
 from keyflow.session import use_utc
 from keyflow.sources.tables import read_calls
@@ -175,3 +177,35 @@ def late_call_rows_from(calls: DataFrame, size_ms: int = LONGEST_WINDOW_MS,
 def late_call_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the calls the 3 s watermark window job drops as too late."""
     return late_call_rows_from(read_calls(spark, data_dir))
+
+
+def _lasting_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each call that takes time, once, with its ``end``."""
+    calls = read_calls(spark, data_dir).where("duration > 0").select("call_id", *columns, "call_time", "duration").distinct()
+    return calls.withColumn("end", interval_end("call_time", "duration"))
+
+
+def station_peak_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most calls each station carried at the same time, and when that first was so."""
+    peaks = peak_overlap(_lasting_calls(spark, data_dir, "sid"), "sid", "call_time", "end")
+    return peaks.select("sid", F.col("peak").alias("peak_calls"), F.col("peak_at").alias("peak_ms"))
+
+
+def cloned_number_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls during which the same number also calls at another station, a sign of a cloned number."""
+    calls = _lasting_calls(spark, data_dir, "call_out", "sid")
+    anywhere = overlap_counts(calls, ["call_out"], "call_id", "call_time", "end", "anywhere")
+    here = overlap_counts(calls, ["call_out", "sid"], "call_id", "call_time", "end", "here")
+    clashes = anywhere.join(here, "call_id").withColumn("n_clashes", F.col("anywhere") - F.col("here")).where("n_clashes > 0")
+    return calls.join(clashes, "call_id").select("call_id", "call_out", "sid", "call_time", "n_clashes")
+
+
+def station_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's calls arrive behind the newest call seen from any station."""
+    calls = read_calls(spark, data_dir).select("call_id", "sid", "call_time", "received_at").distinct()
+    seen = lateness.watermark_before(calls, "call_time", epoch_ms("received_at"), [F.col("received_at"), F.col("call_id")], 0, name="newest")
+    lags = seen.select("sid", (F.greatest("newest", "call_time") - F.col("call_time")).alias("lag"))
+    late = F.count_if(F.col("lag") > WATERMARK_DELAY_MS)
+    profile = lags.groupBy("sid").agg(F.count(F.lit(1)).alias("n_calls"), late.alias("n_late"), F.max("lag").alias("max_lag_ms"))
+    return profile.join(exact_quantile(lags, "sid", "lag", 99, "p99_lag_ms"), "sid").select(
+        "sid", "n_calls", "n_late", "p99_lag_ms", "max_lag_ms")

@@ -254,15 +254,26 @@ def elapsed_since_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return elapsed_since_first_lines_from(_feed(spark, data_dir, "arrivals"))
 
 
-def longest_call_window_lines_from(lines: DataFrame) -> DataFrame:
+#: The winner of a window is the longest call; ties go to the latest arrival.
+LINE_RANK = ("duration", "received_at", "line_id")
+
+
+def longest_line_per_window(lines: DataFrame) -> DataFrame:
+    """The longest call of each station and window."""
     calls = ingest.parse_feed(_only(lines, "calls_csv"), "calls_csv", keep=("received_at",))
-    best = windows.longest_per_window(
-        calls, "sid", "call_time", call_jobs.LONGEST_WINDOW_MS, call_jobs.LONGEST_SLIDE_MS,
-        ("duration", "received_at", "line_id"), ("call_out", "call_in", "call_type", "call_time"))
+    return windows.longest_per_window(calls, "sid", "call_time", call_jobs.LONGEST_WINDOW_MS, call_jobs.LONGEST_SLIDE_MS,
+                                      LINE_RANK, ("call_out", "call_in", "call_type", "call_time"))
+
+
+def line_window_report(best: DataFrame) -> DataFrame:
     return windows.window_report(best).select(
         "sid", "window_start", "window_end", "line_id", "call_time", "duration", "message")
 
 
+def longest_call_window_lines_from(lines: DataFrame) -> DataFrame:
+    return line_window_report(longest_line_per_window(lines))
+
+
 def longest_call_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest call per station and 10 s window sliding every 5 s, from the comma call feed."""
     use_utc(spark)

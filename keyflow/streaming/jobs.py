@@ -2,28 +2,32 @@
 
 Stateless jobs reuse the batch transforms unchanged. Windowed jobs put a
 watermark on the event-time column and run in append mode, so each window is
-emitted once, when it closes, and its state is then dropped. Keyed counters
-and timers keep their state with :mod:`keyflow.streaming.state`. Every job
-writes through a checkpointed sink: file sinks record committed micro-batches
-in their own log, so a restart neither loses nor repeats output.
+emitted once, when it closes, and its state is then dropped. Timers keep their
+state with :mod:`keyflow.streaming.state`. Jobs whose results later rows may
+change keep a table: :mod:`keyflow.streaming.history` for what depends on the order of
+events, :mod:`keyflow.streaming.merged` for totals and windows that no line is too late for.
+Every job runs on a checkpoint, and a restart neither loses nor repeats output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions import messages
 from keyflow.functions.times import epoch_ms, in_year_range, ms_timestamp
-from keyflow.operators import counts, ingest, timers, windows
+from keyflow.operators import counts, ingest, timers
+from keyflow.operators.sequence import sessions
 from keyflow.plans import calls as call_jobs
 from keyflow.plans import feeds as feed_jobs
 from keyflow.plans import people as people_jobs
 from keyflow.sources.batches import write_batch
 from keyflow.streaming import state
+from keyflow.streaming.history import OrderedJob
+from keyflow.streaming.merged import MergedJob, by_key, by_time, largest, summed
 
 CALL_WATERMARK = "3 seconds"
 ALERT_LATENESS = "10 seconds"
@@ -50,32 +54,27 @@ def address_lookup(people: DataFrame, addresses: DataFrame) -> DataFrame:
     return people_jobs.address_lookup_from(people, addresses)
 
 
-def login_alerts(logins: DataFrame, seq: str = "login_id", threshold: int = 3) -> DataFrame:
-    """Violation alerts with per-account counts kept in state."""
-    counted = state.running_counts(logins.select(seq, "state", "received_at"), "state",
-                                   ["received_at", seq])
-    return counts.threshold_alerts(counted, "state", threshold).select(seq, "state", "n", "message")
+def _alerts(seq: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda events: counts.threshold_alerts(events, "state").select(seq, "state", "n", "message")
 
 
-def elapsed_since_first(people: DataFrame, seq: str = "event_id", name: str = "name",
-                        time_ms: str | None = None) -> DataFrame:
-    """For every later event of a name, ms since its first event (first kept in state)."""
-    timed = people if time_ms else people.withColumn("t", epoch_ms("received_at"))
-    time_ms = time_ms or "t"
-    later = state.after_first(timed.select(seq, name, "received_at", time_ms), name,
-                              ["received_at", seq], time_ms, "first_ms")
-    return later.select(seq, name, (F.col(time_ms) - F.col("first_ms")).alias("elapsed_ms"),
-                        messages.elapsed_label(messages.ELAPSED_BEFORE, "first_ms").alias("before"),
-                        messages.elapsed_label(messages.ELAPSED_AFTER, time_ms).alias("after"))
+def _elapsed(seq: str, since: str) -> Callable[[DataFrame], DataFrame]:
+    """For every event after a name's first, the ms from time ``since`` to its own."""
+    return lambda events: events.where("n > 1").select(
+        seq, "name", (F.col("t") - F.col(since)).alias("elapsed_ms"),
+        messages.elapsed_label(messages.ELAPSED_BEFORE, since).alias("before"),
+        messages.elapsed_label(messages.ELAPSED_AFTER, "t").alias("after"))
 
 
-def elapsed_since_previous(people: DataFrame, seq: str = "event_id") -> DataFrame:
-    """For every later event of a name, ms since its previous event (latest time kept in state)."""
-    timed = people.withColumn("t", epoch_ms("received_at")).select(seq, "name", "received_at", "t")
-    later = state.after_previous(timed, "name", ["received_at", seq], "t", "prev_ms")
-    return later.select(seq, "name", (F.col("t") - F.col("prev_ms")).alias("elapsed_ms"),
-                        messages.elapsed_label(messages.ELAPSED_BEFORE, "prev_ms").alias("before"),
-                        messages.elapsed_label(messages.ELAPSED_AFTER, "t").alias("after"))
+def _columns(*names: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.select(*names)
+
+
+#: Violation alerts: every account's 4th and later login in order of arrival.
+LOGIN_ALERTS = OrderedJob("state", ("received_at", "login_id"), _columns("login_id", "state", "received_at"), _alerts("login_id"))
+_PEOPLE = ("name", ("received_at", "event_id"), _columns("event_id", "name", "received_at"))
+ELAPSED_SINCE_FIRST = OrderedJob(*_PEOPLE, _elapsed("event_id", "first_ms"))
+ELAPSED_SINCE_PREVIOUS = OrderedJob(*_PEOPLE, _elapsed("event_id", "prev_ms"))
 
 
 def cancellable_alert(people: DataFrame, seq: str = "event_id", delay_ms: int = 5_000,
@@ -142,53 +141,47 @@ def station_call_counts(calls: DataFrame, delay: str = CALL_WATERMARK) -> DataFr
 
 # ---- line feeds ----------------------------------------------------------------
 
-def _arrival_ts(df: DataFrame, delay: str) -> DataFrame:
-    return _watermarked(df.withColumn("t", epoch_ms("received_at")), "t", delay)
-
-
-def word_count_running(lines: DataFrame, delimiter: str) -> DataFrame:
-    tokens = feed_jobs.word_tokens(lines, delimiter)
-    counted = state.running_counts(tokens, "word", ["received_at", "line_id", "pos"])
-    return counted.select("line_id", "pos", "word", "n")
-
-
-def word_totals(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Running totals per word; run in update mode to upsert changed words."""
-    return feed_jobs.word_totals_from(lines, delimiter)
-
+def _running_words(delimiter: str) -> OrderedJob:
+    return OrderedJob("word", ("received_at", "line_id", "pos"), lambda lines: feed_jobs.word_tokens(lines, delimiter),
+                      _columns("line_id", "pos", "word", "n"))
 
-def tumbling_word_count(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.SPACE, keep=("ts",))
-    return windows.windowed_counts(timed, ["word"], "ts", feed_jobs.TUMBLING_MS)
 
+def _line_rows(feed: str, *names: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda lines: ingest.parse_feed(lines, feed, keep=("received_at",)).select("line_id", *names, "received_at")
 
-def sliding_word_count(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.SPACE, keep=("ts",))
-    return windows.windowed_counts(timed, ["word"], "ts", feed_jobs.SLIDING_MS, feed_jobs.SLIDE_MS)
 
+def _arrival_counts(lines: DataFrame) -> DataFrame:
+    words = feed_jobs.timed_words(lines, feed_jobs.COMMA)
+    return words.groupBy("word", "t").agg(F.count(F.lit(1)).alias("n"))
 
-def session_word_count(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Per-word sessions with a 3 s gap; each is emitted once, when it closes."""
-    timed = feed_jobs.word_tokens(_arrival_ts(lines, delay), feed_jobs.COMMA, keep=("ts",))
-    grouped = timed.groupBy("word", F.session_window("ts", f"{feed_jobs.SESSION_GAP_MS} milliseconds")
-                            .alias("session")).agg(F.count(F.lit(1)).alias("n"))
-    return grouped.select("word", epoch_ms("session.start").alias("session_start"),
-                          epoch_ms("session.end").alias("session_end"), "n")
 
+def _sessions(counted: DataFrame) -> DataFrame:
+    found = sessions(counted, ["word"], "t", feed_jobs.SESSION_GAP_MS, weight="n")
+    return found.select("word", "session_start", "session_end", "n")
 
-def keyed_running_count(lines: DataFrame) -> DataFrame:
-    keyed = ingest.parse_feed(lines, "keyed", keep=("received_at",))
-    return state.running_counts(keyed, "key", ["received_at", "line_id"]).select("line_id", "key", "n")
 
+_WINDOW = ("window_start", "window_end")
+_BY_LINE = ("received_at", "line_id")
 
-def login_violation_alert(lines: DataFrame) -> DataFrame:
-    logins = ingest.parse_feed(lines, "logins", keep=("received_at",))
-    return login_alerts(logins, seq="line_id")
-
-
-def elapsed_since_first_lines(lines: DataFrame) -> DataFrame:
-    arrivals = ingest.parse_feed(lines, "arrivals", keep=("received_at",))
-    return elapsed_since_first(arrivals, seq="line_id", time_ms="arrival_ms")
+#: Jobs over line feeds whose rows depend on all earlier lines of a key.
+ORDERED_LINES = {
+    "word_count_space_running": _running_words(feed_jobs.SPACE),
+    "word_count_comma_running": _running_words(feed_jobs.COMMA),
+    "checkpointed_key_count": OrderedJob("key", _BY_LINE, _line_rows("keyed", "key"), _columns("line_id", "key", "n")),
+    "login_violation_alert": OrderedJob("state", _BY_LINE, _line_rows("logins", "state"), _alerts("line_id")),
+    "elapsed_since_first_lines": OrderedJob("name", _BY_LINE, _line_rows("arrivals", "name"), _elapsed("line_id", "first_ms")),
+}
+#: Jobs over line feeds that keep one row per word, window or session.
+MERGED_LINES = {
+    "word_totals_space": MergedJob(lambda s: feed_jobs.word_totals_from(s, feed_jobs.SPACE), summed(["word"]), lambda: by_key("word")),
+    "word_totals_comma": MergedJob(lambda s: feed_jobs.word_totals_from(s, feed_jobs.COMMA), summed(["word"]), lambda: by_key("word")),
+    "tumbling_word_count": MergedJob(feed_jobs.tumbling_word_count_from, summed(["word", *_WINDOW]), lambda: by_time("window_start")),
+    "sliding_word_count": MergedJob(feed_jobs.sliding_word_count_from, summed(["word", *_WINDOW]), lambda: by_time("window_start")),
+    "session_word_count": MergedJob(_arrival_counts, summed(["word", "t"]), lambda: by_time("t"), _sessions),
+    "longest_call_window_lines": MergedJob(
+        feed_jobs.longest_line_per_window, largest(["sid", *_WINDOW], feed_jobs.LINE_RANK), lambda: by_time("window_start"),
+        feed_jobs.line_window_report),
+}
 
 
 def cancellable_alert_lines(lines: DataFrame, lateness: str = ALERT_LATENESS) -> DataFrame:
@@ -196,16 +189,6 @@ def cancellable_alert_lines(lines: DataFrame, lateness: str = ALERT_LATENESS) ->
     return cancellable_alert(people, seq="line_id", lateness=lateness).select("id", "fire_ms", "message")
 
 
-def longest_call_window_lines(lines: DataFrame, delay: str = CALL_WATERMARK) -> DataFrame:
-    calls = ingest.parse_feed(lines, "calls_csv", keep=("received_at",))
-    timed = _watermarked(calls, "call_time", delay)
-    best = windows.longest_per_window(
-        timed, "sid", "ts", call_jobs.LONGEST_WINDOW_MS, call_jobs.LONGEST_SLIDE_MS,
-        ("duration", "received_at", "line_id"), ("call_out", "call_in", "call_type", "call_time"))
-    return windows.window_report(best).select(
-        "sid", "window_start", "window_end", "line_id", "call_time", "duration", "message")
-
-
 # ---- running -------------------------------------------------------------------
 
 def start(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", mode: str = "append",
@@ -245,26 +228,6 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def upsert_totals(rows_path: str, totals_path: str, key: str, n: str = "n"):
-    """A ``foreachBatch`` writer for running counts: rows plus per-key totals.
-
-    Each micro-batch writes its rows, and the latest total of every key it touched,
-    to a folder named after the batch id; a retried one changes nothing. The
-    current total of a key is the one of its newest batch (:func:`current_totals`).
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, rows_path, batch_id)
-        write_batch(batch.groupBy(key).agg(F.max(n).alias(n)), totals_path, batch_id)
-    return write
-
-
-def latest_totals(totals_path: str, key: str, n: str = "n"):
-    """A ``foreachBatch`` writer for update-mode totals, one folder per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(key, n), totals_path, batch_id)
-    return write
-
-
 def looked_up(build: Callable[[DataFrame, DataFrame], DataFrame], addresses: Callable[[], DataFrame], sink: str,
               fmt: str = "parquet"):
     """A ``foreachBatch`` writer that looks up each micro-batch in the address table as it is then.
@@ -274,14 +237,3 @@ def looked_up(build: Callable[[DataFrame, DataFrame], DataFrame], addresses: Cal
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(build(batch, addresses()), sink, batch_id, fmt)
     return write
-
-
-def current_rows(spark: SparkSession, rows_path: str, row_key: str = "line_id") -> DataFrame:
-    """Rows written by :func:`upsert_totals`, each once."""
-    return spark.read.parquet(rows_path).drop("batch").dropDuplicates([row_key])
-
-
-def current_totals(spark: SparkSession, totals_path: str, key: str, n: str = "n") -> DataFrame:
-    """The latest total per key from :func:`upsert_totals` or :func:`latest_totals` output."""
-    totals = spark.read.parquet(totals_path)
-    return totals.groupBy(key).agg(F.max_by(n, "batch").alias(n))

@@ -1,17 +1,13 @@
 """Per-key state for streams, kept by Spark's state store between micro-batches.
 
 Each function takes a streaming frame and returns one. The state of a key is
-small (a count, a first time, a set of pending deadlines); it is checkpointed
-with the query and restored after a restart, so counts and timers carry
-across micro-batches and stops. Within a micro-batch a key's rows are sorted
-by the given order before they are folded into the state; rows of a key are
-expected to arrive in that order across micro-batches (arrival-order streams).
+small (a flag, a set of pending deadlines); it is checkpointed with the query and
+restored after a restart, so timers carry across micro-batches and stops. Within a
+micro-batch a key's rows are sorted before they are folded into the state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,77 +22,6 @@ def _rows(pdfs) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
-def running_counts(df: DataFrame, key: str, order: Sequence[str], name: str = "n") -> DataFrame:
-    """Add ``name`` = the key's count so far, carried across micro-batches."""
-    schema = StructType(df.schema.fields + [StructField(name, LongType())])
-    order = list(order)
-
-    def count(_key, pdfs, state):
-        rows = _rows(pdfs)
-        if rows.empty:
-            return
-        seen = state.get[0] if state.exists else 0
-        rows = rows.sort_values(order, kind="stable")
-        rows[name] = np.arange(seen + 1, seen + len(rows) + 1, dtype="int64")
-        state.update((seen + len(rows),))
-        yield rows
-
-    return df.groupBy(key).applyInPandasWithState(
-        count, schema, "seen long", "append", GroupStateTimeout.NoTimeout)
-
-
-def after_first(df: DataFrame, key: str, order: Sequence[str], time_ms: str,
-                name: str = "first_ms") -> DataFrame:
-    """Rows after each key's first, with ``name`` = the first row's time.
-
-    The first row is kept in state and never replaced.
-    """
-    schema = StructType(df.schema.fields + [StructField(name, LongType())])
-    order = list(order)
-
-    def later(_key, pdfs, state):
-        rows = _rows(pdfs)
-        if rows.empty:
-            return
-        rows = rows.sort_values(order, kind="stable")
-        if state.exists:
-            first = state.get[0]
-        else:
-            first = int(rows[time_ms].iloc[0])
-            state.update((first,))
-            rows = rows.iloc[1:]
-        if len(rows):
-            yield rows.assign(**{name: np.int64(first)})
-
-    return df.groupBy(key).applyInPandasWithState(
-        later, schema, "first_ms long", "append", GroupStateTimeout.NoTimeout)
-
-
-def after_previous(df: DataFrame, key: str, order: Sequence[str], time_ms: str,
-                   name: str = "prev_ms") -> DataFrame:
-    """Rows after each key's first, with ``name`` = the time of the row before.
-
-    Only the latest time is kept in state.
-    """
-    schema = StructType(df.schema.fields + [StructField(name, LongType())])
-    order = list(order)
-
-    def later(_key, pdfs, state):
-        rows = _rows(pdfs)
-        if rows.empty:
-            return
-        rows = rows.sort_values(order, kind="stable")
-        times = rows[time_ms].to_numpy("int64")
-        known = [state.get[0]] if state.exists else []
-        state.update((int(times[-1]),))
-        rows = rows.iloc[1 - len(known):]
-        if len(rows):
-            yield rows.assign(**{name: np.array([*known, *times[:-1]], "int64")})
-
-    return df.groupBy(key).applyInPandasWithState(
-        later, schema, "latest_ms long", "append", GroupStateTimeout.NoTimeout)
-
-
 def sent_once(df: DataFrame, key: str, time_ms: str) -> DataFrame:
     """Each distinct ``key, time_ms`` once, when the watermark has passed its time.
 

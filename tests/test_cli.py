@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from keyflow.cli import LINE_JOBS, start_line_job
+from keyflow.cli import LINE_JOBS, read_result, start_line_job
 from keyflow.plans import feeds as feed_jobs
 from keyflow.sources.lines import read_text_lines
 from keyflow.sources.tables import RAW_LINES
-from keyflow.streaming import jobs
+from keyflow.streaming import history, jobs
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -36,9 +36,9 @@ def test_keyed_count_resumes_and_counts_each_line_once(spark, tmp_path):
     run(spark, "checkpointed_key_count", src, sink, cp, quarantine=bad)
     land(spark, src, second)
     run(spark, "checkpointed_key_count", src, sink, cp, quarantine=bad)
-    got = sorted((r.line_id, r.key, r.n) for r in jobs.current_rows(spark, f"{sink}/rows").collect())
+    got = sorted((r.line_id, r.key, r.n) for r in read_result(spark, "checkpointed_key_count", sink).collect())
     assert got == [(0, "a", 1), (1, "b", 1), (2, "a", 2), (4, "a", 3), (10, "b", 2), (11, "a", 4)]
-    totals = {r.key: r.n for r in jobs.current_totals(spark, f"{sink}/totals", "key").collect()}
+    totals = {r.key: r.n for r in history.keys(spark, sink).collect()}
     assert totals == {"a": 4, "b": 2}
     assert sorted(r.line_id for r in spark.read.parquet(bad).collect()) == [3, 12]
 
@@ -49,7 +49,7 @@ def test_login_violation_job_matches_batch(spark, tmp_path):
     land(spark, src, rows[:4])
     land(spark, src, rows[4:])
     run(spark, "login_violation_alert", src, sink, cp)
-    got = sorted((r.line_id, r.state, r.n) for r in spark.read.parquet(sink).collect())
+    got = sorted((r.line_id, r.state, r.n) for r in read_result(spark, "login_violation_alert", sink).collect())
     want = sorted((r.line_id, r.state, r.n) for r in
                   feed_jobs.login_violation_alert_from(spark.createDataFrame(rows, RAW_LINES)).collect())
     assert got == want == [(3, "jack", 4), (4, "jack", 5)]
@@ -81,7 +81,7 @@ def test_text_lines_are_numbered_in_order_and_counted_once(spark, tmp_path):
         (tmp_path / "in" / f"{i}.txt").write_text("\n".join(part) + "\n", encoding="utf-8")
         run(spark, "word_count_space_running", src, sink, cp, fmt="text")
     run(spark, "word_count_space_running", src, sink, cp, fmt="text")   # nothing new: no repeats
-    got = [(r.word, r.n) for r in spark.read.parquet(sink).orderBy("line_id", "pos").collect()]
+    got = [(r.word, r.n) for r in read_result(spark, "word_count_space_running", sink).orderBy("line_id", "pos").collect()]
     rows = lines("words", sum(texts, []), 0)
     want = feed_jobs.word_count_running_from(spark.createDataFrame(rows, RAW_LINES), " ").orderBy("line_id", "pos")
     assert got == [(r.word, r.n) for r in want.collect()]
@@ -102,15 +102,6 @@ def test_text_files_split_into_blocks_keep_the_order_of_lines(spark, tmp_path):
     assert {r.line_id for r in got} == set(range(9000))
 
 
-def test_a_repeated_batch_changes_nothing(spark, tmp_path):
-    rows, totals = str(tmp_path / "rows"), str(tmp_path / "totals")
-    write = jobs.upsert_totals(rows, totals, "key")
-    batch = spark.createDataFrame([(1, "a", 1), (2, "a", 2)], "line_id long, key string, n long")
-    write(batch, 0)
-    write(batch, 0)
-    assert spark.read.parquet(rows).count() == 2 and spark.read.parquet(totals).count() == 1
-
-
 def test_lookup_finds_an_address_added_while_the_job_runs(spark, tmp_path):
     src, sink, cp, dim = (str(tmp_path / p) for p in ("in", "out", "cp", "dim"))
     address = "id long, address string"
@@ -133,7 +124,7 @@ def test_word_totals_job_upserts_changed_words(spark, tmp_path):
     run(spark, "word_totals_space", src, sink, cp)
     land(spark, src, lines("words", ["b lo", ""], 10))
     run(spark, "word_totals_space", src, sink, cp)
-    totals = {r.word: r.n for r in jobs.current_totals(spark, f"{sink}/totals", "word").collect()}
+    totals = {r.word: r.n for r in read_result(spark, "word_totals_space", sink).collect()}
     assert totals == {"lo": 3, "a": 1, "b": 1, "": 1}
 
 
@@ -168,7 +159,7 @@ def test_window_and_session_jobs_emit_closed_windows_like_batch(spark, tmp_path)
         for step in (rows[:3], rows[3:], closing, closing):
             land(spark, src, step)
             run(spark, name, src, sink, cp)
-        got = spark.read.parquet(sink).where(F.col("word") != "zz_end")
+        got = read_result(spark, name, sink).where(F.col("word") != "zz_end")
         if batch_job is None:
             from keyflow.operators.sequence import sessions
             tokens = feed_jobs.timed_words(spark.createDataFrame(rows, RAW_LINES), feed_jobs.COMMA)
@@ -227,7 +218,7 @@ def test_feed_stream_equals_its_batch_form(spark, tmp_path, name):
     for step in steps:
         step.write.mode("append").parquet(src)
         run(spark, name, src, sink, cp, addresses=dim_path)
-    got = spark.read.parquet(sink)
+    got = read_result(spark, name, sink)
     if "line_id" in got.columns:
         got = got.where(F.col("line_id") != -1)
     for col in ("sid", "word"):
@@ -252,6 +243,6 @@ def test_table_stream_job_resumes_on_its_checkpoint(spark, tmp_path):
         part.write.mode("append").parquet(src)
         for query in start_table_stream(spark, "stream_login_alerts", src, sink, cp):
             jobs.run_to_end(query, 180)
-    got, want = spark.read.parquet(sink), login_jobs.login_alerts(spark, data)
+    got, want = read_result(spark, "stream_login_alerts", sink), login_jobs.login_alerts(spark, data)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert "stream_delayed_ok_notification" in TABLE_STREAMS

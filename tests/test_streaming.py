@@ -34,6 +34,11 @@ def run(df, out, checkpoint, **kw):
     jobs.run_to_end(query, 180)
 
 
+def keep(job, stream, path, checkpoint):
+    """Run a job that keeps a table."""
+    run(stream, path, checkpoint, foreach_batch=job.writer(path))
+
+
 def same(a, b):
     cols = b.columns
     return a.select(*cols).exceptAll(b).count() == 0 and b.exceptAll(a.select(*cols)).count() == 0
@@ -45,11 +50,11 @@ def test_login_alerts_survive_a_restart(spark, tmp_path):
     rows.append((99, 1, "jack", "ll", at(13500)))
     rows.append((99, 1, "jack", "ll", at(13500)))   # an exact repeat
     land(spark, [rows[:5], rows[5:9]], LOGIN_EVENTS, folder)
-    run(jobs.login_alerts(source(spark, LOGIN_EVENTS, folder)), out, cp)
-    first = spark.read.parquet(out).count()
+    keep(jobs.LOGIN_ALERTS, source(spark, LOGIN_EVENTS, folder), out, cp)
+    first = jobs.LOGIN_ALERTS.read(spark, out).count()
     land(spark, [rows[9:]], LOGIN_EVENTS, folder)
-    run(jobs.login_alerts(source(spark, LOGIN_EVENTS, folder)), out, cp)
-    streamed = spark.read.parquet(out)
+    keep(jobs.LOGIN_ALERTS, source(spark, LOGIN_EVENTS, folder), out, cp)
+    streamed = jobs.LOGIN_ALERTS.read(spark, out)
     batch = login_jobs.login_alerts_from(spark.createDataFrame(rows, LOGIN_EVENTS))
     assert first > 0 and same(streamed, batch)
 
@@ -80,8 +85,8 @@ def test_elapsed_since_first_keeps_the_first_across_batches(spark, tmp_path):
     rows = [(1, 1, "kim", "man", at(0)), (2, 1, "kim ", "man", at(10)), (3, 2, "kim", "x", at(2000)),
             (3, 2, "kim", "x", at(2000)), (4, 2, "kim", None, at(7000))]
     land(spark, [rows[:2], rows[2:4], rows[4:]], PERSON_EVENTS, folder)
-    run(jobs.elapsed_since_first(source(spark, PERSON_EVENTS, folder)), out, cp)
-    got = sorted((r.event_id, r.name, r.elapsed_ms) for r in spark.read.parquet(out).collect())
+    keep(jobs.ELAPSED_SINCE_FIRST, source(spark, PERSON_EVENTS, folder), out, cp)
+    got = sorted((r.event_id, r.name, r.elapsed_ms) for r in jobs.ELAPSED_SINCE_FIRST.read(spark, out).collect())
     assert got == [(3, "kim", 2000), (3, "kim", 2000), (4, "kim", 7000)]
 
 
@@ -186,8 +191,8 @@ def test_elapsed_since_previous_carries_the_latest_time(spark, tmp_path):
     rows = [(1, 1, "kim", "man", at(0)), (2, 1, "lee", "man", at(10)), (3, 2, "kim", "x", at(2000)),
             (3, 2, "kim", "x", at(2000)), (4, 2, "kim", None, at(7000))]
     land(spark, [rows[:2], rows[2:4], rows[4:]], PERSON_EVENTS, folder)
-    run(jobs.elapsed_since_previous(source(spark, PERSON_EVENTS, folder)), out, cp)
-    got = sorted((r.event_id, r.name, r.elapsed_ms) for r in spark.read.parquet(out).collect())
+    keep(jobs.ELAPSED_SINCE_PREVIOUS, source(spark, PERSON_EVENTS, folder), out, cp)
+    got = sorted((r.event_id, r.name, r.elapsed_ms) for r in jobs.ELAPSED_SINCE_PREVIOUS.read(spark, out).collect())
     assert got == [(3, "kim", 0), (3, "kim", 2000), (4, "kim", 5000)]
 
 
