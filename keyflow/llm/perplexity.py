@@ -1,6 +1,6 @@
 """Quality rules: repetition and length checks, then bands of n-gram perplexity.
 
-Spark counts the 5-grams of characters of all different texts and makes a modified
+Spark counts the 4-grams of characters of all different texts and makes a modified
 Kneser-Ney model of them: a table that grows with the corpus and stays in the shared
 folder. Documents are dealt into blocks; a block gets the part of the table that its
 own texts need. A text is kept if its mean surprise lies inside the band of its
@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from keyflow.llm.arrays import flat_texts, mixed, slices, sums, windows
 from keyflow.llm.storage import stored, stored_by
 
-ORDER = 5
+ORDER = 4
+#: The arrays of a part take about 50 times its text.
+TEXT_PART = 1 << 20
 #: Characters that Unicode assigns, about: each is possible, seen or not.
 CHARACTERS = 150_000
 BLOCK_BYTES = 16 << 20
 MICRO = 1_000_000
 #: Quartiles that lie closer together, as those of one text or of near copies do, say
 #: nothing about other texts: a band is made as if they were this far apart.
-LEAST_SPREAD = 0.1
+LEAST_SPREAD = 0.03
 WHITE = np.isin(np.arange(256), [*range(9, 14), 32])
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
@@ -58,7 +60,7 @@ PLACES = [f"c{k}" for k in range(1, ORDER + 1)]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
+    for part in slices(batches, most=TEXT_PART):
         values, bounds = _characters(*flat_texts(part["text"]))
         hashes, inside = _grams(values, bounds)
         places = np.flatnonzero(inside)
@@ -100,7 +102,7 @@ def kneser_ney(grams: DataFrame, places: list[str], characters: int = CHARACTERS
 
 def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different n-grams of each block, whose rows come together."""
-    for part in slices(batches):
+    for part in slices(batches, most=TEXT_PART):
         blocks = part["block"].to_numpy()
         edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
         for a, b in zip(edges, edges[1:]):
@@ -132,7 +134,7 @@ def _score(texts: pa.Table, costs: pa.Table) -> pa.Table:
     order = np.argsort(grams)
     grams, cost = grams[order], cost[order]
     done = []
-    for part in slices(texts.to_batches()):
+    for part in slices(texts.to_batches(), most=TEXT_PART):
         data, bounds = flat_texts(part["text"])
         values, ends = _characters(data, bounds)
         hashes, inside = _grams(values, ends)
@@ -164,7 +166,9 @@ EMPTY = pa.schema([(x.split()[0], {"long": pa.int64(), "string": pa.string(), "d
 
 
 def _scores(docs: DataFrame) -> DataFrame:
-    counts = (docs.select("text").distinct().mapInArrow(_count_grams, f"gram long, {' int, '.join(PLACES)} int, n long")
+    # One document of each different text, found by hash, so that no text moves.
+    first = docs.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    counts = (docs.select("doc_id", "text").join(first, "doc_id", "left_semi").select("text").mapInArrow(_count_grams, f"gram long, {' int, '.join(PLACES)} int, n long")
               .groupBy("gram", *PLACES).agg(F.sum("n").alias("n")))
     model = kneser_ney(stored(counts, "grams"), PLACES)
     costs = model.select("gram", F.round(-MICRO * F.log("others")).cast("long").alias("cost"))
@@ -184,7 +188,7 @@ def quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     """Judge every document of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     Returns the counts of words, word characters, symbols, repeated lines and words in
-    repeated 3-word windows; ``surprise`` (log of the perplexity, null under five
+    repeated 3-word windows; ``surprise`` (log of the perplexity, null under four
     characters) with the language's ``low`` and ``high``; ``base_failed`` (fewer than
     ``least_words`` words, or over ``most_repeated`` percent repeated) and ``kept``. A
     band reaches ``fence`` interquartile ranges beyond the quartiles of the language's
