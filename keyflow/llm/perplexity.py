@@ -2,13 +2,14 @@
 
 Spark counts the 4-grams of characters of all different texts and makes a modified
 Kneser-Ney model of them: a table that grows with the corpus and stays in the shared
-folder. Documents are dealt into blocks; a block gets the part of the table that its
+folder. Documents are packed into blocks; a block gets the part of the table that its
 own texts need. A text is kept if its mean surprise lies inside the band of its
 language; the bands are fences around the quartiles of the language's different texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.arrays import flat_texts, mixed, slices, sums, windows
-from keyflow.llm.storage import stored, stored_by
+from keyflow.llm.storage import stored
 
 ORDER = 4
 #: The arrays of a part take about 50 times its text.
@@ -100,15 +101,33 @@ def kneser_ney(grams: DataFrame, places: list[str], characters: int = CHARACTERS
                        F.when(total > 1, others).otherwise(low).alias("others"))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents, compressed as a whole, each named by a hash of its content."""
+    for part in slices(batches, most=BLOCK_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            for rows in slices([part], most=TEXT_PART):
+                writer.write_batch(rows)
+        packed = sink.getvalue().to_pybytes()
+        name = int.from_bytes(hashlib.blake2b(packed, digest_size=8).digest(), "little", signed=True)
+        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([packed], pa.binary())], ["block", "docs"])
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array) -> Iterator[pa.RecordBatch]:
+    """The documents of packed blocks, about a megabyte of text at a time."""
+    for packed in column:
+        yield from pa.ipc.open_stream(packed.as_buffer())
+
+
 def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different n-grams of each block, whose rows come together."""
-    for part in slices(batches, most=TEXT_PART):
-        blocks = part["block"].to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-        for a, b in zip(edges, edges[1:]):
-            hashes, inside = _grams(*_characters(*flat_texts(part["text"].slice(a, b - a))))
-            found = np.unique(hashes[inside])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), blocks[a])), pa.array(found)], ["block", "gram"])
+    """The different n-grams of each block."""
+    for batch in batches:
+        for k, block in enumerate(batch["block"].to_pylist()):
+            found = np.zeros(0, np.int64)
+            for part in _unpacked(batch["docs"].slice(k, 1)):
+                hashes, inside = _grams(*_characters(*flat_texts(part["text"])))
+                found = np.union1d(found, hashes[inside])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found)], ["block", "gram"])
 
 
 def _repeat_words(words: list[bytes]) -> int:
@@ -128,13 +147,13 @@ SCORES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols lo
           "n_repeat_words long, surprise double, text_hash long")
 
 
-def _score(texts: pa.Table, costs: pa.Table) -> pa.Table:
+def _score(blocks: pa.Table, costs: pa.Table) -> pa.Table:
     """The scores of a block's documents, given what each of its n-grams costs."""
     grams, cost = costs["gram"].to_numpy(), costs["cost"].to_numpy()
     order = np.argsort(grams)
     grams, cost = grams[order], cost[order]
     done = []
-    for part in slices(texts.to_batches(), most=TEXT_PART):
+    for part in _unpacked(blocks["docs"]):
         data, bounds = flat_texts(part["text"])
         values, ends = _characters(data, bounds)
         hashes, inside = _grams(values, ends)
@@ -168,19 +187,19 @@ EMPTY = pa.schema([(x.split()[0], {"long": pa.int64(), "string": pa.string(), "d
 def _scores(docs: DataFrame) -> DataFrame:
     # One document of each different text, found by hash, so that no text moves.
     first = docs.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    counts = (docs.select("doc_id", "text").join(first, "doc_id", "left_semi").select("text").mapInArrow(_count_grams, f"gram long, {' int, '.join(PLACES)} int, n long")
+    texts = docs.select("doc_id", "text").join(first, "doc_id", "left_semi").select("text")
+    counts = (texts.mapInArrow(_count_grams, f"gram long, {' int, '.join(PLACES)} int, n long")
               .groupBy("gram", *PLACES).agg(F.sum("n").alias("n")))
     model = kneser_ney(stored(counts, "grams"), PLACES)
     costs = model.select("gram", F.round(-MICRO * F.log("others")).cast("long").alias("cost"))
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # The texts move once, packed; both uses of the blocks read the same shuffle.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(parts, size // BLOCK_BYTES + 1)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("long")
-    dealt = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"), block.alias("block"))
-    texts = stored_by(dealt.repartition(parts, "block").sortWithinPartitions("block"), "block", "texts")
-    needed = texts.select("block", "text").mapInArrow(_block_grams, "block long, gram long").distinct()
-    return texts.groupBy("block").cogroup(needed.join(costs, "gram").select("block", "gram", "cost").groupBy("block")).applyInArrow(_score, SCORES)
+    blocks = (docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"))
+              .mapInArrow(_packed, "block long, docs binary").repartition(parts, "block"))
+    needed = blocks.mapInArrow(_block_grams, "block long, gram long").distinct()
+    priced = needed.join(costs, "gram").select("block", "gram", "cost")
+    return blocks.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(_score, SCORES)
 
 
 def quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, fence: float = 3.0,
