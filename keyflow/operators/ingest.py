@@ -146,8 +146,8 @@ def _fails(value: Column, bits: Column) -> Column:
     return parsed.isNull()
 
 
-def all_rejected(lines: DataFrame) -> DataFrame:
-    """Every structured line that its feed's rule rejects, in one pass over the lines.
+def with_reasons(lines: DataFrame) -> DataFrame:
+    """Lines of any feeds with the ``reason`` why their feed's rule rejects them, or null.
 
     Each line is split once on its feed's delimiter and checked against its
     feed's entry in one rule table, so the check is the same small expression
@@ -155,7 +155,6 @@ def all_rejected(lines: DataFrame) -> DataFrame:
     never rejected.
     """
     rules = list(FEED_RULES.values())
-    structured = lines.where(F.col("feed").isin([r.feed for r in rules]))
     split = None
     for delimiter in sorted({r.delimiter for r in rules}):
         feeds = [r.feed for r in rules if r.delimiter == delimiter]
@@ -173,11 +172,12 @@ def all_rejected(lines: DataFrame) -> DataFrame:
                      F.format_string("field %d is not a %d-bit integer", first_failed["pos"], first_failed["bits"]))
                .when(rule["instant"].isNotNull() & ~in_year_range(instant),
                      F.format_string("field %d is not an instant in years 0001-9999", rule["instant"])))
-    return (with_fields(structured, split)
-            .withColumn("_rule", _rule_table()[F.col("feed")])
-            .withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .select("line_id", "feed", "line", "reason"))
+    return with_fields(lines, split).withColumn("_rule", _rule_table()[F.col("feed")]).withColumn("reason", reason)
+
+
+def all_rejected(lines: DataFrame) -> DataFrame:
+    """Every structured line that its feed's rule rejects, in one pass over the lines."""
+    return rejected(with_reasons(lines.where(F.col("feed").isin(list(FEED_RULES)))))
 
 
 def write_ingest(lines: DataFrame, feed: str, typed_path: str, quarantine_path: str,

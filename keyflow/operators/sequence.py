@@ -106,6 +106,23 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
             .drop("_local_prev", "_first_in_bucket", "_carry"))
 
 
+def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, condition: Column,
+               name: str) -> DataFrame:
+    """Add ``name`` = the ``order`` columns, as a struct, of the first later row of the same key that meets
+    ``condition``; null if there is none. Rows up to one such row share it, which makes it a name for their run.
+    """
+    keys = list(keys)
+    found = df.withColumn("_match", F.when(condition, F.struct(*order)))
+    # From the end backwards, so that each row adds to what the rows after it gave.
+    later = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).desc() for c in order])
+    here = found.withColumn("_here", F.min("_match").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+    firsts = found.groupBy(*keys, bucket).agg(F.min("_match").alias("_first"))
+    after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = firsts.select(*keys, bucket, F.min("_first").over(after).alias("_carry"))
+    return (here.join(carry, [*keys, bucket]).withColumn(name, F.coalesce("_here", "_carry"))
+            .drop("_match", "_here", "_carry"))
+
+
 def session_starts(df: DataFrame, keys: Sequence[str], time_ms: str, gap_ms: int,
                    bucket: str, order: Sequence[Column | str] | None = None,
                    name: str = "session_start") -> DataFrame:

@@ -13,8 +13,11 @@ remembered slot:
 Other events change nothing. When two consecutive acting events of a key are
 ``delay`` or more apart, every pending deadline has fired before the later
 one, so the state is empty there. The batch job cuts each key's history at
-such gaps and folds the pieces in parallel; a hot key with bursty activity is
-spread over many tasks.
+such gaps and folds the pieces in parallel. A key that is never quiet for so long
+makes one long piece. It is cut into segments of time, which are folded at once, each
+from the state that the minute before it leads to. That is nearly always the true
+state; segments that began in another one than their predecessor ended in are folded
+again from there.
 """
 
 from __future__ import annotations
@@ -23,15 +26,20 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import messages
 from keyflow.operators.sequence import DEFAULT_BUCKET_MS, DEFAULT_MAX_BUCKET_ROWS, session_starts, with_buckets
+from keyflow.session import run_folder
 
 ARM = 1
 CANCEL = 2
 
+SEGMENT_MS = 600_000
+#: How many delays before a segment the fold that guesses its first state begins.
+WARM_UP_DELAYS = 12
+
 
 def delayed_notifications(df: DataFrame, key: str, time_ms: str, delay_ms: int) -> DataFrame:
     """Distinct ``(key, fire_ms = time + delay)`` pairs; equal pairs fire once."""
@@ -95,12 +103,15 @@ def action_column(sex: str = "sex", arm: str = "man", cancel: str = "women"):
 
 def cancellable_alerts(df: DataFrame, key: str, time_ms: str, seq: str, action: str,
                        delay_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS,
-                       max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                       max_rows: int = DEFAULT_MAX_BUCKET_ROWS, segment_ms: int = SEGMENT_MS) -> DataFrame:
     """Every firing of the cancellable timer: ``key, fire_ms``.
 
     ``action`` holds ``ARM``, ``CANCEL`` or null; events are handled in
-    ``(time_ms, seq)`` order within each key.
+    ``(time_ms, seq)`` order within each key. Runs at once; the result reads the firings
+    from the shared folder. ``segment_ms`` must be at least the delay.
     """
+    if segment_ms < delay_ms:
+        raise ValueError(f"segment_ms must be at least the delay of {delay_ms} ms")
     acting = (df.where(F.col(action).isNotNull())
               .select(F.col(key).alias("_key"), F.col(time_ms).alias("_t"),
                       F.col(seq).alias("_seq"), F.col(action).cast("int").alias("_a")))
@@ -109,40 +120,122 @@ def cancellable_alerts(df: DataFrame, key: str, time_ms: str, seq: str, action:
     pieces = session_starts(acting, ["_key"], "_t", delay_ms - 1, "_bucket",
                             order=["_t", "_seq"], name="_piece")
 
-    key_type = df.schema[key].dataType.simpleString()
-    # Pieces are spread over tasks by hash; each task folds its pieces in one
-    # ordered pass over Arrow batches, carrying the state across batches.
-    ordered = (pieces.select("_key", "_piece", "_t", "_seq", "_a")
-               .repartition("_key", "_piece")
-               .sortWithinPartitions("_key", "_piece", "_t", "_seq"))
-    fired = ordered.mapInPandas(_fold_partition(delay_ms), schema=f"_key {key_type}, fire_ms long")
-    return fired.withColumnRenamed("_key", key)
+    folded = _fold_segments(_segments(pieces, delay_ms, segment_ms), delay_ms, segment_ms)
+    # Firings are few beside events; stored, they can be looked through for wrong guesses.
+    folded = _written(folded)
+    while (wrong := _wrong_guesses(folded)).take(1):
+        rows = _segments(pieces, delay_ms, segment_ms).where(F.col("_role") != BEFORE).drop("_state").join(wrong, SEGMENT)
+        folded = _written(folded.join(wrong, SEGMENT, "left_anti").unionByName(_fold_segments(rows, delay_ms, segment_ms)))
+    return folded.where("fire_ms is not null").select(F.col("_key").alias(key), "fire_ms")
+
+
+SEGMENT = ["_key", "_piece", "_segment"]
+#: Rows of a segment: those just before it, its own, and those just after it.
+BEFORE, OWN, AFTER = 0, 1, 2
+#: Stands for an empty slot at the head of a written state.
+NO_SLOT = -(2 ** 63)
+
+
+def _written(df: DataFrame) -> DataFrame:
+    folder = run_folder(df.sparkSession, "timer-segments")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _segments(pieces: DataFrame, delay_ms: int, segment_ms: int) -> DataFrame:
+    """Cut each piece every ``segment_ms``; rows near a cut also go to the segment on its other side."""
+    into = F.col("_t") - F.col("_piece")
+    segment = F.floor(into / segment_ms).cast("long")
+    offset = into - segment * segment_ms
 
+    def place(shift: int, role: int) -> Column:
+        return F.struct((segment + shift).alias("_segment"), F.lit(role).alias("_role"))
+
+    places = F.array_compact(F.array(
+        place(0, OWN), F.when(offset >= segment_ms - WARM_UP_DELAYS * delay_ms, place(1, BEFORE)),
+        F.when((segment > 0) & (offset < delay_ms), place(-1, AFTER))))
+    return pieces.select("_key", "_piece", "_t", "_seq", "_a", F.inline(places)).withColumn("_state", F.lit(None).cast("array<long>"))
+
+
+def _wrong_guesses(folded: DataFrame) -> DataFrame:
+    """Segments that began in another state than the one before them ended in, with that ``_state``."""
+    along = Window.partitionBy("_key", "_piece").orderBy("_segment")
+    borders = folded.where("began is not null").withColumn("_state", F.lag("ended").over(along))
+    return borders.where("_segment > 0 and began != _state").select(*SEGMENT, "_state")
+
+
+def _fold_segments(rows: DataFrame, delay_ms: int, segment_ms: int) -> DataFrame:
+    """The firings of each segment, and the states it ``began`` and ``ended`` in if its piece has others.
+
+    Each task folds its segments in one ordered pass over Arrow batches.
+    """
+    columns = [*SEGMENT, "_t", "_a", "_role", "_state"]
+    ordered = rows.repartition(*SEGMENT).sortWithinPartitions(*SEGMENT, "_t", "_seq").select(*columns)
+    kinds = {c: rows.schema[c].dataType.simpleString() for c in SEGMENT}
+    schema = ", ".join([*(f"{c} {t}" for c, t in kinds.items()), "fire_ms long, began array<long>, ended array<long>"])
 
-def _fold_partition(delay_ms: int):
     def fold(batches):
-        timer = None
-        current = None
+        current, segment = None, None
         for pdf in batches:
-            keys, fired = [], []
-            for k, piece, t, a in zip(pdf["_key"].tolist(), pdf["_piece"].tolist(),
-                                      pdf["_t"].tolist(), pdf["_a"].tolist()):
-                if (k, piece) != current:
-                    if timer is not None:
-                        done = timer.drain()
-                        keys.extend([current[0]] * len(done))
-                        fired.extend(done)
-                    timer = CancellableTimer(delay_ms)
-                    current = (k, piece)
-                done = timer.handle(t, a)
-                if done:
-                    keys.extend([k] * len(done))
-                    fired.extend(done)
-            yield pd.DataFrame({"_key": keys, "fire_ms": np.asarray(fired, dtype="int64")})
-        if timer is not None:
-            done = timer.drain()
-            yield pd.DataFrame({"_key": [current[0]] * len(done), "fire_ms": np.asarray(done, dtype="int64")})
-    return fold
+            out: list[tuple] = []
+            for *place, t, action, role, state in zip(*(pdf[c].tolist() for c in columns)):
+                if place != current:
+                    if segment is not None:
+                        out += segment.finish()
+                    current, segment = place, SegmentFold(place, delay_ms, segment_ms, state)
+                segment.add(t, action, role)
+            if segment is not None:
+                out += segment.take()
+            yield _frame(out)
+        if segment is not None:
+            yield _frame(segment.finish())
+
+    return ordered.mapInPandas(fold, schema)
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[*SEGMENT, "fire_ms", "began", "ended"], dtype=object)
+    return frame.astype({"fire_ms": "Int64"})
+
+
+class SegmentFold:
+    """Folds the rows of one segment, from ``state`` or from what the rows before it lead to."""
+
+    def __init__(self, place: list, delay_ms: int, segment_ms: int, state: Iterable[int] | None):
+        self.place = tuple(place)
+        self.start = place[1] + place[2] * segment_ms
+        self.end = self.start + segment_ms
+        slot, *pending = [NO_SLOT] if state is None else [int(x) for x in state]
+        self.timer = CancellableTimer(delay_ms, pending, None if slot == NO_SLOT else slot)
+        self.began: list[int] | None = None
+        self.followed = False
+        self.fired: list[int] = []
+
+    def _state(self) -> list[int]:
+        return [NO_SLOT if self.timer.slot is None else self.timer.slot, *sorted(self.timer.pending)]
+
+    def add(self, t: int, action: int, role: int) -> None:
+        if role == BEFORE:
+            self.timer.handle(t, action)
+        elif role == AFTER:
+            self.followed = True
+        else:
+            if self.began is None:
+                self.timer.advance(self.start - 1)
+                self.began = self._state()
+            self.fired += self.timer.handle(t, action)
+
+    def take(self) -> list[tuple]:
+        rows = [(*self.place, f, None, None) for f in self.fired]
+        self.fired = []
+        return rows
+
+    def finish(self) -> list[tuple]:
+        if self.began is None:
+            return []
+        self.fired += self.timer.advance(self.end - 1) if self.followed else self.timer.drain()
+        border = [(*self.place, None, self.began, self._state())] if self.followed or self.place[2] else []
+        return self.take() + border
 
 
 def with_alert_message(alerts: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from keyflow.operators import lateness, reports, routing, timers, windows
 from keyflow.operators.intervals import since_previous
 from keyflow.operators.overlaps import interval_end, overlap_counts, peak_overlap
 from keyflow.operators.quantiles import exact_quantile
-from keyflow.operators.sequence import sessions
+from keyflow.operators.sequence import DEFAULT_MAX_BUCKET_ROWS, next_match, previous_value, sessions, with_buckets
 from keyflow.session import use_utc
 from keyflow.sources.tables import read_calls
 
@@ -24,6 +24,8 @@ NOTIFY_DELAY_MS = 5_000
 HOUR_MS = 3_600_000
 
 FAILED_TYPES = ("fail", "busy", "barring")
+# More failed calls in a row than this make an outage.
+FAILED_IN_A_ROW = 3
 
 # The winner of a window is the longest call; ties go to the latest arrival.
 WINNER_RANK = ("duration", "received_at", "call_id")
@@ -209,3 +211,39 @@ def station_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = lags.groupBy("sid").agg(F.count(F.lit(1)).alias("n_calls"), late.alias("n_late"), F.max("lag").alias("max_lag_ms"))
     return profile.join(exact_quantile(lags, "sid", "lag", 99, "p99_lag_ms"), "sid").select(
         "sid", "n_calls", "n_late", "p99_lag_ms", "max_lag_ms")
+
+
+def station_outages_from(calls: DataFrame, max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+    tried = calls.where(F.col("call_type").isin("ok", *FAILED_TYPES)).select(
+        "call_id", "sid", "call_out", "call_type", "call_time").distinct()
+    bucketed = with_buckets(tried, ["sid"], F.col("call_time"), HOUR_MS, max_rows)
+    # Failed calls belong to one run if the same connected call is the next after them.
+    runs = next_match(bucketed, ["sid"], ["call_time", "call_id"], "_bucket", F.col("call_type") == "ok", "connected")
+    outages = runs.where("call_type != 'ok'").groupBy("sid", "connected").agg(
+        F.min(F.struct("call_time", "call_id")).alias("first"), F.count(F.lit(1)).alias("n_failed"),
+        F.count_distinct("call_out").alias("n_callers")).where(F.col("n_failed") > FAILED_IN_A_ROW)
+    return outages.select("sid", F.col("first.call_id").alias("first_call_id"), F.col("first.call_time").alias("outage_start"),
+                          F.col("connected.call_time").alias("outage_end"), "n_failed", "n_callers")
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a station connected none of several calls, and how many callers that hit."""
+    return station_outages_from(read_calls(spark, data_dir))
+
+
+def station_moves_from(calls: DataFrame, max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+    calls = calls.select("call_id", "call_out", "sid", "call_time").distinct().withColumn("at", F.struct("sid", "call_time"))
+    bucketed = with_buckets(calls, ["call_out"], F.col("call_time"), HOUR_MS, max_rows)
+    steps = previous_value(bucketed, ["call_out"], ["call_time", "call_id"], "_bucket", "at", "before", monotone=False)
+    moves = steps.where("before.sid != sid").select(
+        F.struct(F.col("before.sid").alias("from_sid"), F.col("sid").alias("to_sid")).alias("way"), "call_out",
+        (F.col("call_time") - F.col("before.call_time")).alias("gap"))
+    callers = moves.groupBy("way", "call_out").agg(F.count(F.lit(1)).alias("n"))
+    ways = callers.groupBy("way").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_callers"))
+    return ways.join(exact_quantile(moves, "way", "gap", 50, "median_gap_ms"), "way").select(
+        "way.from_sid", "way.to_sid", "n_moves", "n_callers", "median_gap_ms")
+
+
+def station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often callers move between two stations from one call to the next, and how long it takes."""
+    return station_moves_from(read_calls(spark, data_dir))

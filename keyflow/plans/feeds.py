@@ -14,7 +14,7 @@ from keyflow.functions import messages
 from keyflow.functions.times import epoch_ms, ms_timestamp
 from keyflow.operators import counts, ingest, reports, routing, timers, windows
 from keyflow.operators.intervals import since_first
-from keyflow.operators.sequence import sessions
+from keyflow.operators.sequence import previous_value, sessions, with_buckets
 from keyflow.operators.tokens import text_lines, tokenize
 from keyflow.plans import calls as call_jobs
 from keyflow.plans import people as people_jobs
@@ -172,6 +172,25 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.all_rejected(read_raw_lines(spark, data_dir))
 
 
+def feed_health_from(lines: DataFrame) -> DataFrame:
+    """``feed, hour_start, n_lines, n_rejected, longest_gap_ms``; the gap is null where no line came before."""
+    hour = F.col("t") - F.pmod("t", F.lit(call_jobs.HOUR_MS))
+    timed = lines.withColumn("t", epoch_ms("received_at"))
+    hours = ingest.with_reasons(timed).groupBy("feed", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count("reason").alias("n_rejected"))
+    # Lines of one millisecond follow each other without a gap, so one row stands for them.
+    arrivals = with_buckets(timed.groupBy("feed", "t").agg(F.count(F.lit(1)).alias("n")), ["feed"], F.col("t"), call_jobs.HOUR_MS)
+    before = previous_value(arrivals, ["feed"], ["t"], "_bucket", "t", "before")
+    gap = F.coalesce(F.col("t") - F.col("before"), F.when(F.col("n") > 1, F.lit(0)))
+    gaps = before.groupBy("feed", hour.alias("hour_start")).agg(F.max(gap).cast("long").alias("longest_gap_ms"))
+    return hours.join(gaps, ["feed", "hour_start"])
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, rejected lines and the longest silence of each feed per hour, to catch broken or stalled senders."""
+    return feed_health_from(read_raw_lines(spark, data_dir))
+
+
 # ---- reports and alerts from feeds -------------------------------------------
 
 def call_report_file_from(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from keyflow.functions import messages
 from keyflow.functions.times import epoch_ms
 from keyflow.operators import enrich, reports, routing, timers
 from keyflow.operators.intervals import since_first, since_previous
+from keyflow.operators.sequence import DEFAULT_BUCKET_MS, DEFAULT_MAX_BUCKET_ROWS, next_match, previous_value, with_buckets
 from keyflow.session import use_utc
 from keyflow.sources.tables import read_addresses, read_people
 
@@ -103,3 +104,20 @@ def cancellable_alert_with_address(spark: SparkSession, data_dir: str) -> DataFr
         "id", "fire_ms", "matched", "address",
         F.concat(messages.timer_alert("fire_ms", "id"),
                  messages.address_suffix("matched", "address")).alias("message"))
+
+
+def person_history_from(people: DataFrame, max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+    events = people.select("event_id", "id", "name", "sex", "received_at").distinct().withColumn("record", F.struct("name", "sex"))
+    bucketed = with_buckets(events, ["id"], F.unix_micros("received_at"), DEFAULT_BUCKET_MS * 1000, max_rows)
+    order = ["received_at", "event_id"]
+    beside = previous_value(bucketed, ["id"], order, "_bucket", "record", "before", monotone=False)
+    changed = ~F.col("record").eqNullSafe(F.col("before"))
+    versions = next_match(beside, ["id"], order, "_bucket", changed, "following").groupBy("id", "following").agg(
+        F.min(F.struct(*order, "name", "sex")).alias("first"), F.count(F.lit(1)).alias("n_events"))
+    return versions.select("id", F.col("first.event_id").alias("first_event_id"), "first.name", "first.sex",
+                           F.col("first.received_at").alias("valid_from"), F.col("following.received_at").alias("valid_to"), "n_events")
+
+
+def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's records in turn with the time they were valid, to look up any past moment."""
+    return person_history_from(read_people(spark, data_dir))

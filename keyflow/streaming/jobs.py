@@ -11,15 +11,17 @@ Every job runs on a checkpoint, and a restart neither loses nor repeats output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions import messages
 from keyflow.functions.times import epoch_ms, in_year_range, ms_timestamp
 from keyflow.operators import counts, ingest, timers
+from keyflow.operators.lateness import dropped_windows
 from keyflow.operators.sequence import sessions
 from keyflow.plans import calls as call_jobs
 from keyflow.plans import feeds as feed_jobs
@@ -134,6 +136,37 @@ def longest_call_window(calls: DataFrame, delay: str = CALL_WATERMARK) -> DataFr
     return call_jobs.longest_call_window_from(_watermarked(calls, "call_time", delay))
 
 
+def longest_call_window_and_late(calls: DataFrame, delay: str = CALL_WATERMARK) -> DataFrame:
+    """The windows of :func:`longest_call_window`, and as rows with ``late`` the calls that it drops from
+    ``windows_dropped`` windows, closed by the watermark ``watermark_ms`` of their micro-batch.
+
+    Both come from one query, so that they share its watermark. Start it with :func:`one_watermark`.
+    """
+    timed = _watermarked(calls.where("duration is not null"), "call_time", delay).where("ts is not null")
+    behind = state.behind_watermark(timed.select("call_id", "sid", "call_out", "call_in", "call_type", "call_time", "duration", "ts"),
+                                    "call_time", "call_id")
+    # A window is closed once the watermark reaches its end.
+    dropped = dropped_windows("call_time", F.col("watermark_ms") - 1, call_jobs.LONGEST_WINDOW_MS, call_jobs.LONGEST_SLIDE_MS)
+    late = behind.withColumn("windows_dropped", dropped).where("windows_dropped > 0").drop("ts")
+    windows = call_jobs.longest_call_window_from(timed).withColumn("late", F.lit(False))
+    return windows.unionByName(late.withColumn("late", F.lit(True)), allowMissingColumns=True)
+
+
+@contextmanager
+def one_watermark(spark: SparkSession) -> Iterator[None]:
+    """Queries started within drop late rows by the same watermark that closes windows.
+
+    Otherwise Spark drops them by the one of the micro-batch before, which no step can read.
+    """
+    name = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def station_call_counts(calls: DataFrame, delay: str = CALL_WATERMARK) -> DataFrame:
     """Calls per station and 5 s window, emitted once per window when it closes."""
     return call_jobs.station_call_counts_from(_watermarked(calls, "call_time", delay))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -47,6 +48,24 @@ def sent_once(df: DataFrame, key: str, time_ms: str) -> DataFrame:
         send, out, "sent boolean", "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def behind_watermark(df: DataFrame, time_ms: str, row_id: str, name: str = "watermark_ms", tasks: int = 256) -> DataFrame:
+    """Rows whose time is before the watermark of their micro-batch, with it as ``name``.
+
+    ``df`` must carry a watermark. Rows are spread over ``tasks`` by ``row_id`` and nothing is kept for them;
+    only a step with state is told the watermark.
+    """
+    spread = df.withColumn("_task", F.pmod(F.xxhash64(row_id), F.lit(tasks)))
+    out = StructType([*df.schema.fields, StructField(name, LongType())])
+
+    def late(_, pdfs, state):
+        watermark = max(state.getCurrentWatermarkMs(), 0)
+        for pdf in pdfs:
+            yield pdf[pdf[time_ms] < watermark][df_columns].assign(**{name: watermark})
+
+    df_columns = df.columns
+    return spread.groupBy("_task").applyInPandasWithState(late, out, "none boolean", "append", GroupStateTimeout.NoTimeout)
+
+
 def _timer_state_schema() -> str:
     return "pending array<long>, slot long"
 

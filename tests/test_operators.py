@@ -1,7 +1,10 @@
 """Operators on small made-up frames, including the edge cases of each rule."""
 
 import datetime as dt
+import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions import messages
@@ -171,6 +174,26 @@ def test_cancellable_alerts_on_spark_match_the_fold(spark):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("warm_up", [0, 1, 12])
+def test_busy_keys_are_folded_in_segments(spark, monkeypatch, warm_up):
+    monkeypatch.setattr(timers, "WARM_UP_DELAYS", warm_up)
+    rng = random.Random(8)
+    # Key 0 arms and cancels in turn, so that each outcome hangs on one a delay earlier.
+    events = [(0, 1000 * i, ARM if i % 2 == 0 else CANCEL) for i in range(40)]
+    for key in (1, 2, 3):
+        times = [0]
+        while times[-1] < 40_000:
+            times.append(times[-1] + rng.choice([0, 1, 300, 1500, 4999]))
+        events += [(key, t, rng.choice([ARM, CANCEL])) for t in times]
+    df = spark.createDataFrame([(*e, i) for i, e in enumerate(events)], "id long, t long, a int, seq long")
+    got = sorted(tuple(r) for r in timers.cancellable_alerts(df, "id", "t", "seq", "a", 5000, bucket_ms=3000, segment_ms=7000).collect())
+    want = []
+    for key in range(4):
+        own = [e for e in events if e[0] == key]
+        want += [(key, f) for f in timers.fold_events(np.array([e[1] for e in own]), np.array([e[2] for e in own]), 5000)]
+    assert got == sorted(want)
+
+
 def test_address_lookup_rules(spark):
     events = spark.createDataFrame([(1, 1, "kim", "man"), (2, 2, "lee", "women"), (3, 3, "joe", None)],
                                    "event_id long, id long, name string, sex string")

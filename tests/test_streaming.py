@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -214,3 +215,22 @@ def test_a_landed_table_streams_from_its_folder(spark, tmp_path):
     run(jobs.call_reports(read_table_stream(spark, data, "station_calls")), out, cp)
     batch = call_jobs.call_report(spark, data)
     assert same(spark.read.parquet(out), batch)
+
+
+def test_every_call_is_in_a_window_or_listed_as_late(spark, tmp_path):
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    rng = random.Random(9)
+    # One call per station, so that each of its windows shows it.
+    calls = [(i, f"s{i}", "1", "2", "ok", BASE_MS + i * 700 - rng.choice([0, 0, 2000, 8000, 12_000, 30_000]), 5, at(i * 700)) for i in range(90)]
+    closing = [(1000 + i, "end", "1", "2", "ok", BASE_MS + 10_000_000, 5, at(10_000_000)) for i in range(2)]
+    batches = [calls[i:i + 15] for i in range(0, 90, 15)] + [[c] for c in closing]
+    with jobs.one_watermark(spark):
+        for part in (batches[:3], batches[3:]):
+            land(spark, part, STATION_CALLS, folder)
+            run(jobs.longest_call_window_and_late(source(spark, STATION_CALLS, folder)), out, cp)
+    found = spark.read.parquet(out).where("sid != 'end'")
+    windows = {r.call_id: r.n for r in found.where("not late").groupBy("call_id").agg(F.count("*").alias("n")).collect()}
+    late = {r.call_id: r.windows_dropped for r in found.where("late").collect()}
+    assert {i: windows.get(i, 0) + late.get(i, 0) for i in range(90)} == dict.fromkeys(range(90), 2)
+    assert 2 in late.values() and 1 in late.values()
+    assert found.where("late").count() == len(late)
