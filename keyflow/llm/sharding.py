@@ -1,7 +1,8 @@
 """Shards whose rows follow the mixture of sources of the whole corpus.
 
-Each source is shuffled by a seeded hash and ranked; its rows then stand at
-evenly spaced fractions (rank - 1/2) / (rows of the source). Sorting all rows by
+Each source is shuffled by a seeded hash and ranked from 0; its rows then stand at
+evenly spaced fractions (rank + shift) / (rows of the source). The shift, from 0 to 1, is a
+seeded hash of the source, so that small sources don't all meet in the middle. Sorting all rows by
 that fraction interleaves the sources in proportion, so any cut of the order has
 the corpus's mixture, to within one row per source.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.storage import stored
 
 ROWS_PER_SLICE = 4096
+SHIFTS = 1 << 20
 
 
 def _ranked(df: DataFrame, keys: list[str], order: list[str], rank: str) -> DataFrame:
@@ -55,9 +57,10 @@ def mixture_shards(docs: DataFrame, shards: int = 16, seed: int = 17,
 
     shuffled = slim.withColumn("slice", F.expr(f"shiftrightunsigned(shuffle, 33) * {slices}L div {1 << 31}L"))
     ranked = _ranked(shuffled, ["source"], ["shuffle", "doc_id", "text_crc32"], "rank")
+    shift = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(SHIFTS)) + 0.5) / SHIFTS
     sizes = slim.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("of_source"))
     spread = (ranked.join(sizes, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("fraction", (F.col("rank") + 0.5) / F.col("of_source"))
+              .withColumn("fraction", (F.col("rank") + shift) / F.col("of_source"))
               .withColumn("slice", F.floor(F.col("fraction") * slices)))
     placed = _ranked(spread, [], ["fraction", "source", "shuffle", "doc_id", "text_crc32"], "place")
     shard = F.expr(f"place * {shards}L div {max(rows, 1)}L")
