@@ -9,6 +9,7 @@ searched with the pattern. A rule without mandatory trigrams searches every text
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -118,24 +119,56 @@ def _candidates(docs: DataFrame, queries: dict[str, list]) -> DataFrame:
 
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _blocks(values: Column) -> Column:
+    """``values`` in arrays of ``BLOCK``. A step through an array copies what it has gathered so far,
+    so long arrays are gone through block by block."""
+    last = F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * BLOCK + 1, BLOCK))
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` what ``join`` (a sum or maximum) makes of 0 and all values before it."""
+
+    def along(items: Column, start: Column) -> Column:
+        return F.aggregate(items, F.array(start), lambda acc, x: F.concat(acc, F.array(join(F.element_at(acc, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), join))
+        starts = F.slice(along(totals, F.lit(0)), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, lambda b, start: F.slice(along(b, start), F.lit(1), F.size(b))))
+
+    return _with(_blocks(values), joined)
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
 
 
 def _spans(rule: Rule, rank: int) -> Column:
     """The rule's matches in ``text``: places follow from the lengths of the parts between them."""
     pattern = F.lit(rule.pattern)
-    hits = F.arrays_zip(F.split("text", rule.pattern, -1).alias("gap"),
-                        F.regexp_extract_all("text", pattern, F.lit(0)).alias("hit"),
-                        F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("part"))
+    gaps = F.transform(F.split("text", rule.pattern, -1), F.length)
+    hits = F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), F.length)
+    parts = F.transform(F.regexp_extract_all("text", pattern, F.lit(rule.group)), F.length)
+
+    def span(x: Column, before: Column) -> Column:
+        start = before + x["gap"]
+        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), (start + x["hit"]).alias("end"))
+        return F.when(x["part"] >= rule.least, found)
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        more = F.when(F.length(x["part"]) >= rule.least, F.concat(state["out"], F.array(span))).otherwise(state["out"])
-        return F.struct(end.alias("at"), more.alias("out"))
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda x: x["gap"] + F.coalesce(x["hit"], F.lit(0)))
+        return F.array_compact(F.zip_with(found, _with(lengths, lambda x: _before(x, Column.__add__)), span))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
-    return F.aggregate(hits, none, step, lambda state: state["out"])
+    return _with(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), parts.alias("part")), placed).cast(f"array<{SPAN}>")
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -161,10 +194,15 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, carry: tuple[
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each run of overlapping spans replaced by ``mark``."""
 
-    def step(state: Column, x: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, x["start"] - state["at"])
-        out = F.when(x["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), out.alias("out"))
-
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    def cut(block: Column) -> Column:
+        # Places are counted from the start of a text, so each block first gets its part of the text.
+        first = F.get(block, 0)["from"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["to"] - first)
+        pieces = lambda p: F.transform(block, lambda g: F.concat(F.substring(p, g["from"] - first + 1, g["to"] - g["from"]), F.lit(mark)))
+        return F.when(F.size(block) > 0, F.array_join(_with(part, pieces), "")).otherwise("")
+
+    ends = F.transform(spans, lambda x: x["end"])
+    gaps = F.zip_with(spans, _with(ends, lambda x: _before(x, _larger)), lambda x, end: F.struct(end.alias("from"), x["start"].alias("to")))
+    kept = _with(F.filter(gaps, lambda g: g["to"] >= g["from"]), lambda g: F.array_join(F.transform(_blocks(g), cut), ""))
+    last = F.aggregate(ends, F.lit(0), _larger)
+    return F.concat(kept, F.substring(text, last + 1, F.length(text)))

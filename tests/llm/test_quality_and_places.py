@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.perplexity import kneser_ney, quality_rules
 from keyflow.llm.positive_unlabelled import quality_scores
-from keyflow.llm.secret_scan import RULES, find_secrets, redacted, trigram_query
+from keyflow.llm.secret_scan import BASE_RULES, RULES, find_secrets, redacted, trigram_query
 from keyflow.llm.sharding import mixture_shards
 from keyflow.llm.vector_graph import nearest_neighbours
 
@@ -88,6 +88,24 @@ def test_secrets_and_redaction(spark, odd_docs, no_docs):
     assert find_secrets(no_docs).count() == 0
 
 
+def test_many_secrets_in_one_text(spark):
+    # Made-up digests and passwords; some overlap as spans of two kinds.
+    rng = random.Random(3)
+    words = [rng.choice(["é", "token=", "", "x "]) + "".join(rng.choices("0123456789abcdef", k=rng.choice([8, 64, 64]))) for _ in range(20_000)]
+    text = "\n".join(words)
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), BASE_RULES)
+    row = found.select("spans", redacted(F.col("text"), F.col("spans")).alias("t")).first()
+    want = [(m.start(), rank, m.end()) for rank, r in enumerate(BASE_RULES) for m in re.finditer(r.pattern, text)
+            if len(m.group(r.group)) >= r.least]
+    assert [(s.start, s.rank, s.end) for s in row.spans] == sorted(want)
+    clean, at = [], 0
+    for start, _, end in sorted(want):
+        if start >= at:
+            clean += [text[at:start], "[secret]"]
+        at = max(at, end)
+    assert row.t == "".join(clean) + text[at:]
+
+
 def test_trigram_queries():
     queries = {r.kind: trigram_query(r.pattern) for r in RULES}
     assert queries["hex"] == [] and queries["access"] == [[frozenset({"aki", "kia"})]]
@@ -105,6 +123,12 @@ def test_shards_are_even_and_mixed(odd_docs, odd_texts, no_docs):
     assert mixture_shards(no_docs).count() == 0
 
 
+def test_small_sources_are_spread(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "'x' text", "if(id % 2 = 0, 'large', concat('s', id)) source")
+    small = Counter(r.shard for r in mixture_shards(docs, 8, rows_per_slice=100).where("source != 'large'").collect())
+    assert len(small) == 8 and max(small.values()) < 1.5 * min(small.values())
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1500, 16))
