@@ -56,13 +56,13 @@ def behind_watermark(df: DataFrame, time_ms: str, row_id: str, name: str = "wate
     """
     spread = df.withColumn("_task", F.pmod(F.xxhash64(row_id), F.lit(tasks)))
     out = StructType([*df.schema.fields, StructField(name, LongType())])
+    columns = df.columns
 
     def late(_, pdfs, state):
         watermark = max(state.getCurrentWatermarkMs(), 0)
         for pdf in pdfs:
-            yield pdf[pdf[time_ms] < watermark][df_columns].assign(**{name: watermark})
+            yield pdf.loc[pdf[time_ms] < watermark, columns].assign(**{name: watermark})
 
-    df_columns = df.columns
     return spread.groupBy("_task").applyInPandasWithState(late, out, "none boolean", "append", GroupStateTimeout.NoTimeout)
 
 
