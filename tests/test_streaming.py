@@ -11,7 +11,7 @@ from keyflow.plans import logins as login_jobs
 from keyflow.plans import people as people_jobs
 from keyflow.session import use_utc
 from keyflow.sources.tables import LOGIN_EVENTS, PERSON_EVENTS, STATION_CALLS
-from keyflow.streaming import jobs
+from keyflow.streaming import jobs, state
 
 BASE_MS = 1_704_067_200_000   # a multiple of every window size and slide used here
 
@@ -186,6 +186,26 @@ def test_alerts_keep_order_and_rows_when_files_land_out_of_order(spark, tmp_path
     assert got == [(1, 7000), (2, 7000), (3, 7000)]
 
 
+def test_keys_that_share_a_state_keep_their_own_timers(spark, tmp_path, monkeypatch):
+    """Far fewer calls of Python than keys; each key's alerts, also those of no key, are as in the batch job."""
+    monkeypatch.setattr(state, "TIMER_GROUPS", 3)
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    rng = random.Random(5)
+    ids = [None, *(2**60 + i for i in range(40))]   # not exact as floating-point numbers
+    rows = [(i, rng.choice(ids), "kim", rng.choice(["man", "man", "women", "x"]), at(i * 150)) for i in range(600)]
+    closing = [(999, -1, "end", "women", at(10**9))]
+    land(spark, [rows[:200], rows[200:450], rows[450:], closing, closing], PERSON_EVENTS, folder)
+    stream = jobs.cancellable_alert(source(spark, PERSON_EVENTS, folder))
+    run(stream.select("id", "fire_ms", "message"), out, cp)
+    batch = people_jobs.cancellable_alerts_from(spark.createDataFrame([r for r in rows if r[1] is not None], PERSON_EVENTS))
+    found = spark.read.parquet(out)
+    assert same(found.where("id is not null"), batch)
+    alone = people_jobs.cancellable_alerts_from(spark.createDataFrame([(i, 0, *r) for i, k, *r in rows if k is None], PERSON_EVENTS))
+    assert sorted(r.fire_ms for r in found.where("id is null").collect()) == sorted(r.fire_ms for r in alone.collect())
+    states = spark.read.format("statestore").load(cp, batchId=1)
+    assert 0 < states.count() <= 4
+
+
 def test_elapsed_since_previous_carries_the_latest_time(spark, tmp_path):
     use_utc(spark)
     folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
