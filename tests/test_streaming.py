@@ -206,6 +206,23 @@ def test_keys_that_share_a_state_keep_their_own_timers(spark, tmp_path, monkeypa
     assert 0 < states.count() <= 4
 
 
+def test_live_timers_share_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "TIMER_GROUPS", 3)
+    folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    land(spark, [[(i, i, "kim", "man", at(i)) for i in range(40)]], PERSON_EVENTS, folder)
+    people = source(spark, PERSON_EVENTS, folder)
+    query = jobs.start(jobs.cancellable_alert_live(people, delay_ms=10**8).select("id", "fire_ms"), out, cp)
+    try:
+        for _ in range(120):
+            query.awaitTermination(0.5)
+            states = [op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]]
+            if any(states):
+                break
+    finally:
+        query.stop()
+    assert 0 < max(states) <= 3
+
+
 def test_elapsed_since_previous_carries_the_latest_time(spark, tmp_path):
     use_utc(spark)
     folder, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
