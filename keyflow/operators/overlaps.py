@@ -27,12 +27,18 @@ def _point(time: Column, value: int) -> Column:
     return F.struct(time.alias("_t"), F.lit(value).alias("_d"))
 
 
-def peak_overlap(df: DataFrame, key: str, start: str, end: str, max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
-    """Per ``key`` the most intervals in progress at once, ``peak``, and when that is first so, ``peak_at``."""
+def peak_overlap(df: DataFrame, key: str, start: str, end: str, max_rows: int = DEFAULT_MAX_BUCKET_ROWS,
+                 tasks: int | None = None) -> DataFrame:
+    """Per ``key`` the most intervals in progress at once, ``peak``, and when that is first so, ``peak_at``.
+
+    ``tasks`` is the number of tasks that sort the starts and ends; Spark chooses it if not given.
+    """
     changes = df.select(key, F.inline(F.array(_point(F.col(start), 1), _point(F.col(end), -1))))
-    changes = changes.where("_t is not null").groupBy(key, "_t").agg(F.sum("_d").alias("_d"))
-    bucketed = with_buckets(changes, [key], F.col("_t"), BUCKET_MS, max_rows)
-    here = Window.partitionBy(key, "_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    bucketed = with_buckets(changes.where("_t is not null"), [key], F.col("_t"), BUCKET_MS, max_rows)
+    if tasks:
+        bucketed = bucketed.repartition(tasks, key, "_bucket")
+    # All changes of one moment count together.
+    here = Window.partitionBy(key, "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     inner = bucketed.withColumn("_open", F.sum("_d").over(here))
     buckets = inner.groupBy(key, "_bucket").agg(F.sum("_d").alias("_sum"), F.max("_open").alias("_most"),
                                                F.min_by("_t", F.struct(-F.col("_open"), "_t")).alias("_at"))

@@ -23,6 +23,9 @@ SESSION_GAP_MS = 3_000
 NOTIFY_DELAY_MS = 5_000
 HOUR_MS = 3_600_000
 
+# Calls that one task tells apart by their ids; so many take it some 100 MB.
+TASK_CALLS = 500_000
+
 FAILED_TYPES = ("fail", "busy", "barring")
 # More failed calls in a row than this make an outage.
 FAILED_IN_A_ROW = 3
@@ -127,6 +130,12 @@ def redelivered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def _tasks(calls: DataFrame) -> int:
+    """How many tasks to deal a table of calls to, so that the memory of each doesn't grow with the table."""
+    # Of a table in files this reads only the row counts.
+    return max(calls.sparkSession.sparkContext.defaultParallelism, calls.count() // TASK_CALLS + 1)
+
+
 def _distinct_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each call once: redelivered copies are equal in every column. Null and negative durations are 0."""
     calls = read_calls(spark, data_dir).select("call_id", *columns, "duration").distinct()
@@ -183,13 +192,15 @@ def late_call_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lasting_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each call that takes time, once, with its ``end``."""
-    calls = read_calls(spark, data_dir).where("duration > 0").select("call_id", *columns, "call_time", "duration").distinct()
-    return calls.withColumn("end", interval_end("call_time", "duration"))
+    calls = read_calls(spark, data_dir)
+    lasting = calls.where("duration > 0").select("call_id", *columns, "call_time", "duration")
+    return lasting.repartition(_tasks(calls), "call_id").distinct().withColumn("end", interval_end("call_time", "duration"))
 
 
 def station_peak_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most calls each station carried at the same time, and when that first was so."""
-    peaks = peak_overlap(_lasting_calls(spark, data_dir, "sid"), "sid", "call_time", "end")
+    peaks = peak_overlap(_lasting_calls(spark, data_dir, "sid"), "sid", "call_time", "end",
+                         tasks=2 * _tasks(read_calls(spark, data_dir)))
     return peaks.select("sid", F.col("peak").alias("peak_calls"), F.col("peak_at").alias("peak_ms"))
 
 

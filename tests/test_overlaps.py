@@ -8,6 +8,8 @@ import pytest
 from keyflow.operators.overlaps import interval_end, overlap_counts, peak_overlap
 from keyflow.operators.quantiles import exact_quantile
 from keyflow.operators.sequence import DEFAULT_MAX_BUCKET_ROWS
+from keyflow.plans import calls
+from keyflow.sources.tables import STATION_CALLS
 
 SCHEMA = "id long, key string, s long, d long"
 
@@ -45,3 +47,13 @@ def test_quantiles(spark):
     sizes = Counter(k for k, _ in rows)
     want = {k: min(v for j, v in rows if j == k and 100 * sum(x <= v for i, x in rows if i == k) >= 99 * n) for k, n in sizes.items()}
     assert got == want
+
+
+def test_more_calls_take_more_tasks(spark, tmp_path, monkeypatch):
+    """Tasks hold a bounded number of calls each; copies still count once."""
+    monkeypatch.setattr(calls, "TASK_CALLS", 10)
+    rows = [(i, f"s{i % 2}", "1", "2", "ok", i * 1000, 20, None) for i in range(600)]
+    spark.createDataFrame(rows + rows[:50], STATION_CALLS).write.parquet(str(tmp_path / "station_calls.parquet"))
+    assert calls._lasting_calls(spark, str(tmp_path), "sid").rdd.getNumPartitions() == 66
+    # Of each station a call starts every 2 s and takes 20 s.
+    assert sorted(calls.station_peak_calls(spark, str(tmp_path)).collect()) == [("s0", 10, 18_000), ("s1", 10, 19_000)]
