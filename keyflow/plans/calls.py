@@ -138,7 +138,8 @@ def _tasks(calls: DataFrame) -> int:
 
 def _distinct_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each call once: redelivered copies are equal in every column. Null and negative durations are 0."""
-    calls = read_calls(spark, data_dir).select("call_id", *columns, "duration").distinct()
+    calls = read_calls(spark, data_dir)
+    calls = calls.select("call_id", *columns, "duration").repartition(_tasks(calls), "call_id").distinct()
     return calls.withColumn("duration", F.greatest(F.col("duration"), F.lit(0).cast("long")))
 
 
