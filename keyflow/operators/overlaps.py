Cloned numbers: count clashes in one pass over each number's calls

Symptom: cloned_number_calls moved each call many times: as two points cut into hours, once per number and once per number and station, then back to its id.
Evidence: over 3.3 million calls (0.07 GB) the plan had 17 exchanges and wrote 878 MB of shuffle data, read 1216 MB and took 1484 CPU seconds a GB.
Fix: a number with up to 100,000 calls goes to one task whole, where both counts are taken together; only busier numbers are still cut into hours.
Effect: at 1 GB of input CPU 2147 -> 797 s, shuffle 11.01 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.41 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 705 -> 247 MB; at 6 GB of input CPU 8892 -> 3071 s, shuffle 65.24 -> 14.56 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 2.47 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 1174 -> 369 MB; with hot keys, at 1 GB of input CPU 1997 -> 706 s, shuffle 11.04 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.41 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 705 -> 247 MB.

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from keyflow.operators.sequence import DEFAULT_MAX_BUCKET_ROWS, with_buckets
 
 BUCKET_MS = 3_600_000
+# Up to so many intervals of a key are sorted in one piece, in some 20 MB.
+MAX_WHOLE_ROWS = 100_000
 
 
 def interval_end(start_ms: str, seconds: str) -> Column:
@@ -49,22 +51,58 @@ def peak_overlap(df: DataFrame, key: str, start: str, end: str, max_rows: int =
 
 
 def overlap_counts(df: DataFrame, keys: Sequence[str], row_id: str, start: str, end: str, name: str = "n",
-                   max_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
-    """``row_id`` and ``name``: how many intervals of the same ``keys`` overlap it, itself included.
+                   max_rows: int = DEFAULT_MAX_BUCKET_ROWS, apart: str | None = None, tasks: int | None = None) -> DataFrame:
+    """``df`` with ``name``: how many intervals of the same ``keys`` overlap each, itself included.
 
-    These are the ones that start before its end, less those that end by its start.
+    These are the ones that start before its end, less those that end by its start. With ``apart``, only
+    those that differ in this column count. Intervals without ``row_id`` or ``apart`` count for others but have no row.
+    ``tasks`` is the number of tasks that sort the starts and ends; Spark chooses it if not given.
     """
     keys = list(keys)
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
+    # The list has at most one entry per MAX_WHOLE_ROWS intervals.
+    busy = F.broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > min(max_rows, MAX_WHOLE_ROWS)))
+    # Spark moves an anti join below the shuffles of ``df``, which would then run again after the count; an outer join stays here.
+    few = df.join(busy, keys, "left").where("_rows is null").select(df.columns)
+    few = few.repartition(tasks, *keys) if tasks else few.repartition(*keys)
+    found = _whole_counts(few, keys, row_id, start, end, name, apart)
+    many = df.join(busy, keys, "left_semi")
+    counts = _bucket_counts(many, keys, row_id, start, end, name, max_rows)
+    if apart:
+        same = _bucket_counts(many, [*keys, apart], row_id, start, end, "_same", max_rows)
+        counts = counts.join(same, row_id).select(row_id, (F.col(name) - F.col("_same")).alias(name))
+    return found.unionByName(many.join(counts, row_id))
+
+
+def _points(df: DataFrame, columns: Sequence[str], start: str, end: str) -> DataFrame:
+    """A row for the start, ``_d`` 1, and one for the end, ``_d`` 0, of each interval."""
     never = F.lit(2 ** 63 - 1)
-    points = df.select(*keys, row_id, F.inline(F.array(_point(F.col(start), 1), _point(F.coalesce(end, never), 0))))
-    bucketed = with_buckets(points, keys, F.col("_t"), BUCKET_MS, max_rows)
+    return df.select(*columns, F.inline(F.array(_point(F.col(start), 1), _point(F.coalesce(end, never), 0))))
+
+
+def _so_far(groups: Sequence[str]) -> Column:
+    """At an end the starts before it, at a start less the ends by then, among the same ``groups``."""
     # Of equal times the ends come first: an interval that starts then doesn't overlap them.
-    here = Window.partitionBy(*keys, "_bucket").orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, 0)
-    begun, over = F.col("_d"), 1 - F.col("_d")
-    inner = bucketed.withColumns({"_begun": F.sum(begun).over(here), "_over": F.sum(over).over(here)})
-    sums = bucketed.groupBy(*keys, "_bucket").agg(F.sum(begun).alias("_b"), F.sum(over).alias("_o"))
+    here = Window.partitionBy(*groups).orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, 0)
+    return F.when(F.col("_d") == 1, -F.sum(1 - F.col("_d")).over(here)).otherwise(F.sum("_d").over(here))
+
+
+def _whole_counts(df: DataFrame, keys: list[str], row_id: str, start: str, end: str, name: str, apart: str | None) -> DataFrame:
+    """Overlaps of keys that are sorted in one piece each; ``df`` is partitioned by ``keys``."""
+    points = _points(df, df.columns, start, end).withColumn("_n", _so_far(keys))
+    if apart:
+        points = points.where(F.col(apart).isNotNull()).withColumn("_n", F.col("_n") - _so_far([*keys, apart]))
+    return points.where(F.col(row_id).isNotNull()).groupBy(*df.columns).agg(F.sum("_n").alias(name))
+
+
+def _bucket_counts(df: DataFrame, keys: list[str], row_id: str, start: str, end: str, name: str, max_rows: int) -> DataFrame:
+    """Overlaps by ``row_id``, of keys that are cut into buckets of time."""
+    bucketed = with_buckets(_points(df, [*keys, row_id], start, end), keys, F.col("_t"), BUCKET_MS, max_rows)
+    inner = bucketed.withColumn("_n", _so_far([*keys, "_bucket"]))
+    sums = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_d").alias("_b"), F.sum(1 - F.col("_d")).alias("_o"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     earlier = sums.select(*keys, "_bucket", F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_b"),
                           F.coalesce(F.sum("_o").over(before), F.lit(0)).alias("_o"))
-    part = F.when(F.col("_d") == 1, -(F.col("_over") + F.col("_o"))).otherwise(F.col("_begun") + F.col("_b"))
+    part = F.col("_n") + F.when(F.col("_d") == 1, -F.col("_o")).otherwise(F.col("_b"))
     return inner.join(earlier, [*keys, "_bucket"]).groupBy(row_id).agg(F.sum(part).cast("long").alias(name))

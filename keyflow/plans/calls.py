@@ -208,10 +208,9 @@ def station_peak_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloned_number_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls during which the same number also calls at another station, a sign of a cloned number."""
     calls = _lasting_calls(spark, data_dir, "call_out", "sid")
-    anywhere = overlap_counts(calls, ["call_out"], "call_id", "call_time", "end", "anywhere")
-    here = overlap_counts(calls, ["call_out", "sid"], "call_id", "call_time", "end", "here")
-    clashes = anywhere.join(here, "call_id").withColumn("n_clashes", F.col("anywhere") - F.col("here")).where("n_clashes > 0")
-    return calls.join(clashes, "call_id").select("call_id", "call_out", "sid", "call_time", "n_clashes")
+    clashes = overlap_counts(calls, ["call_out"], "call_id", "call_time", "end", "n_clashes", apart="sid",
+                             tasks=4 * _tasks(read_calls(spark, data_dir)))
+    return clashes.where("n_clashes > 0").select("call_id", "call_out", "sid", "call_time", "n_clashes")
 
 
 def station_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
