Call archive: find a micro-batch's new calls once and reuse what was written

Symptom: call_archive computed the new calls of each micro-batch up to four times: for the days, for the phone numbers touched, for their table and for the calls themselves.
Evidence: over 3.3 million calls (0.07 GB, side-by-side runs on local[6]) it ran 69 jobs, read 38.0 million rows and shuffled 536 MB, with 122 MB as the peak JVM execution memory of a task.
Fix: new calls are compared with the stored ones and written once; the table of numbers is then made from those files. The days are found without removing copies first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1432 -> 1081 s, shuffle 5.64 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 6.00 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6473 -> 4879 s, shuffle 33.83 -> 24.74 GB, spill 15.89 -> 10.21 GB, read 43.30 -> 35.96 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1644 -> 1275 MB; with hot keys, at 1 GB of input CPU 1364 -> 1090 s, shuffle 5.58 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 5.90 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -31,6 +31,14 @@ class Version:
     parts: dict[str, dict[str, list[str]]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Written:
+    """Rows that are stored but belong to no version yet: their folder by part."""
+
+    schema: StructType
+    parts: dict[str, str]
+
+
 class PartTables:
     """One or more tables below ``path`` that change together.
 
@@ -73,13 +81,27 @@ class PartTables:
             return None
         listed = version.parts.get(table, {})
         wanted = listed if parts is None else [p for p in parts if p in listed]
-        folders = [f"{self.path}/{folder}" for part in wanted for folder in listed[part]]
-        schema = StructType.fromJson(version.schemas[table])
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return self._read(StructType.fromJson(version.schemas[table]), [folder for part in wanted for folder in listed[part]])
+
+    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write(self, table: str, rows: DataFrame) -> Written:
+        """Store rows that :meth:`publish` makes current later, so that other tables of the batch can be made from them."""
+        folder = f"{table}-{uuid.uuid4().hex}"
+        # Spark splits a part that is too large for a task and joins small ones.
+        rows.hint("rebalance", PART).write.option("compression", "zstd").partitionBy(PART).parquet(f"{self.path}/{folder}")
+        parts = {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in self._names(folder) if name.startswith(f"{PART}=")}
+        self._made.update(parts.values())
+        return Written(StructType([f for f in rows.schema.fields if f.name != PART]), parts)
+
+    def read_written(self, written: Written) -> DataFrame:
+        return self._read(written.schema, written.parts.values())
 
-    def publish(self, batch_id: int, replaced: dict[str, DataFrame] | None = None,
-                added: dict[str, DataFrame] | None = None) -> bool:
-        """Write the rows of a batch and make them current; False if ``batch_id`` was published before.
+    def publish(self, batch_id: int, replaced: dict[str, DataFrame | Written] | None = None,
+                added: dict[str, DataFrame | Written] | None = None) -> bool:
+        """Write the rows of a batch, if they aren't yet, and make them current; False if ``batch_id`` was published before.
 
         The parts that occur in ``replaced`` get these rows alone; those in ``added`` keep theirs, too.
         """
@@ -90,17 +112,13 @@ class PartTables:
         gone: list[str] = []
         for keep, tables in ((False, replaced or {}), (True, added or {})):
             for table, rows in tables.items():
-                folder = f"{table}-{uuid.uuid4().hex}"
-                # Spark splits a part that is too large for a task and joins small ones.
-                rows.hint("rebalance", PART).write.option("compression", "zstd").partitionBy(PART).parquet(f"{self.path}/{folder}")
-                schemas[table] = StructType([f for f in rows.schema.fields if f.name != PART]).jsonValue()
+                written = rows if isinstance(rows, Written) else self.write(table, rows)
+                schemas[table] = written.schema.jsonValue()
                 listed = parts.setdefault(table, {})
-                for name in self._names(folder):
-                    if name.startswith(f"{PART}="):
-                        old = listed.get(name.removeprefix(f"{PART}="), [])
-                        gone += [] if keep else old
-                        listed[name.removeprefix(f"{PART}=")] = [*(old if keep else []), f"{folder}/{name}"]
-                        self._made.add(f"{folder}/{name}")
+                for part, folder in written.parts.items():
+                    old = listed.get(part, [])
+                    gone += [] if keep else old
+                    listed[part] = [*(old if keep else []), folder]
         self._write_version(Version(batch_id, schemas, parts))
         self._remove(gone)
         return True

@@ -17,7 +17,7 @@ from keyflow.sources.parts import PART, PartTables, read_parts
 from keyflow.streaming.merged import by_key
 
 CALLS, NUMBERS = "calls", "numbers"
-#: A day that has grown by this many micro-batches is written anew as one.
+#: What a day has from this many micro-batches is written anew as one.
 MOST_FOLDERS = 24
 NO_DAY = "none"
 
@@ -37,24 +37,24 @@ def archive_calls(path: str) -> Callable[[DataFrame, int], None]:
             return
         day = F.to_date(ms_timestamp(F.when(in_year_range("call_time"), F.col("call_time"))))
         part = F.coalesce(F.col("call_day").cast("string"), F.lit(NO_DAY))
-        calls = batch.withColumn("call_day", day).dropDuplicates(["call_id"])
-        stored = version.parts.get(CALLS, {})
+        dated = batch.withColumn("call_day", day)
+        calls, stored = dated.dropDuplicates(["call_id"]), version.parts.get(CALLS, {})
         # One name per day comes to the driver.
-        days = [r[0] for r in calls.select(part).distinct().collect()] if stored else []
+        days = [r[0] for r in dated.select(part).distinct().collect()] if stored else []
         known = store.read(CALLS, days, version)
         if known is not None:
             calls = calls.join(known.select("call_id"), "call_id", "left_anti").select(known.columns)
-        numbers = _last_seen(calls)
+        # What is new is found once, and then read back for the numbers.
+        new = store.write(CALLS, calls.withColumn(PART, part))
+        numbers = _last_seen(store.read_written(new))
         if known is not None:
             buckets = [r[0] for r in numbers.select(by_key("number").cast("string")).distinct().collect()]
             numbers = numbers.unionByName(store.read(NUMBERS, buckets, version)).groupBy("number").agg(
                 F.sum("n_calls").alias("n_calls"), F.max("newest").alias("newest"))
-        grown = [d for d in days if len(stored.get(d, [])) >= MOST_FOLDERS]
         replaced = {NUMBERS: numbers.withColumn(PART, by_key("number").cast("string"))}
-        if grown:
-            whole = calls.unionByName(store.read(CALLS, grown, version)).withColumn(PART, part)
-            replaced[CALLS] = whole.where(F.col(PART).isin(grown))
-        store.publish(batch_id, replaced, {CALLS: calls.withColumn(PART, part).where(~F.col(PART).isin(grown))})
+        if grown := [d for d in days if len(stored.get(d, [])) >= MOST_FOLDERS]:
+            replaced[CALLS] = store.read(CALLS, grown, version).withColumn(PART, part)
+        store.publish(batch_id, replaced, {CALLS: new})
     return write
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from keyflow.sources.tables import STATION_CALLS
 from keyflow.streaming import archive
 
@@ -25,3 +27,28 @@ def test_each_call_is_archived_once(spark, tmp_path, monkeypatch):
     assert (got[0].sid, got[0].call_type, got[0].duration) == ("s ", None, -1)
     numbers = {r.number: (r.n_calls, r.call_id) for r in archive.numbers_last_seen(spark, path).collect()}
     assert numbers == {"a": (4, 6), "b": (1, 3), "c": (1, 5)}      # of equal times the later arrival is the newest
+
+
+def test_calls_of_a_batch_are_computed_once(spark, tmp_path):
+    """Also those of a later batch, which are compared with what is stored."""
+    path, seen = str(tmp_path / "t"), spark.sparkContext.accumulator(0)
+
+    def station(sid):
+        seen.add(1)
+        return sid
+
+    for i in range(2):
+        rows = [(40 * i + n, "s", f"n{n % 7}", "n", None, START + n, 1, T0) for n in range(50)]
+        batch = spark.createDataFrame(rows, STATION_CALLS)
+        archive.archive_calls(path)(batch.withColumn("sid", F.udf(station)("sid")), i)
+    assert seen.value == 100
+    assert archive.archived_calls(spark, path).count() == 90
+    assert sum(r.n_calls for r in archive.numbers_last_seen(spark, path).collect()) == 90
+
+
+def test_batches_without_new_calls(spark, tmp_path):
+    path, call = str(tmp_path / "t"), (1, None, None, None, None, None, None, None)
+    for i, rows in enumerate([[], [call], [call], []]):
+        archive.archive_calls(path)(spark.createDataFrame(rows, STATION_CALLS), i)
+    assert archive.archived_calls(spark, path).collect() == [(*call, None)]
+    assert archive.numbers_last_seen(spark, path).collect() == [(None, 1, 1, None, None)]
