Numbers last seen: one pass over a micro-batch finds all parts to update

Symptom: number_last_seen read the new calls of each later micro-batch twice, once only to learn which parts of the table of numbers they touch.
Evidence: over 3.3 million calls (0.07 GB, side-by-side runs on local[6]) it ran 54 jobs and read 30.7 million rows; 16.7 million of these are the landing of the replay.
Fix: the pass that finds the days of a micro-batch also finds those parts. A micro-batch with copies only still leaves the table as it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 1030 s, shuffle 5.64 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 5.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5813 -> 4326 s, shuffle 33.83 -> 24.74 GB, spill 15.89 -> 10.21 GB, read 39.06 -> 31.71 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1644 -> 1275 MB; with hot keys, at 1 GB of input CPU 1301 -> 971 s, shuffle 5.58 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 5.20 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -39,8 +39,9 @@ def archive_calls(path: str) -> Callable[[DataFrame, int], None]:
         part = F.coalesce(F.col("call_day").cast("string"), F.lit(NO_DAY))
         dated = batch.withColumn("call_day", day)
         calls, stored = dated.dropDuplicates(["call_id"]), version.parts.get(CALLS, {})
-        # One name per day comes to the driver.
-        days = [r[0] for r in dated.select(part).distinct().collect()] if stored else []
+        # The driver gets the names of parts: one per day, and those of the numbers' table. One pass finds both.
+        touched = dated.select(F.collect_set(part), F.collect_set(by_key("call_out").cast("string")))
+        days, buckets = touched.first() if stored else ([], [])
         known = store.read(CALLS, days, version)
         if known is not None:
             calls = calls.join(known.select("call_id"), "call_id", "left_anti").select(known.columns)
@@ -48,8 +49,8 @@ def archive_calls(path: str) -> Callable[[DataFrame, int], None]:
         new = store.write(CALLS, calls.withColumn(PART, part))
         numbers = _last_seen(store.read_written(new))
         if known is not None:
-            buckets = [r[0] for r in numbers.select(by_key("number").cast("string")).distinct().collect()]
-            numbers = numbers.unionByName(store.read(NUMBERS, buckets, version)).groupBy("number").agg(
+            # Copies alone leave the numbers as they are.
+            numbers = numbers.unionByName(store.read(NUMBERS, buckets if new.parts else [], version)).groupBy("number").agg(
                 F.sum("n_calls").alias("n_calls"), F.max("newest").alias("newest"))
         replaced = {NUMBERS: numbers.withColumn(PART, by_key("number").cast("string"))}
         if grown := [d for d in days if len(stored.get(d, [])) >= MOST_FOLDERS]:

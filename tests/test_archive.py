@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from keyflow.sources.parts import PartTables
 from keyflow.sources.tables import STATION_CALLS
 from keyflow.streaming import archive
 
@@ -52,3 +53,22 @@ def test_batches_without_new_calls(spark, tmp_path):
         archive.archive_calls(path)(spark.createDataFrame(rows, STATION_CALLS), i)
     assert archive.archived_calls(spark, path).collect() == [(*call, None)]
     assert archive.numbers_last_seen(spark, path).collect() == [(None, 1, 1, None, None)]
+
+
+def test_new_calls_are_read_once_for_the_numbers(spark, tmp_path, monkeypatch):
+    path, seen, read = str(tmp_path / "t"), spark.sparkContext.accumulator(0), PartTables.read_written
+
+    def number(call_out):
+        seen.add(1)
+        return call_out
+
+    monkeypatch.setattr(PartTables, "read_written", lambda *a: read(*a).withColumn("call_out", F.udf(number)("call_out")))
+    batches = [range(50), range(40, 90), range(90)]     # the last has copies only
+    for i, ids in enumerate(batches):
+        rows = [(n, "s", f"n{n % 7}", "n", None, START + n, 1, T0) for n in ids]
+        archive.archive_calls(path)(spark.createDataFrame(rows, STATION_CALLS), i)
+        if i == 1:
+            kept = PartTables(spark, path).version().parts[archive.NUMBERS]
+    assert seen.value == 90
+    assert PartTables(spark, path).version().parts[archive.NUMBERS] == kept
+    assert sum(r.n_calls for r in archive.numbers_last_seen(spark, path).collect()) == 90
